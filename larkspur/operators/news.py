@@ -31,7 +31,7 @@ def clean_word_lists(lines: DataFrame) -> DataFrame:
     names = F.create_map(*[F.lit(x) for kv in WORD_FILES.items() for x in kv])
     return (lines
             .where(~F.col("line").rlike(r"^\s*;"))
-            .select(F.element_at(names, F.col("file_name")).alias("list"),
+            .select(F.try_element_at(names, F.col("file_name")).alias("list"),
                     F.explode(F.split(F.col("line"), r"\s+")).alias("word"))
             .where(F.col("list").isNotNull() & (F.col("word") != ""))
             .select("list", F.lower("word").alias("word"))
