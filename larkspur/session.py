@@ -80,5 +80,10 @@ class FileSystem:
         if not fs.rename(tmp, final):
             raise RuntimeError(f"could not publish {path}")
 
+    def move(self, src: str, dst: str) -> None:
+        """Rename ``src`` to ``dst`` (atomic on HDFS and local file systems)."""
+        if not self._fs(src).rename(self._path(src), self._path(dst)):
+            raise RuntimeError(f"could not move {src} to {dst}")
+
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))

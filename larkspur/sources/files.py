@@ -23,42 +23,49 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_articles(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
-    """Read a folder of single-article JSON files with a declared schema.
+def parse_article_files(files: DataFrame) -> DataFrame:
+    """(path, value) whole-file rows → article rows plus a ``problem`` column.
 
-    Each file holds one (possibly pretty-printed) JSON object.  ``article_id``
-    comes from the file name (its leading digits).  Files that are not one
-    readable JSON object are left out; when ``quarantine`` is given their
-    paths are written there as a Parquet table (path, reason).
+    A file is readable when it holds exactly one JSON object; its fields are
+    taken with the declared schema (missing keys read as null, extra keys are
+    ignored).  ``problem`` is null for readable files, else the reason.
     """
-    schema = T.StructType([*ARTICLE_SCHEMA.fields,
-                           T.StructField("_corrupt_record", T.StringType())])
-    raw = (spark.read.schema(schema)
-           .option("multiLine", True)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt_record")
-           .json(path)
-           .withColumn("path", F.col("_metadata.file_path")))
-    # A JSON array parses as several records of one file, so a file is readable
-    # only when it yields exactly one record and that record is not corrupt.
-    per_file = _with_record_count(raw)
-    readable = per_file.where(F.col("_corrupt_record").isNull() & (F.col("__records") == 1))
-    if quarantine is not None:
-        bad = (per_file.where(F.col("_corrupt_record").isNotNull() | (F.col("__records") != 1))
-               .select("path", F.when(F.col("__records") != 1, F.lit("not_one_object"))
-                       .otherwise(F.lit("malformed_json")).alias("reason"))
-               .dropDuplicates(["path"]))
-        bad.write.mode("errorifexists").parquet(quarantine)
+    value = F.col("value")
+    is_json = F.try_parse_json(value).isNotNull()
+    is_object = value.rlike(r"^\s*\{")
+    problem = (F.when(~is_json, F.lit("malformed_json"))
+               .when(~is_object, F.lit("not_an_object")))
     file_name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
-    return readable.select(
+    parsed = F.from_json(value, ARTICLE_SCHEMA)
+    return files.select(
+        "path",
         F.regexp_extract(file_name, r"^(\d+)", 1).cast("bigint").alias("article_id"),
-        "source_name", "date_published", "article_body")
+        parsed["source_name"].alias("source_name"),
+        parsed["date_published"].alias("date_published"),
+        parsed["article_body"].alias("article_body"),
+        problem.alias("problem"))
+
+
+def article_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file of the folder: (path, value) with the whole file text."""
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("path"), "value"))
 
 
-def _with_record_count(df: DataFrame) -> DataFrame:
-    """Attach to every record the number of records read from its file."""
-    counts = df.groupBy("path").agg(F.count(F.lit(1)).alias("__records"))
-    return df.join(counts, "path")
+def read_articles(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Read a folder of single-article JSON files with a declared schema.
+
+    Each file holds one (possibly pretty-printed) JSON object; ``article_id``
+    comes from the leading digits of the file name.  Files that are not one
+    readable JSON object are left out; when ``quarantine`` is given, their
+    paths and reasons are first written there as a Parquet table.
+    """
+    parsed = parse_article_files(article_files(spark, path))
+    if quarantine is not None:
+        (parsed.where(F.col("problem").isNotNull()).select("path", F.col("problem").alias("reason"))
+         .write.mode("errorifexists").parquet(quarantine))
+    return (parsed.where(F.col("problem").isNull())
+            .select("article_id", "source_name", "date_published", "article_body"))
 
 
 def read_word_lists(spark: SparkSession, folder: str) -> DataFrame:
