@@ -3,25 +3,53 @@
 Parts resolve bottom-up, one level per round (Kahn's algorithm on the
 reversed edges): a part is resolved once all of its children are, so its
 height is its round and its cost is computed from children already known.
-Each round touches only the parents of the parts resolved in the round
-before, and its result is checkpointed to cut lineage.  Parts on a cycle, or
-above one, never resolve; they are reported at the height cap.
+Each round is one join of the edges with the parts resolved so far and one
+aggregation per parent; its result is appended to a table in the checkpoint
+folder, which cuts the lineage.  Parts on a cycle, or above one, never
+resolve; they are reported at the height cap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larkspur.session import checkpoint_root
+from larkspur.session import scratch_dir
 
 # Highest reported height; parts on or above a cycle get it.
 MAX_HEIGHT = 100
 
 
-def _fix(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+class _Levels:
+    """Per-round results appended to one table, with the round in a ``level`` column.
+
+    Writing each round cuts the lineage: later rounds read files, not
+    ever-growing plans, so a lost executor never recomputes earlier rounds.
+    """
+
+    def __init__(self, spark, label: str):
+        self.spark = spark
+        self.root = scratch_dir(spark, label)
+
+    def add(self, k: int, df: DataFrame) -> bool:
+        """Append round ``k``; return whether it had any row (counted while writing)."""
+        seen = Observation(f"level-{k}")
+        (df.withColumn("level", F.lit(k)).observe(seen, F.count(F.lit(1)).alias("rows"))
+         .write.mode("append").parquet(self.root))
+        return seen.get["rows"] > 0
+
+    def level(self, k: int) -> DataFrame:
+        return self.all().where(F.col("level") == k)
+
+    def all(self) -> DataFrame:
+        return self.spark.read.parquet(self.root)
+
+
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back (reused every round)."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _null_safe_total(values) -> tuple:
@@ -40,46 +68,46 @@ def part_costs(parts: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT)
     Cost is null when any input on the way is null, and for parts at the
     height cap (on or above a cycle, or deeper than the cap).
     """
-    nodes = parts.select("id", F.col("cost").alias("own")).dropDuplicates(["id"])
+    spark = parts.sparkSession
+    nodes = _written(parts.select("id", F.col("cost").alias("own")).dropDuplicates(["id"]),
+                     "bom-nodes")
     ids = nodes.select("id")
     # Only edges between known parents matter; unknown children stay as leaf markers.
-    e = (edges.join(ids.withColumnRenamed("id", "pid"), "pid", "left_semi")
-         .join(ids.select(F.col("id").alias("spid"), F.lit(True).alias("__known")),
-               "spid", "left")
-         .select("pid", "spid", "number", F.col("__known").isNotNull().alias("known")))
-    e = _fix(e)
+    e = _written(edges.join(ids.withColumnRenamed("id", "pid"), "pid", "left_semi")
+                 .join(ids.select(F.col("id").alias("spid"), F.lit(True).alias("__known")),
+                       "spid", "left")
+                 .select("pid", "spid", "number", F.col("__known").isNotNull().alias("known")),
+                 "bom-edges")
     parents = e.select(F.col("pid").alias("id")).distinct()
+    levels = _Levels(spark, "bom-levels")
     # Round 1: parts without children, and unknown children (height 1).
-    leaves = nodes.join(parents, "id", "left_anti").select(
-        "id", F.lit(1).alias("height"), F.col("own").alias("cost"))
+    leaves = nodes.join(parents, "id", "left_anti").select("id", F.col("own").alias("cost"))
     unknown = (e.where(~F.col("known")).select(F.col("spid").alias("id")).distinct()
-               .select("id", F.lit(1).alias("height"), F.lit(None).cast("bigint").alias("cost")))
-    resolved = _fix(leaves.unionByName(unknown))
-    frontier = resolved
+               .select("id", F.lit(None).cast("bigint").alias("cost")))
+    levels.add(1, leaves.unionByName(unknown))
+    # Each parent's own cost rides along with its edges, so a round needs one
+    # join (edges to resolved children) and one aggregation.
+    e_own = _written(e.join(nodes.withColumnRenamed("id", "pid"), "pid"), "bom-edges-own")
     height = 1
     while height < max_height - 1:
         height += 1
-        candidates = (e.join(frontier.select(F.col("id").alias("spid")), "spid", "left_semi")
-                      .select(F.col("pid").alias("id")).distinct()
-                      .join(resolved.select("id"), "id", "left_anti"))
-        cand_edges = e.join(candidates.withColumnRenamed("id", "pid"), "pid", "left_semi")
-        child = resolved.select(F.col("id").alias("spid"), F.col("height").alias("__h"),
-                                F.col("cost").alias("__c"), F.lit(True).alias("__done"))
+        child = levels.all().select(F.col("id").alias("spid"), F.col("cost").alias("__c"),
+                                    F.col("level").alias("__h"))
         contribution = F.col("number") * F.col("__c")
-        folded = (cand_edges.join(child, "spid", "left")
+        folded = (e_own.join(child, "spid", "left")
                   .groupBy("pid")
-                  .agg(F.min(F.col("__done").isNotNull()).alias("__all"),
+                  .agg(F.min(F.col("__h").isNotNull()).alias("__all"),
+                       F.max("__h").alias("__top"),
+                       F.first("own").alias("own"),
                        *_null_safe_total(contribution)))
-        newly = (folded.where(F.col("__all"))
-                 .join(nodes.withColumnRenamed("id", "pid"), "pid")
-                 .select(F.col("pid").alias("id"), F.lit(height).alias("height"),
+        # A parent resolves in the round after its last child did.
+        newly = (folded.where(F.col("__all") & (F.col("__top") == height - 1))
+                 .select(F.col("pid").alias("id"),
                          F.when(F.col("__has_null") | F.col("own").isNull(), F.lit(None))
                          .otherwise(F.col("own") + F.col("__sum")).cast("bigint").alias("cost")))
-        newly = _fix(newly)
-        if newly.isEmpty():
+        if not levels.add(height, newly):
             break
-        resolved = resolved.unionByName(newly)
-        frontier = newly
+    resolved = levels.all().select("id", F.col("level").alias("height"), "cost")
     out = nodes.join(resolved, "id", "left")
     capped = F.col("height").isNull()
     return out.select("id",
@@ -98,26 +126,23 @@ def lookup_costs(requested: DataFrame, costs: DataFrame) -> DataFrame:
 
 def acyclic_nodes(edges: DataFrame) -> DataFrame:
     """Ids of the edge graph from which no cycle can be reached (bottom-up peeling)."""
-    e = _fix(edges.select("pid", "spid"))
+    spark = edges.sparkSession
+    e = _written(edges.select("pid", "spid"), "dag-edges")
     all_ids = e.select(F.col("pid").alias("id")).union(e.select(F.col("spid").alias("id"))) \
         .distinct()
     parents = e.select(F.col("pid").alias("id")).distinct()
-    resolved = _fix(all_ids.join(parents, "id", "left_anti"))
-    frontier = resolved
+    levels = _Levels(spark, "dag-levels")
+    levels.add(1, all_ids.join(parents, "id", "left_anti"))
+    k = 1
     while True:
-        candidates = (e.join(frontier.select(F.col("id").alias("spid")), "spid", "left_semi")
-                      .select(F.col("pid").alias("id")).distinct()
-                      .join(resolved, "id", "left_anti"))
-        cand_edges = e.join(candidates.withColumnRenamed("id", "pid"), "pid", "left_semi")
-        done = resolved.select(F.col("id").alias("spid"), F.lit(True).alias("__done"))
-        newly = (cand_edges.join(done, "spid", "left").groupBy("pid")
-                 .agg(F.min(F.col("__done").isNotNull()).alias("__all"))
-                 .where(F.col("__all")).select(F.col("pid").alias("id")))
-        newly = _fix(newly)
-        if newly.isEmpty():
-            return resolved
-        resolved = resolved.unionByName(newly)
-        frontier = newly
+        k += 1
+        done = levels.all().select(F.col("id").alias("spid"), F.col("level").alias("__h"))
+        newly = (e.join(done, "spid", "left").groupBy("pid")
+                 .agg(F.min(F.col("__h").isNotNull()).alias("__all"), F.max("__h").alias("__top"))
+                 .where(F.col("__all") & (F.col("__top") == k - 1))
+                 .select(F.col("pid").alias("id")))
+        if not levels.add(k, newly):
+            return levels.all().select("id")
 
 
 def leaf_quantities(edges: DataFrame) -> DataFrame:
@@ -130,35 +155,32 @@ def leaf_quantities(edges: DataFrame) -> DataFrame:
     Paths are never listed: each round aggregates the frontier per
     (root, part), so its size is bounded by the number of such pairs.
     """
-    e = _fix(edges.select("pid", "spid", "number"))
+    spark = edges.sparkSession
+    e = _written(edges.select("pid", "spid", "number"), "explosion-edges")
     parents = e.select(F.col("pid").alias("id")).distinct()
     children = e.select(F.col("spid").alias("id")).distinct()
     safe = acyclic_nodes(e)
     roots = parents.join(children, "id", "left_anti").join(safe, "id", "left_semi")
-    frontier = roots.select(F.col("id").alias("root_id"), F.col("id").alias("node"),
-                            F.lit(1).cast("bigint").alias("qty"), F.lit(False).alias("has_null"))
-    frontier = _fix(frontier)
-    reached = []
+    steps = _Levels(spark, "explosion-steps")
+    steps.add(0, roots.select(F.col("id").alias("root_id"), F.col("id").alias("node"),
+                              F.lit(1).cast("bigint").alias("qty"),
+                              F.lit(False).alias("has_null")))
+    k = 0
     while True:
+        k += 1
+        frontier = (steps.level(k - 1)
+                    .join(parents.withColumnRenamed("id", "node"), "node", "left_semi"))
         step = (frontier.join(e, frontier["node"] == e["pid"])
                 .select("root_id", F.col("spid").alias("node"),
                         (F.col("qty") * F.col("number")).alias("qty"),
                         (F.col("has_null") | F.col("number").isNull()).alias("has_null"))
                 .groupBy("root_id", "node")
                 .agg(F.sum("qty").alias("qty"), F.max("has_null").alias("has_null")))
-        step = _fix(step)
-        if step.isEmpty():
+        if not steps.add(k, step):
             break
-        is_leaf = step.join(parents.withColumnRenamed("id", "node"), "node", "left_anti")
-        reached.append(is_leaf)
-        frontier = step.join(parents.withColumnRenamed("id", "node"), "node", "left_semi")
-    if not reached:
-        spark = edges.sparkSession
-        return spark.createDataFrame([], "root_id string, leaf_id string, quantity bigint")
-    total = reached[0]
-    for part in reached[1:]:
-        total = total.unionByName(part)
-    return (total.groupBy("root_id", F.col("node").alias("leaf_id"))
+    reached = (steps.all().where(F.col("level") > 0)
+               .join(parents.withColumnRenamed("id", "node"), "node", "left_anti"))
+    return (reached.groupBy("root_id", F.col("node").alias("leaf_id"))
             .agg(F.sum("qty").alias("qty"), F.max("has_null").alias("has_null"))
             .select("root_id", "leaf_id",
                     F.when(F.col("has_null"), F.lit(None)).otherwise(F.col("qty"))
