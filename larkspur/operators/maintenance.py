@@ -87,9 +87,34 @@ def _violations(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
     raise ValueError(f"unknown rule kind {rule.kind}")
 
 
+def _row_rules(tables: Mapping[str, DataFrame], table: str, rules: Sequence[Rule]) -> DataFrame:
+    """All 'check' and 'len' rules of one table, counted in a single scan."""
+    df = tables[table]
+    counts = []
+    for r in rules:
+        if r.kind == "check":
+            bad = F.coalesce(F.expr(f"NOT ({r.predicate})"), F.lit(False))
+        else:
+            bad = F.coalesce(F.char_length(F.col(r.columns[0])) > r.max_len, F.lit(False))
+        counts.append(F.struct(F.lit(r.name).alias("rule"),
+                               F.count_if(bad).cast("bigint").alias("violations")))
+    return df.agg(F.array(*counts).alias("r")).select(
+        F.lit(table).alias("table_name"), F.inline("r"))
+
+
 def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """(table_name, rule, violations) for every rule, zero counts included."""
-    parts = [_violations(tables, r) for r in rules]
+    """(table_name, rule, violations) for every rule, zero counts included.
+
+    Row-level rules ('check', 'len') of a table share one scan; key rules
+    aggregate on their key; reference rules are anti joins against the
+    parent's distinct keys.
+    """
+    parts = [_violations(tables, r) for r in rules if r.kind not in ("check", "len")]
+    by_table: dict[str, list[Rule]] = {}
+    for r in rules:
+        if r.kind in ("check", "len"):
+            by_table.setdefault(r.table, []).append(r)
+    parts += [_row_rules(tables, t, rs) for t, rs in by_table.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -76,6 +76,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     offsets = counts.select(
         *(F.col(k).alias(v) for k, v in renamed.items()),
         (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__shift"))
+    # The offsets are used by the size check and the join: compute them once.
+    offsets = offsets.checkpoint(eager=True)
     if offsets.count() <= BROADCAST_OFFSET_ROWS:
         offsets = F.broadcast(offsets)
     cond = [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
