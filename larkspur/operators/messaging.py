@@ -186,15 +186,17 @@ def unread_counts(threads: DataFrame, posts: DataFrame) -> DataFrame:
     dp = distinct_posts(posts).select("thread_id", "post_id", "uid", "ts")
     marks = dp.select("thread_id", _c("post_id").alias("marker"),
                       F.struct(_c("ts"), _c("post_id")).alias("__mk"))
-    owners = owners.join(marks, ["thread_id", "marker"], "left")
+    owners = owners.join(marks, ["thread_id", "marker"], "left").select("thread_id", "owner", "__mk")
     key = F.struct(_c("ts"), _c("post_id"))
-    counted = (owners.join(dp, "thread_id", "left")
-               .groupBy("thread_id", "owner")
-               .agg(F.count_if(_c("post_id").isNotNull()
-                               & ~_c("uid").eqNullSafe(_c("owner"))
-                               & (_c("__mk").isNull() | (key > _c("__mk"))))
-                    .cast("bigint").alias("unread")))
-    return counted
+    # Posts drive an inner join (a thread with many posts can be split across
+    # tasks); owners without unread posts get their zero from the left join after.
+    counted = (dp.join(owners, "thread_id")
+               .where(~_c("uid").eqNullSafe(_c("owner"))
+                      & (_c("__mk").isNull() | (key > _c("__mk"))))
+               .groupBy("thread_id", "owner").agg(F.count(F.lit(1)).alias("__n")))
+    return (owners.join(counted, ["thread_id", "owner"], "left")
+            .select("thread_id", "owner",
+                    F.coalesce(_c("__n"), F.lit(0)).cast("bigint").alias("unread")))
 
 
 def mark_read(threads: DataFrame, posts: DataFrame, views: DataFrame) -> DataFrame:
@@ -257,16 +259,18 @@ def search_users(users: DataFrame, terms: DataFrame) -> DataFrame:
     field becomes an equi-join key, so no pair of term and user is compared
     unless the term is one of the user's prefixes.
     """
+    wanted = terms.select("term").where(_c("term").isNotNull()).distinct()
+    # Only prefixes as long as some term can match; the lengths are few
+    # (bounded by the longest term), so they travel as a literal array.
+    lengths = sorted(r[0] for r in wanted.select(F.char_length("term")).distinct().collect())
     fields = F.array(_c("uid"), _c("name"), _c("phone"))
+    sizes = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
     prefixes = (users.select("uid", F.explode(fields).alias("__f"))
                 .where(_c("__f").isNotNull())
-                .select("uid", F.explode(F.sequence(F.lit(1), F.greatest(
-                    F.char_length("__f"), F.lit(1)))).alias("__n"), "__f")
-                .where(F.char_length("__f") > 0)
-                .select("uid", F.substring(_c("__f"), 1, _c("__n")).alias("term"))
-                .distinct())
-    wanted = terms.select("term").where(_c("term").isNotNull()).distinct()
-    hits = prefixes.join(wanted, "term")
+                .select("uid", "__f", F.explode(sizes).alias("__n"))
+                .where(_c("__n") <= F.char_length("__f"))
+                .select("uid", F.substring(_c("__f"), 1, _c("__n")).alias("term")))
+    hits = prefixes.join(wanted, "term").distinct()
     labels = users.select("uid", user_label(_c("uid"), _c("name"), _c("phone")).alias("label"))
     return (hits.join(labels, "uid")
             .select("term", _c("uid").alias("value"), "label"))
