@@ -178,7 +178,8 @@ def column_statistics_approx(tables: Mapping[str, DataFrame], lg_k: int = 14,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("nd"),
-        F.expr(f"approx_top_k(value, 1, {int(tracked)})").alias("top"))
+        F.expr(f"approx_top_k(value, 1, {int(tracked)}) FILTER (WHERE value IS NOT NULL)")
+        .alias("top"))
     top = F.try_element_at(F.col("top"), F.lit(1))
     return folded.select(
         "table_name", "column_name",

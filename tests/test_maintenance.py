@@ -29,6 +29,12 @@ def test_column_statistics_exact_and_estimated(spark):
     assert (e.null_frac, e.n_distinct, e.most_common, e.most_common_freq) == (1.0, 0, None, 0.0)
     approx = {r.column_name: r for r in column_statistics_approx({"t": df}).collect()}
     assert approx["s"].n_distinct == 2 and approx["s"].most_common == "y"
+    # Nulls are the most frequent "value" of n; the profile still names the top non-null value.
+    assert (approx["n"].most_common, approx["n"].most_common_freq, approx["n"].null_frac) == \
+        ("1", 0.5, 0.5)
+    sparse = spark.createDataFrame([(None,), (None,), (None,), ("v",)], "s string")
+    a = column_statistics_approx({"t": sparse}).first()
+    assert (a.most_common, a.most_common_freq, a.n_distinct) == ("v", 0.25, 1)
     assert column_statistics_approx({"t": empty}).first().most_common is None
 
 
