@@ -118,6 +118,26 @@ def members(threads: DataFrame) -> DataFrame:
     return thread_owners(threads).select("thread_id", _c("owner").alias("uid")).distinct()
 
 
+def check_membership(requests: DataFrame, threads: DataFrame) -> DataFrame:
+    """(thread_id, uid, is_member) per request: whether the user is a party of the thread."""
+    member = members(threads).withColumn("__m", F.lit(True))
+    return (requests.select("thread_id", "uid").join(member, ["thread_id", "uid"], "left")
+            .select("thread_id", "uid", F.col("__m").isNotNull().alias("is_member")))
+
+
+def resolve_threads(pairs: DataFrame, threads: DataFrame) -> DataFrame:
+    """(uid, other_id, thread_id) per requested pair, in either order; null when none.
+
+    A pair held by several threads gives one row per thread.  Both sides are
+    put in canonical order first, so the match is an equi-join, not an OR.
+    """
+    a, b = canonical_pair(_c("uid1"), _c("uid2"))
+    held = distinct_threads(threads).select(a.alias("a"), b.alias("b"), "thread_id")
+    ra, rb = canonical_pair(_c("uid"), _c("other_id"))
+    req = pairs.select("uid", "other_id", ra.alias("a"), rb.alias("b"))
+    return req.join(held, ["a", "b"], "left").select("uid", "other_id", "thread_id")
+
+
 def history_order() -> list[Column]:
     """Newest first: ts descending (null times last), then post_id descending."""
     return [_c("ts").desc_nulls_last(), _c("post_id").desc()]
@@ -244,8 +264,15 @@ def post_status(rows: DataFrame, threads: DataFrame, users: DataFrame,
 
 
 # -- users ---------------------------------------------------------------------
-def user_label(uid: Column, name: Column, phone: Column) -> Column:
-    """'uid: …, name: …, phone: …', leaving out null parts and their separators."""
+def user_label(uid: Column, name: Column, phone: Column, style: str = "tagged") -> Column:
+    """A readable user label, leaving out null parts and their separators.
+
+    'tagged' gives 'uid: …, name: …, phone: …'; 'plain' gives 'uid name phone'.
+    """
+    if style == "plain":
+        return F.concat_ws(" ", uid, name, phone)
+    if style != "tagged":
+        raise ValueError(f"unknown label style {style}")
     return F.concat_ws(", ",
                        F.concat(F.lit("uid: "), uid),
                        F.concat(F.lit("name: "), name),

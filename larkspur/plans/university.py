@@ -154,20 +154,32 @@ def grade_entry(store: TableStore, enrolments: DataFrame, students: DataFrame,
     return store.read("grade_requests")
 
 
-def cascade_delete_courses(store: TableStore, courses: DataFrame, enrolments: DataFrame,
-                           teaching: DataFrame, doomed: DataFrame) -> DataFrame:
-    """Delete courses and, through course_id, their enrolments and teaching rows.
-
-    The children are published first, then the parent, so no reader ever sees
-    a new courses table while old child rows still point at deleted courses.
-    Returns (table_name, deleted, remaining) per table.
+def cascade_delete(store: TableStore, parent_name: str, parent: DataFrame, parent_key: str,
+                   children: dict[str, tuple[DataFrame, str]], doomed: DataFrame) -> DataFrame:
+    """Delete parent rows whose key is in ``doomed`` (column ``key``), and, through
+    each child's foreign key column, every child row that refers to them.
+
+    The children are published first (one commit), then the parent, so no
+    reader ever sees the new parent table while child rows still point at
+    deleted keys.  Returns (table_name, deleted, remaining) per table.
     """
-    kept_e, tally_e = without_keys(enrolments, "course_id", doomed)
-    kept_t, tally_t = without_keys(teaching, "course_id", doomed)
-    kept_c, tally_c = without_keys(courses, "course_id", doomed)
-    store.commit(replace={"enrolments": kept_e, "teaching": kept_t})
-    store.commit(replace={"courses": kept_c})
+    tallies = {}
+    kept_children = {}
+    for name, (table, fk) in children.items():
+        kept_children[name], tallies[name] = without_keys(table, fk, doomed)
+    kept_parent, tallies[parent_name] = without_keys(parent, parent_key, doomed)
+    if kept_children:
+        store.commit(replace=kept_children)
+    store.commit(replace={parent_name: kept_parent})
     parts = [t.select(F.lit(name).alias("table_name"), "deleted", "remaining")
-             for name, t in (("courses", tally_c), ("enrolments", tally_e),
-                             ("teaching", tally_t))]
+             for name, t in [(parent_name, tallies[parent_name])]
+             + [(n, tallies[n]) for n in children]]
     return reduce(DataFrame.unionByName, parts)
+
+
+def cascade_delete_courses(store: TableStore, courses: DataFrame, enrolments: DataFrame,
+                           teaching: DataFrame, doomed: DataFrame) -> DataFrame:
+    """Delete courses and, through course_id, their enrolments and teaching rows."""
+    return cascade_delete(store, "courses", courses, "course_id",
+                          {"enrolments": (enrolments, "course_id"),
+                           "teaching": (teaching, "course_id")}, doomed)

@@ -126,3 +126,21 @@ def test_top_pairs_never_build_the_full_join(spark):
     assert full.count() == 6
     assert ops.count_rows(ops.courses_taken(
         spark.createDataFrame([("a",), ("z",)], "course_id string"), enrol)).first().n == 1
+
+
+def test_cascade_delete_publishes_children_then_parent(spark, scratch):
+    from larkspur.plans.university import cascade_delete_courses
+    from larkspur.sources.store import TableStore
+
+    courses = spark.createDataFrame([("a", 1), ("b", None), ("c", 2)], "course_id string, credits long")
+    enrol = _enrol(spark, [("s", "a", "1", "F", 2020, None), ("s", "b", "1", "F", 2020, None),
+                           ("s", "zz", "1", "F", 2020, None)])
+    teaching = spark.createDataFrame([("i", "a", "1", "F", 2020), ("i", "c", "1", "F", 2020)], SECTION)
+    doomed = spark.createDataFrame([("a",), ("b",)], "key string")
+    store = TableStore(spark, scratch)
+    out = {r.table_name: (r.deleted, r.remaining) for r in
+           cascade_delete_courses(store, courses, enrol, teaching, doomed).collect()}
+    assert out == {"courses": (2, 1), "enrolments": (2, 1), "teaching": (1, 1)}
+    assert store.version("enrolments") < store.version("courses")
+    assert store.version("enrolments") == store.version("teaching")
+    assert [r.course_id for r in store.read("enrolments").collect()] == ["zz"]

@@ -103,3 +103,16 @@ def test_post_status_order_of_checks(spark):
     got = {r.post_id: r.status for r in ops.post_status(rows, threads, users).collect()}
     assert got == {1: "unknown_thread", 2: "unknown_thread", 3: "unknown_user", 4: "unknown_user",
                    5: "not_member", 6: "too_long", 7: "accepted", 8: "accepted"}
+
+
+def test_membership_pairs_and_labels(spark):
+    users, threads, _ = _chat(spark)
+    req = spark.createDataFrame([(1, "p2"), (1, "p3"), (9, "p1")], "thread_id long, uid string")
+    got = {(r.thread_id, r.uid): r.is_member for r in ops.check_membership(req, threads).collect()}
+    assert got == {(1, "p2"): True, (1, "p3"): False, (9, "p1"): False}
+    pairs = spark.createDataFrame([("p2", "p1"), ("p4", "p2"), ("p1", "p9")], "uid string, other_id string")
+    got = {(r.uid, r.other_id): r.thread_id for r in ops.resolve_threads(pairs, threads).collect()}
+    assert got == {("p2", "p1"): 1, ("p4", "p2"): 3, ("p1", "p9"): None}
+    plain = users.where("uid = 'p4'").select(
+        ops.user_label(users.uid, users.name, users.phone, "plain")).first()[0]
+    assert plain == "p4 User 4"
