@@ -69,25 +69,22 @@ def part_costs(parts: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT)
     height cap (on or above a cycle, or deeper than the cap).
     """
     spark = parts.sparkSession
-    nodes = _written(parts.select("id", F.col("cost").alias("own")).dropDuplicates(["id"]),
-                     "bom-nodes")
+    nodes = parts.select("id", F.col("cost").alias("own")).dropDuplicates(["id"])
     ids = nodes.select("id")
-    # Only edges between known parents matter; unknown children stay as leaf markers.
-    e = _written(edges.join(ids.withColumnRenamed("id", "pid"), "pid", "left_semi")
-                 .join(ids.select(F.col("id").alias("spid"), F.lit(True).alias("__known")),
-                       "spid", "left")
-                 .select("pid", "spid", "number", F.col("__known").isNotNull().alias("known")),
-                 "bom-edges")
-    parents = e.select(F.col("pid").alias("id")).distinct()
+    # Edges of known parents, each carrying its parent's own cost and whether
+    # its child is a known part; written once and read by every round.
+    e_own = _written(
+        edges.join(nodes.withColumnRenamed("id", "pid"), "pid")
+        .join(ids.select(F.col("id").alias("spid"), F.lit(True).alias("__known")), "spid", "left")
+        .select("pid", "spid", "number", "own", F.col("__known").isNotNull().alias("known")),
+        "bom-edges")
+    parents = e_own.select(F.col("pid").alias("id")).distinct()
     levels = _Levels(spark, "bom-levels")
     # Round 1: parts without children, and unknown children (height 1).
     leaves = nodes.join(parents, "id", "left_anti").select("id", F.col("own").alias("cost"))
-    unknown = (e.where(~F.col("known")).select(F.col("spid").alias("id")).distinct()
+    unknown = (e_own.where(~F.col("known")).select(F.col("spid").alias("id")).distinct()
                .select("id", F.lit(None).cast("bigint").alias("cost")))
     levels.add(1, leaves.unionByName(unknown))
-    # Each parent's own cost rides along with its edges, so a round needs one
-    # join (edges to resolved children) and one aggregation.
-    e_own = _written(e.join(nodes.withColumnRenamed("id", "pid"), "pid"), "bom-edges-own")
     height = 1
     while height < max_height - 1:
         height += 1
