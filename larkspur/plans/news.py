@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators import news as ops
+from larkspur.operators.partitioning import spread
 from larkspur.operators.positions import with_position
 from larkspur.sources.files import path_exists, read_articles, read_table, write_text
 from larkspur.sources.files import read_word_lists as read_word_files
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "news_articles")
+    return spread(read_table(spark, data_dir, "news_articles"))
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +82,14 @@ def _refuse_existing(spark: SparkSession, out_dir: str) -> None:
 def run_word_count_by_source(spark: SparkSession, article_dir: str, out_dir: str) -> None:
     """Article JSON folder → text lines 'source_name<TAB>word<TAB>n'."""
     _refuse_existing(spark, out_dir)
-    counts = ops.word_count_by_source(read_articles(spark, article_dir))
+    counts = ops.word_count_by_source(spread(read_articles(spark, article_dir)))
     write_text(counts, out_dir, ["source_name", "word", "n"])
 
 
 def run_plain_word_count(spark: SparkSession, article_dir: str, out_dir: str) -> None:
     """Article JSON folder → text lines 'word<TAB>n'."""
     _refuse_existing(spark, out_dir)
-    write_text(ops.word_count(read_articles(spark, article_dir)), out_dir, ["word", "n"])
+    write_text(ops.word_count(spread(read_articles(spark, article_dir))), out_dir, ["word", "n"])
 
 
 def run_entity_sentiment(spark: SparkSession, article_dir: str, word_dir: str,
@@ -96,7 +97,7 @@ def run_entity_sentiment(spark: SparkSession, article_dir: str, word_dir: str,
     """Article JSON folder + word-file folder → ranked sentiment lines, in rank order."""
     _refuse_existing(spark, out_dir)
     lex = ops.lexicon(ops.clean_word_lists(read_word_files(spark, word_dir)))
-    ranked = ranked_sentiment(read_articles(spark, article_dir), lex)
+    ranked = ranked_sentiment(spread(read_articles(spark, article_dir)), lex)
     cols = ["rank", "source_name", "year_month", "entity", "overall_sentiment",
             "overall_support"]
     # Positions are already in partition order; sortWithinPartitions keeps
