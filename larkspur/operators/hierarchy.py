@@ -142,26 +142,21 @@ def acyclic_nodes(edges: DataFrame) -> DataFrame:
             return levels.all().select("id")
 
 
-def leaf_quantities(edges: DataFrame) -> DataFrame:
-    """(root_id, leaf_id, quantity): units of each leaf in one unit of each root.
+def _path_totals(edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every (start, reached part) with the summed product of numbers over all arc paths.
 
-    Roots are pids that are nobody's child; leaves are ids that are nobody's
-    parent.  Quantities are summed over all arc paths (repeated edges are
-    separate arcs), multiplied along each path; a null number on any path
-    makes the quantity null.  Roots that can reach a cycle give no rows.
-    Paths are never listed: each round aggregates the frontier per
-    (root, part), so its size is bounded by the number of such pairs.
+    ``starts`` holds the ids to walk from (column ``id``); they must reach no
+    cycle.  Returns (rows with level > 0 of root_id, node, qty, has_null;
+    the written edges' parents), one aggregation per step, so the frontier
+    never lists paths, only (start, part) pairs.
     """
     spark = edges.sparkSession
-    e = _written(edges.select("pid", "spid", "number"), "explosion-edges")
+    e = _written(edges.select("pid", "spid", "number"), "path-edges")
     parents = e.select(F.col("pid").alias("id")).distinct()
-    children = e.select(F.col("spid").alias("id")).distinct()
-    safe = acyclic_nodes(e)
-    roots = parents.join(children, "id", "left_anti").join(safe, "id", "left_semi")
-    steps = _Levels(spark, "explosion-steps")
-    steps.add(0, roots.select(F.col("id").alias("root_id"), F.col("id").alias("node"),
-                              F.lit(1).cast("bigint").alias("qty"),
-                              F.lit(False).alias("has_null")))
+    steps = _Levels(spark, "path-steps")
+    steps.add(0, starts.select(F.col("id").alias("root_id"), F.col("id").alias("node"),
+                               F.lit(1).cast("bigint").alias("qty"),
+                               F.lit(False).alias("has_null")))
     k = 0
     while True:
         k += 1
@@ -175,10 +170,45 @@ def leaf_quantities(edges: DataFrame) -> DataFrame:
                 .agg(F.sum("qty").alias("qty"), F.max("has_null").alias("has_null")))
         if not steps.add(k, step):
             break
-    reached = (steps.all().where(F.col("level") > 0)
-               .join(parents.withColumnRenamed("id", "node"), "node", "left_anti"))
-    return (reached.groupBy("root_id", F.col("node").alias("leaf_id"))
+    return steps.all().where(F.col("level") > 0), parents
+
+
+def _fold_paths(rows: DataFrame, target: str) -> DataFrame:
+    return (rows.groupBy("root_id", F.col("node").alias(target))
             .agg(F.sum("qty").alias("qty"), F.max("has_null").alias("has_null"))
-            .select("root_id", "leaf_id",
+            .select("root_id", target,
                     F.when(F.col("has_null"), F.lit(None)).otherwise(F.col("qty"))
                     .cast("bigint").alias("quantity")))
+
+
+def leaf_quantities(edges: DataFrame) -> DataFrame:
+    """(root_id, leaf_id, quantity): units of each leaf in one unit of each root.
+
+    Roots are pids that are nobody's child; leaves are ids that are nobody's
+    parent.  Quantities are summed over all arc paths (repeated edges are
+    separate arcs), multiplied along each path; a null number on any path
+    makes the quantity null.  Roots that can reach a cycle give no rows.
+    """
+    e = edges.select("pid", "spid", "number")
+    parents = e.select(F.col("pid").alias("id")).distinct()
+    children = e.select(F.col("spid").alias("id")).distinct()
+    safe = acyclic_nodes(e)
+    roots = parents.join(children, "id", "left_anti").join(safe, "id", "left_semi")
+    rows, written_parents = _path_totals(e, roots)
+    leaves = rows.join(written_parents.withColumnRenamed("id", "node"), "node", "left_anti")
+    return _fold_paths(leaves, "leaf_id")
+
+
+def where_used(edges: DataFrame) -> DataFrame:
+    """(part_id, assembly_id, quantity): every assembly that contains a part, directly or
+    through sub-assemblies, with the units of the part in one unit of the assembly.
+
+    Assemblies that can reach a cycle give no rows; a null number on any path
+    makes the quantity null.
+    """
+    e = edges.select("pid", "spid", "number")
+    safe = acyclic_nodes(e)
+    assemblies = e.select(F.col("pid").alias("id")).distinct().join(safe, "id", "left_semi")
+    rows, _ = _path_totals(e, assemblies)
+    return (_fold_paths(rows, "part_id")
+            .select("part_id", F.col("root_id").alias("assembly_id"), "quantity"))

@@ -112,6 +112,17 @@ def search_inbox(inbox_rows: DataFrame, users: DataFrame, requests: DataFrame) -
             .select("owner", "term", "uid", "name", "thread_id", "position"))
 
 
+def thread_activity_by_day(posts: DataFrame) -> DataFrame:
+    """Per thread and UTC day: posts, posts with text and distinct senders (late rows included)."""
+    tz = posts.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    day = F.to_date(F.to_utc_timestamp(_c("ts"), tz)) if tz.upper() not in ("UTC", "Z") \
+        else F.to_date(_c("ts"))
+    return (distinct_posts(posts).where(_c("thread_id").isNotNull() & _c("ts").isNotNull())
+            .groupBy("thread_id", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("posts"), F.count("text").alias("with_text"),
+                 F.countDistinct("uid").alias("senders")))
+
+
 # -- membership and history ----------------------------------------------------
 def members(threads: DataFrame) -> DataFrame:
     """(thread_id, uid) for every party of every thread."""

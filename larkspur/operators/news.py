@@ -173,6 +173,32 @@ def mention_tallies(articles: DataFrame, lex: DataFrame,
             .select("source_name", "year_month", F.col("word").alias("entity"), "p", "n"))
 
 
+def article_mention_tallies(articles: DataFrame, lex: DataFrame,
+                            radius: int = SENTIMENT_RADIUS) -> DataFrame:
+    """Like :func:`mention_tallies`, keeping the article id of every mention."""
+    hits = _lexicon_hits(articles, lex)
+    w = _near(radius)
+    return (hits.select("*",
+                        F.count_if(F.col("sentiment") == 1).over(w).alias("p"),
+                        F.count_if(F.col("sentiment") == -1).over(w).alias("n"))
+            .where(F.col("is_entity"))
+            .select("article_id", "source_name", "year_month", F.col("word").alias("entity"),
+                    "p", "n"))
+
+
+def sentiment_by_article(articles: DataFrame, lex: DataFrame) -> DataFrame:
+    """Per article and entity: net sentiment, support and number of mentions.
+
+    The drill-down behind a ranked group: summing an article's rows over a
+    (source, month, entity) group gives the group's totals.
+    """
+    t = article_mention_tallies(articles, lex)
+    return (t.groupBy("article_id", "source_name", "year_month", "entity")
+            .agg(F.sum(F.col("p") - F.col("n")).cast("bigint").alias("sentiment"),
+                 F.sum(F.greatest(F.col("p") + F.col("n"), F.lit(1))).cast("bigint").alias("support"),
+                 F.count(F.lit(1)).cast("bigint").alias("mentions")))
+
+
 def sentiment_counts(tallies: DataFrame) -> DataFrame:
     """(source_name, year_month, entity, sentiment, n): yields per sentiment value."""
     keys = ["source_name", "year_month", "entity"]

@@ -50,6 +50,10 @@ def unread_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                              _t(spark, data_dir, "chat_posts"))
 
 
+def thread_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.thread_activity_by_day(_t(spark, data_dir, "chat_posts"))
+
+
 def users_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.users_directory(_t(spark, data_dir, "chat_users"))
 

@@ -63,6 +63,10 @@ def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sentiment_counts(tallies)
 
 
+def sentiment_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.sentiment_by_article(_articles(spark, data_dir), _lexicon(spark, data_dir))
+
+
 def ranked_sentiment(articles: DataFrame, lex: DataFrame) -> DataFrame:
     """Entity sentiment totals with support of at least 5, ranked by strength."""
     totals = ops.sentiment_totals(ops.mention_tallies(articles, lex))

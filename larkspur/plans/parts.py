@@ -27,3 +27,7 @@ def part_cost_rollup(spark: SparkSession, data_dir: str, store_root: str | None
 
 def part_explosion_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.leaf_quantities(_t(spark, data_dir, "bom_edges"))
+
+
+def part_where_used(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.where_used(_t(spark, data_dir, "bom_edges"))

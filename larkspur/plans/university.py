@@ -146,11 +146,16 @@ def grade_entry(store: TableStore, enrolments: DataFrame, students: DataFrame,
     the result reports every request with its matched row count and whether
     it was applied, so unmatched requests are visible.
     """
-    new_enrolments = ops.update_grades(enrolments, requests)
-    new_students = ops.adjust_credits(students, enrolments, courses, requests)
-    outcomes = ops.grade_request_outcomes(enrolments, requests)
-    store.commit(replace={"enrolments": new_enrolments, "students": new_students,
-                          "grade_requests": outcomes})
+    # The requests feed all three outputs; keep them until the commit is written.
+    requests = requests.persist()
+    try:
+        new_enrolments = ops.update_grades(enrolments, requests)
+        new_students = ops.adjust_credits(students, enrolments, courses, requests)
+        outcomes = ops.grade_request_outcomes(enrolments, requests)
+        store.commit(replace={"enrolments": new_enrolments, "students": new_students,
+                              "grade_requests": outcomes})
+    finally:
+        requests.unpersist()
     return store.read("grade_requests")
 
 

@@ -16,6 +16,7 @@ writer per store is assumed; readers may be many.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,10 @@ from larkspur.session import FileSystem
 _LOG = "_log"
 
 
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,21 +54,24 @@ class TableStore:
                append: Mapping[str, DataFrame] | None = None) -> int:
         """Write new versions (``replace``) and appends in one commit; return its number.
 
-        The data folders are written first, in the given order; the marker that
-        makes them visible is written last.
+        The data folders are written first, side by side; the marker that makes
+        them visible is written last, only after every folder is complete.
         """
         replace = dict(replace or {})
         append = dict(append or {})
         overlap = set(replace) & set(append)
         if overlap:
             raise ValueError(f"a table cannot be replaced and appended at once: {overlap}")
-        txn = self._next_txn()
-        for name, df in replace.items():
-            df.write.mode("errorifexists").parquet(self._dir(name, txn, "base"))
-        for name, df in append.items():
+        for name in append:
             if self.version(name) is None:
                 raise ValueError(f"cannot append to {name}: it has no committed version")
-            df.write.mode("errorifexists").parquet(self._dir(name, txn, "append"))
+        txn = self._next_txn()
+        writes = [(df, self._dir(name, txn, "base")) for name, df in replace.items()]
+        writes += [(df, self._dir(name, txn, "append")) for name, df in append.items()]
+        # The folders are independent Spark jobs: run them side by side.
+        with ThreadPoolExecutor(max_workers=max(len(writes), 1)) as pool:
+            for done in [pool.submit(_write, df, path) for df, path in writes]:
+                done.result()
         self.fs.mkdirs(f"{self.root}/{_LOG}")
         self.fs.touch(f"{self.root}/{_LOG}/{txn:010d}", "\n".join([*replace, *append]))
         return txn

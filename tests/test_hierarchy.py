@@ -3,7 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from larkspur.operators.hierarchy import leaf_quantities, lookup_costs, part_costs
+from larkspur.operators.hierarchy import leaf_quantities, lookup_costs, part_costs, where_used
 
 
 def _frames(spark, parts, edges):
@@ -89,6 +89,31 @@ def _model(parts, edges):
     return out
 
 
+def _where_used(edges):
+    kids = {}
+    for p, s, n in edges:
+        kids.setdefault(p, []).append((s, n))
+
+    def reaches_cycle(x, seen):
+        if x in seen:
+            return True
+        return any(reaches_cycle(s, seen | {x}) for s, _ in kids.get(x, []))
+
+    out = {}
+
+    def walk(top, x, q, bad):
+        for s, n in kids.get(x, []):
+            nq, nbad = (q * n if n is not None else 0), bad or n is None
+            tq, tb = out.get((s, top), (0, False))
+            out[(s, top)] = (tq + nq, tb or nbad)
+            walk(top, s, nq, nbad)
+
+    for a in kids:
+        if not reaches_cycle(a, frozenset()):
+            walk(a, a, 1, False)
+    return {k: (None if b else q) for k, (q, b) in out.items()}
+
+
 def _quantities(edges):
     parents = {p for p, _, _ in edges}
     children = {s for _, s, _ in edges}
@@ -134,3 +159,5 @@ def test_costs_and_quantities_match_a_brute_force_model(spark, raw_edges, costs)
         e = spark.createDataFrame(edges, "pid string, spid string, number long")
         q = {(r.root_id, r.leaf_id): r.quantity for r in leaf_quantities(e).collect()}
         assert q == _quantities(edges)
+        used = {(r.part_id, r.assembly_id): r.quantity for r in where_used(e).collect()}
+        assert used == _where_used(edges)
