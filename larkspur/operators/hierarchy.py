@@ -160,8 +160,8 @@ def _path_totals(edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFr
     k = 0
     while True:
         k += 1
-        frontier = (steps.level(k - 1)
-                    .join(parents.withColumnRenamed("id", "node"), "node", "left_semi"))
+        # Parts without children drop out of the inner join by themselves.
+        frontier = steps.level(k - 1)
         step = (frontier.join(e, frontier["node"] == e["pid"])
                 .select("root_id", F.col("spid").alias("node"),
                         (F.col("qty") * F.col("number")).alias("qty"),
