@@ -2,11 +2,13 @@
 
 Jobs that cut lineage or write intermediate tables put them under the folder
 the cluster names in ``spark.checkpoint.dir``, so executors on any node can
-read them back.  Nothing here falls back to a machine-local folder.
+read them back.  Only a local-mode session without that setting gets a fresh
+temporary folder; a cluster session without it is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,9 +22,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        # A local session has one machine, so a fresh local folder is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="larkspur-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
