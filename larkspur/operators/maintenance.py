@@ -88,11 +88,22 @@ def _violations(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
 
 
 def _row_rules(tables: Mapping[str, DataFrame], table: str, rules: Sequence[Rule]) -> DataFrame:
-    """All 'check' and 'len' rules of one table, counted in a single scan."""
+    """All 'check', 'len' and 'fk' rules of one table, counted in a single pass.
+
+    Each reference rule adds one left join with the parent's distinct keys
+    (broadcast when the parent is small) that flags the rows it finds.
+    """
     df = tables[table]
     counts = []
-    for r in rules:
-        if r.kind == "check":
+    for i, r in enumerate(rules):
+        if r.kind == "fk":
+            (col,) = r.columns
+            flag = f"__fk{i}"
+            parent = (tables[r.parent].select(F.col(r.parent_key).alias(f"__pk{i}")).distinct()
+                      .withColumn(flag, F.lit(True)))
+            df = df.join(parent, df[col] == parent[f"__pk{i}"], "left")
+            bad = F.col(col).isNotNull() & F.col(flag).isNull()
+        elif r.kind == "check":
             bad = F.coalesce(F.expr(f"NOT ({r.predicate})"), F.lit(False))
         else:
             bad = F.coalesce(F.char_length(F.col(r.columns[0])) > r.max_len, F.lit(False))
@@ -105,14 +116,13 @@ def _row_rules(tables: Mapping[str, DataFrame], table: str, rules: Sequence[Rule
 def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """(table_name, rule, violations) for every rule, zero counts included.
 
-    Row-level rules ('check', 'len') of a table share one scan; key rules
-    aggregate on their key; reference rules are anti joins against the
-    parent's distinct keys.
+    Key rules aggregate on their key; the row-level and reference rules of a
+    table share one pass over it.
     """
-    parts = [_violations(tables, r) for r in rules if r.kind not in ("check", "len")]
+    parts = [_violations(tables, r) for r in rules if r.kind in ("pk", "unique")]
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.kind in ("check", "len"):
+        if r.kind not in ("pk", "unique"):
             by_table.setdefault(r.table, []).append(r)
     parts += [_row_rules(tables, t, rs) for t, rs in by_table.items()]
     return reduce(DataFrame.unionByName, parts)
