@@ -1,7 +1,5 @@
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from larkspur.operators import academic as ops
 
 SECTION = "id string, course_id string, sec_id string, semester string, year int"

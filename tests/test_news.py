@@ -1,7 +1,5 @@
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from larkspur.operators import news as ops
 from larkspur.operators.positions import with_position
 

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from larkspur.functions.sanitize import clean_html, sanitize_html
 from larkspur.functions.text import html_escape, words, year_month
 
