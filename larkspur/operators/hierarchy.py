@@ -38,6 +38,13 @@ class _Levels:
          .write.mode("append").parquet(self.root))
         return seen.get["rows"] > 0
 
+    def add_levels(self, df: DataFrame, ks: list[int]) -> dict[int, int]:
+        """Append rows of several rounds (``level`` column set); return rows per round."""
+        seen = Observation(f"levels-{ks[0]}")
+        counted = df.observe(seen, *[F.count_if(F.col("level") == k).alias(str(k)) for k in ks])
+        counted.write.mode("append").parquet(self.root)
+        return {k: seen.get[str(k)] for k in ks}
+
     def level(self, k: int) -> DataFrame:
         return self.all().where(F.col("level") == k)
 
@@ -85,11 +92,11 @@ def part_costs(parts: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT)
     unknown = (e_own.where(~F.col("known")).select(F.col("spid").alias("id")).distinct()
                .select("id", F.lit(None).cast("bigint").alias("cost")))
     levels.add(1, leaves.unionByName(unknown))
-    height = 1
-    while height < max_height - 1:
-        height += 1
-        child = levels.all().select(F.col("id").alias("spid"), F.col("cost").alias("__c"),
-                                    F.col("level").alias("__h"))
+
+    def resolve(known: DataFrame, height: int) -> DataFrame:
+        """Parents whose last child resolved at ``height - 1``: they resolve at ``height``."""
+        child = known.select(F.col("id").alias("spid"), F.col("cost").alias("__c"),
+                             F.col("level").alias("__h"))
         contribution = F.col("number") * F.col("__c")
         folded = (e_own.join(child, "spid", "left")
                   .groupBy("pid")
@@ -97,13 +104,26 @@ def part_costs(parts: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT)
                        F.max("__h").alias("__top"),
                        F.first("own").alias("own"),
                        *_null_safe_total(contribution)))
-        # A parent resolves in the round after its last child did.
-        newly = (folded.where(F.col("__all") & (F.col("__top") == height - 1))
-                 .select(F.col("pid").alias("id"),
-                         F.when(F.col("__has_null") | F.col("own").isNull(), F.lit(None))
-                         .otherwise(F.col("own") + F.col("__sum")).cast("bigint").alias("cost")))
-        if not levels.add(height, newly):
+        return (folded.where(F.col("__all") & (F.col("__top") == height - 1))
+                .select(F.col("pid").alias("id"),
+                        F.when(F.col("__has_null") | F.col("own").isNull(), F.lit(None))
+                        .otherwise(F.col("own") + F.col("__sum")).cast("bigint").alias("cost"),
+                        F.lit(height).alias("level")))
+
+    # Two levels per job: the second level is planned on top of the first, so
+    # each written round covers two heights and the fixed cost of a job halves.
+    height = 2
+    while height <= max_height - 1:
+        known = levels.all()
+        first = resolve(known, height)
+        if height + 1 <= max_height - 1:
+            second = resolve(known.unionByName(first), height + 1)
+            rows = levels.add_levels(first.unionByName(second), [height, height + 1])
+        else:
+            rows = levels.add_levels(first, [height])
+        if min(rows.values()) == 0:
             break
+        height += 2
     resolved = levels.all().select("id", F.col("level").alias("height"), "cost")
     out = nodes.join(resolved, "id", "left")
     capped = F.col("height").isNull()
