@@ -150,16 +150,23 @@ def acyclic_nodes(edges: DataFrame) -> DataFrame:
     parents = e.select(F.col("pid").alias("id")).distinct()
     levels = _Levels(spark, "dag-levels")
     levels.add(1, all_ids.join(parents, "id", "left_anti"))
-    k = 1
+
+    def resolve(known: DataFrame, k: int) -> DataFrame:
+        done = known.select(F.col("id").alias("spid"), F.col("level").alias("__h"))
+        return (e.join(done, "spid", "left").groupBy("pid")
+                .agg(F.min(F.col("__h").isNotNull()).alias("__all"), F.max("__h").alias("__top"))
+                .where(F.col("__all") & (F.col("__top") == k - 1))
+                .select(F.col("pid").alias("id"), F.lit(k).alias("level")))
+
+    k = 2
     while True:
-        k += 1
-        done = levels.all().select(F.col("id").alias("spid"), F.col("level").alias("__h"))
-        newly = (e.join(done, "spid", "left").groupBy("pid")
-                 .agg(F.min(F.col("__h").isNotNull()).alias("__all"), F.max("__h").alias("__top"))
-                 .where(F.col("__all") & (F.col("__top") == k - 1))
-                 .select(F.col("pid").alias("id")))
-        if not levels.add(k, newly):
+        known = levels.all()
+        first = resolve(known, k)
+        second = resolve(known.unionByName(first), k + 1)
+        rows = levels.add_levels(first.unionByName(second), [k, k + 1])
+        if min(rows.values()) == 0:
             return levels.all().select("id")
+        k += 2
 
 
 def _path_totals(edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,19 +184,26 @@ def _path_totals(edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFr
     steps.add(0, starts.select(F.col("id").alias("root_id"), F.col("id").alias("node"),
                                F.lit(1).cast("bigint").alias("qty"),
                                F.lit(False).alias("has_null")))
-    k = 0
-    while True:
-        k += 1
+
+    def expand(frontier: DataFrame, k: int) -> DataFrame:
         # Parts without children drop out of the inner join by themselves.
-        frontier = steps.level(k - 1)
-        step = (frontier.join(e, frontier["node"] == e["pid"])
+        return (frontier.join(e, frontier["node"] == e["pid"])
                 .select("root_id", F.col("spid").alias("node"),
                         (F.col("qty") * F.col("number")).alias("qty"),
                         (F.col("has_null") | F.col("number").isNull()).alias("has_null"))
                 .groupBy("root_id", "node")
-                .agg(F.sum("qty").alias("qty"), F.max("has_null").alias("has_null")))
-        if not steps.add(k, step):
+                .agg(F.sum("qty").alias("qty"), F.max("has_null").alias("has_null"))
+                .withColumn("level", F.lit(k)))
+
+    # Two steps per job: the second step is planned on top of the first.
+    k = 1
+    while True:
+        first = expand(steps.level(k - 1).drop("level"), k)
+        second = expand(first.drop("level"), k + 1)
+        rows = steps.add_levels(first.unionByName(second), [k, k + 1])
+        if min(rows.values()) == 0:
             break
+        k += 2
     return steps.all().where(F.col("level") > 0), parents
 
 
