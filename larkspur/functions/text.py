@@ -39,6 +39,11 @@ def html_escape(text: Column | str) -> Column:
     return t
 
 
+def is_utc(zone: str) -> bool:
+    """Whether a session time zone name means UTC."""
+    return zone.upper() in ("UTC", "Z", "ETC/UTC", "GMT", "ETC/GMT", "+00:00", "UTC+0")
+
+
 def utc_timestamp_text(ts: Column | str, session_tz: str) -> Column:
     """Render a timestamp as 'YYYY-MM-DD hh:mm:ss[.fraction]' in UTC.
 
@@ -47,7 +52,7 @@ def utc_timestamp_text(ts: Column | str, session_tz: str) -> Column:
     clock UTC whatever zone the session uses.
     """
     t = _col(ts)
-    if session_tz.upper() not in ("UTC", "Z", "ETC/UTC", "GMT", "+00:00"):
+    if not is_utc(session_tz):
         t = F.to_utc_timestamp(t, session_tz)
     return t.cast("string")
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.sanitize import sanitize_html
+from larkspur.functions.text import is_utc
 from larkspur.operators.maintenance import assign_ids
 from larkspur.operators.positions import with_position
 
@@ -115,8 +116,7 @@ def search_inbox(inbox_rows: DataFrame, users: DataFrame, requests: DataFrame) -
 def thread_activity_by_day(posts: DataFrame) -> DataFrame:
     """Per thread and UTC day: posts, posts with text and distinct senders (late rows included)."""
     tz = posts.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    day = F.to_date(F.to_utc_timestamp(_c("ts"), tz)) if tz.upper() not in ("UTC", "Z") \
-        else F.to_date(_c("ts"))
+    day = F.to_date(_c("ts")) if is_utc(tz) else F.to_date(F.to_utc_timestamp(_c("ts"), tz))
     return (distinct_posts(posts).where(_c("thread_id").isNotNull() & _c("ts").isNotNull())
             .groupBy("thread_id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("posts"), F.count("text").alias("with_text"),

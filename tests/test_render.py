@@ -24,3 +24,16 @@ def test_html_rows_escape_cells_and_keep_a_header(spark):
     assert rows[0].is_header and rows[0].html == "<tr><th>post_id</th><th>text</th><th>uid</th></tr>"
     assert rows[1].html == ("<tr><td>1</td><td>&lt;b&gt;x&lt;/b&gt; &amp; &#39;y&#39;</td>"
                             "<td>null</td></tr>")
+
+
+def test_times_render_in_utc_whatever_the_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 12, 11),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = spark.createDataFrame([(1,)], "x int").selectExpr(
+            "timestamp'2025-01-01 00:12:11 UTC' AS ts")
+        assert json.loads(rows_to_json(shifted).first().json) == {"ts": "2025-01-01 00:12:11"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert json.loads(rows_to_json(df).first().json) == {"ts": "2025-01-01 00:12:11"}
