@@ -5,23 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import bpe, fertility, postings
-from larkspur.session import scratch_dir
+from larkspur.llm import bpe, fertility, neardup, postings, secrets
+from larkspur.llm.storage import stored
 from larkspur.sources.files import read_table
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """Write an intermediate table to the shared checkpoint folder and read it back."""
-    path = scratch_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, token measures and the verdict of the quality rules for every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     measured = fertility.measure(documents, bpe.vocabulary_file("piece_bpe_32k.model"), keep_text=False)
-    return fertility.judge(_stored(measured, "measures")).drop("lang")
+    return fertility.judge(stored(measured, "measures")).drop("lang")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and whether it stays."""
+    return neardup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document: those of the fixed patterns, and random strings."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = stored(secrets.scan(documents).drop("text"), "secrets")
+    found = secrets.judge(scanned, secrets.train(secrets.samples(documents, scanned)))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [F.size("secrets") - F.size(F.array_remove(kinds, F.lit(k)))
+              for k in range(len(secrets.PATTERNS))]
+    counts = [c.cast("bigint").alias(f"n_{kind}") for c, kind in zip(counts, secrets.PATTERNS)]
+    base = F.filter("secrets", lambda s: s["kind"] < len(secrets.PATTERNS))
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+                        secrets.listed(F.col("secrets")).alias("spans"))
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +50,7 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in passages of benchmark items, and of which items."""
-    index = _stored(postings.build_index(read_table(spark, data_dir, "documents")), "postings")
+    index = stored(postings.build_index(read_table(spark, data_dir, "documents")), "postings")
     found = postings.search(index, read_table(spark, data_dir, "benchmark"))
     return postings.contamination(index, found).select(
         F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
