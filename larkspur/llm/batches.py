@@ -20,7 +20,7 @@ class Memo(dict):
     answers nearly every look-up, whatever the size of the corpus.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 250_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

@@ -43,7 +43,7 @@ class Encoder:
                 self.automaton.add_word(token, len(token) - 1)
         self.automaton.make_automaton()
         self.parts = regex.compile(split).findall
-        self.fits = Memo(self._fits, 1_000_000)
+        self.fits = Memo(self._fits, 400_000)
         self.part_ids = Memo(self._part)
         self.after_space = Memo(lambda rest: self._parts(" " + rest))
 

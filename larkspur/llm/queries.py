@@ -5,11 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import bpe, fertility, neardup, postings, secrets
+from larkspur.llm import (bpe, fertility, langid, licences, neardup, pages, postings, secrets, tokencounts,
+                          toxicity)
 from larkspur.llm.storage import stored
 from larkspur.sources.files import read_table
 
 
+def _held_out():
+    """One fifth of the documents, from which nothing is learnt."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labels of four fifths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    model = langid.learn(documents.where(~_held_out()))
+    return langid.identify(documents.select("doc_id", _held_out().alias("held_out"), "text"), model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of four fifths of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL")
+    model = toxicity.learn(documents.where("NOT held_out").join(labels, "doc_id"))
+    return (toxicity.score(documents, model)
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, token measures and the verdict of the quality rules for every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
@@ -56,3 +78,20 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document, with their places."""
+    return licences.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    return tokencounts.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                    bpe.vocabulary_file("piece_bpe_32k.model"))
