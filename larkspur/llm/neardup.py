@@ -10,7 +10,9 @@ Documents that agree on a whole band of the signature are candidates, and
 links are confirmed on the full shingle sets.  To avoid comparing all pairs of
 a large group, exact copies are taken as one document, each document is first
 compared with the smallest one that it shares most bands with, and only
-documents that this leaves in different groups are compared further.
+documents that this leaves in different groups are compared further: pair by
+pair where few share a band, and block by block, with one matrix product of
+shingle sets for each two blocks, where many do.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,8 @@ SHINGLE = 4
 #: A signature has this many places, compared in bands of four: documents with a similarity of
 #: 0.8 share 13 of the 32 bands on average, and fewer than three once in 80,000 times.
 PLACES, BANDS, LEAST_BANDS = 128, 32, 3
-#: Groups of candidates above this size are split by a second shared band.
-LARGE = 40
+#: Documents that share a band are paired up to this number and compared in blocks beyond it.
+LARGE, BLOCK = 12, 512
 
 _HIGH = np.uint64(32)
 #: A random number for each visit.
@@ -128,25 +131,20 @@ def _nearest(bands: DataFrame) -> DataFrame:
     return shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def _across(bands: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of documents in different groups that share three bands or more.
+def _mixed(bands: DataFrame) -> DataFrame:
+    """Bands (id, component, band, value) that hold several groups, with the largest, the size and smallest id."""
+    mixed = (bands.groupBy("band", "value", "component").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+             .groupBy("band", "value")
+             .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"),
+                  F.min("least").alias("family"), F.count("*").alias("groups")).where("groups > 1"))
+    return bands.join(mixed.drop("groups"), ["band", "value"])
 
-    ``bands`` has the columns id, component, band and value.  In each band the
-    members of its largest group are not compared with each other.
-    """
-    sizes = bands.groupBy("band", "value", "component").count()
-    mixed = (sizes.groupBy("band", "value")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                  F.sum("count").alias("size"), F.count("*").alias("groups")).where("groups > 1"))
-    inside = stored(bands.join(mixed.drop("groups"), ["band", "value"]), "mixed-bands")
-    plain = inside.where(F.col("size") <= LARGE).withColumns({"band2": F.lit(-1), "value2": F.lit(0).cast("bigint")})
-    split = (inside.where(F.col("size") > LARGE).join(sketches.select("id", "bands"), "id")
-             .select(*inside.columns, F.posexplode("bands").alias("band2", "value2")).where("band2 > band"))
-    members = plain.unionByName(split)
-    keys = ["band", "value", "band2", "value2"]
+
+def _pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs from different groups in small bands that share three bands or more."""
     others = members.where("component != largest").select(
-        *keys, F.col("id").alias("other"), F.col("component").alias("other_component"))
-    pairs = (members.join(others, keys)
+        "band", "value", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    pairs = (members.join(others, ["band", "value"])
              .where((F.col("component") != F.col("other_component"))
                     & ((F.col("component") == F.col("largest")) | (F.col("id") < F.col("other"))))
              .select(F.least("id", "other").alias("b"), F.greatest("id", "other").alias("a")).distinct())
@@ -156,6 +154,62 @@ def _across(bands: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.where(equal >= LEAST_BANDS).select("a", "b")
 
 
+def _block_links(table: pa.Table) -> pa.Table:
+    """Links between two blocks of documents that join groups not yet joined in these blocks."""
+    asking = table.column("asking").combine_chunks()
+    sides = [table.filter(asking), table.filter(pa.compute.invert(asking))]
+    (left, i), (right, j) = (shingle_sets(side.column("text").combine_chunks()) for side in sides)
+    common, both = np.intersect1d(left, right), np.zeros((len(i) - 1, len(j) - 1), np.float32)
+    for at in range(0, len(common), 4096):
+        part = common[at:at + 4096]
+        matrices = []
+        for hashes, first in ((left, i), (right, j)):
+            column = np.minimum(np.searchsorted(part, hashes), len(part) - 1)
+            known = part[column] == hashes
+            matrix = np.zeros((len(first) - 1, len(part)), np.float32)
+            matrix[np.repeat(np.arange(len(first) - 1), np.diff(first))[known], column[known]] = 1
+            matrices.append(matrix)
+        both += matrices[0] @ matrices[1].T
+    union = np.diff(i)[:, None] + np.diff(j) - both
+    ids, groups = ([side.column(c).to_pylist() for side in sides] for c in ("id", "component"))
+    root, links = {}, []
+
+    def find(group):
+        while group in root:
+            group = root[group]
+        return group
+
+    for x, y in np.argwhere((both > 0) & (100 * both >= 80 * union)).tolist():
+        a, b = find(groups[0][x]), find(groups[1][y])
+        if a != b:
+            root[max(a, b)] = min(a, b)
+            links.append((ids[0][x], ids[1][y]))
+    kind = table.schema.field("id").type
+    return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
+
+
+def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links between the groups of large bands, enough to join all that are linked.
+
+    Documents that share a band also share its smallest member, so they are
+    gathered by that one, whatever number of bands they share.  The documents
+    outside the largest group ask, and all of them answer.
+    """
+    family = members.groupBy("family", "id", "component").agg(F.max("size").alias("size"))
+    most = (family.groupBy("family", "component").count().groupBy("family")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                 F.ceil(F.sum("count") / BLOCK).cast("int").alias("blocks")))
+    family = family.join(most, "family").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    asking = family.where("component != largest").select(
+        "family", F.lit(True).alias("asking"), "id", "component", F.col("own").alias("i"), every)
+    answering = family.select("family", F.lit(False).alias("asking"), "id", "component", "own", every)
+    rows = (asking.withColumnRenamed("other", "j")
+            .unionByName(answering.withColumnRenamed("other", "i").withColumnRenamed("own", "j")))
+    kind = members.schema["id"].dataType.simpleString()
+    return rows.join(texts, "id").groupBy("family", "i", "j").applyInArrow(_block_links, f"a {kind}, b {kind}")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: n_shingles, component_id (the group's smallest key) and kept (it is that one).
 
@@ -176,9 +230,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     texts = stored(own.join(bands.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
     near = follow(confirm(_nearest(bands), texts).toDF("node", "parent")).toDF("node", "component")
-    grouped = stored(bands.join(near.withColumnRenamed("node", "id"), "id", "left")
-                     .withColumn("component", F.coalesce("component", "id")), "grouped-bands")
-    rest = confirm(_across(grouped, distinct), texts)
+    grouped = (bands.join(near.withColumnRenamed("node", "id"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    mixed = stored(_mixed(grouped), "mixed-bands")
+    rest = (confirm(_pairs(mixed.where(F.col("size") <= LARGE), distinct), texts)
+            .unionByName(_blocks(mixed.where(F.col("size") > LARGE), texts)))
     for end in ("a", "b"):
         rest = (rest.join(near.withColumnRenamed("node", end), end, "left")
                 .withColumn(end, F.coalesce("component", end)).drop("component"))
