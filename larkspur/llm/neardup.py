@@ -246,5 +246,5 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
               .select(*digest, F.coalesce("component", "node").alias("component_id")))
     return (sketches.drop("bands").join(groups, digest, "left")
             .select(F.col("id").alias(key), "n_shingles",
-                    F.coalesce("component_id", "id").alias("component_id"))
+                    F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))

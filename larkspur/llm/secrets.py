@@ -78,7 +78,7 @@ def samples(documents: DataFrame, scanned: DataFrame, key: str = "doc_id", text:
     order = F.xxhash64(key)
     last = (documents.select(order.alias("o")).orderBy("o").limit(SAMPLE_DOCUMENTS).agg(F.max("o")).first()[0])
     words = (documents.where(order <= F.lit(last)).select(F.explode(F.split(text, r"\s+")).alias("value"))
-             .where(F.col("value").rlike("^[A-Za-z_-]{6,}$")))
+             .where(F.col("value").rlike("^[A-Za-z0-9+/_=-]{4,19}$")))
     secrets = scanned.select(F.explode("base.value").alias("value"))
     return (words.withColumn("random", F.lit(False))
             .unionByName(secrets.withColumn("random", F.lit(True))))
@@ -88,20 +88,24 @@ def train(labelled: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of ASCII characters, at index 128 * first + second.
 
     Only the counts of pairs, at most 2 x 128 x 128 rows, come to the driver.  Pairs
-    never seen get the weight of one; without samples of a kind, all its pairs are equal.
+    seldom seen follow the frequency of their second character; without samples of a
+    kind, all its pairs are equal.
     """
     place = F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i")
     pairs = (labelled.where((F.length("value") > 1) & F.col("value").rlike(r"^[\x00-\x7F]+$"))
              .select("random", "value", place)
              .groupBy("random", F.expr("ascii(substring(value, i, 1))").alias("a"),
                       F.expr("ascii(substring(value, i + 1, 1))").alias("b")).count().collect())
-    count, total = defaultdict(int), defaultdict(int)
+    count, first, second = (defaultdict(int) for _ in range(3))
     for r in pairs:
         count[r["random"], r["a"], r["b"]] += r["count"]
-        total[r["random"], r["a"]] += r["count"]
+        first[r["random"], r["a"]] += r["count"]
+        second[r["random"], r["b"]] += r["count"]
+        second[r["random"], None] += r["count"]
 
     def log_p(random: bool, a: int, b: int) -> float:
-        return math.log((count[random, a, b] + 1) / (total[random, a] + 64))
+        alone = (second[random, b] + 0.5) / (second[random, None] + 64)
+        return math.log((count[random, a, b] + 4 * alone) / (first[random, a] + 4))
 
     return [round(log_p(True, a, b) - log_p(False, a, b), 4) for a in range(128) for b in range(128)]
 
