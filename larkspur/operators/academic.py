@@ -269,3 +269,39 @@ def enrolments_with_students(enrolments: DataFrame, students: DataFrame) -> Data
     """Enrolments joined with their students on id (a natural join)."""
     return (enrolments.join(students, "id")
             .select(*SECTION_KEY, "grade", "name", "dept_name", "tot_cred"))
+
+
+# -- reports -------------------------------------------------------------------
+SECTION = ["course_id", "sec_id", "semester", "year"]
+
+
+def course_load(courses: DataFrame, enrolments: DataFrame, teaching: DataFrame) -> DataFrame:
+    """Enrolments, distinct students and credits taught per department, year and semester.
+
+    A section counts its course's credits once, however many people teach or
+    take it.  Rows of unknown courses go to the null department without credits.
+    """
+    course = courses.select("course_id", "dept_name", "credits")
+    term = ["dept_name", "year", "semester"]
+    taken = (enrolments.join(course, "course_id", "left").groupBy(*term)
+             .agg(F.count(F.lit(1)).alias("enrolments"), F.countDistinct("id").alias("students"),
+                  F.lit(0).cast("bigint").alias("credits_taught")))
+    taught = (enrolments.select(*SECTION).unionByName(teaching.select(*SECTION)).distinct()
+              .join(course, "course_id", "left").groupBy(*term)
+              .agg(F.lit(0).cast("bigint").alias("enrolments"), F.lit(0).cast("bigint").alias("students"),
+                   F.coalesce(F.sum("credits"), F.lit(0)).alias("credits_taught")))
+    return (taken.unionByName(taught).groupBy(*term)
+            .agg(*(F.sum(c).alias(c) for c in ("enrolments", "students", "credits_taught"))))
+
+
+def credit_audit(students: DataFrame, enrolments: DataFrame, courses: DataFrame) -> DataFrame:
+    """Recorded against earned credits of each student, and courses passed in several sections."""
+    grade = F.upper(F.trim("grade"))
+    passed = (enrolments.where(grade.isNotNull() & (grade != "F")).groupBy("id", "course_id")
+              .agg(F.countDistinct("sec_id", "semester", "year").alias("sections")))
+    earned = (passed.join(courses.select("course_id", "credits"), "course_id", "left").groupBy("id")
+              .agg(F.sum("credits").alias("earned"), F.count_if(F.col("sections") > 1).alias("repeated")))
+    total = F.coalesce("earned", F.lit(0)).cast("bigint")
+    return students.select("id", "tot_cred").join(earned, "id", "left").select(
+        "id", "tot_cred", total.alias("earned_cred"), (F.col("tot_cred") - total).alias("difference"),
+        F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated_passes"))

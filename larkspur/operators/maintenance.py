@@ -181,7 +181,8 @@ def column_statistics_approx(tables: Mapping[str, DataFrame], lg_k: int = 14,
 
     null share is counted; distinct values come from an HLL sketch (exact for
     small counts); the most common value and its share from a frequent-items
-    sketch of ``tracked`` counters.
+    sketch of ``tracked`` counters.  When so many values are about equally rare
+    that the sketch names none, any value is as good as the most common one.
     """
     cells = _long_form(tables)
     folded = cells.groupBy("table_name", "column_name").agg(
@@ -189,14 +190,15 @@ def column_statistics_approx(tables: Mapping[str, DataFrame], lg_k: int = 14,
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("nd"),
         F.expr(f"approx_top_k(value, 1, {int(tracked)}) FILTER (WHERE value IS NOT NULL)")
-        .alias("top"))
+        .alias("top"),
+        F.any_value("value", True).alias("any"))
     top = F.try_element_at(F.col("top"), F.lit(1))
     return folded.select(
         "table_name", "column_name",
         (F.col("nulls") / F.col("rows")).cast("double").alias("null_frac"),
         F.least(F.col("nd"), F.col("rows") - F.col("nulls")).cast("bigint").alias("n_distinct"),
-        top["item"].alias("most_common"),
-        (F.coalesce(top["count"], F.lit(0)) / F.col("rows")).cast("double")
+        F.coalesce(top["item"], F.col("any")).alias("most_common"),
+        (F.coalesce(top["count"], F.when(F.col("any").isNotNull(), 1), F.lit(0)) / F.col("rows")).cast("double")
         .alias("most_common_freq"))
 
 

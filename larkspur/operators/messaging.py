@@ -208,6 +208,9 @@ def resume_positions(threads: DataFrame, posts: DataFrame) -> DataFrame:
     return rows.select("thread_id", "owner", at.alias("resume_at"), post.alias("post_id"))
 
 
+UNREAD_SLICES = 8
+
+
 def unread_counts(threads: DataFrame, posts: DataFrame) -> DataFrame:
     """Per owner and thread: posts from others after the owner's marker in (ts, post_id) order.
 
@@ -219,9 +222,11 @@ def unread_counts(threads: DataFrame, posts: DataFrame) -> DataFrame:
                       F.struct(_c("ts"), _c("post_id")).alias("__mk"))
     owners = owners.join(marks, ["thread_id", "marker"], "left").select("thread_id", "owner", "__mk")
     key = F.struct(_c("ts"), _c("post_id"))
-    # Posts drive an inner join (a thread with many posts can be split across
-    # tasks); owners without unread posts get their zero from the left join after.
-    counted = (dp.join(owners, "thread_id")
+    # A thread may hold a large share of all posts.  Its posts are dealt over
+    # UNREAD_SLICES join keys, each with the thread's two owners, and counted per slice first.
+    slices = F.explode(F.sequence(F.lit(0), F.lit(UNREAD_SLICES - 1))).alias("__slice")
+    counted = (dp.withColumn("__slice", F.pmod(F.xxhash64("post_id"), F.lit(UNREAD_SLICES)).cast("int"))
+               .join(owners.select("*", slices), ["thread_id", "__slice"])
                .where(~_c("uid").eqNullSafe(_c("owner"))
                       & (_c("__mk").isNull() | (key > _c("__mk"))))
                .groupBy("thread_id", "owner").agg(F.count(F.lit(1)).alias("__n")))
@@ -395,6 +400,29 @@ def append_posts(threads: DataFrame, requests: DataFrame, now, first_new_id: int
     return outcomes, new_posts
 
 
+def send_messages(threads: DataFrame, requests: DataFrame, now,
+                  first_new_id: int) -> tuple[DataFrame, DataFrame]:
+    """Send (seq, sender, recipient, text) messages to the conversation of the two people.
+
+    Returns (outcomes, new post rows).  The thread is the one that holds both
+    in either order, the one with the smallest id if there are several.
+    Outcome 'no_conversation' when there is none, else 'sent'; sent messages
+    get ts = ``now``, cleaned text and ids from ``first_new_id`` in seq order.
+    """
+    pairs = requests.select(_c("sender").alias("uid"), _c("recipient").alias("other_id")).distinct()
+    found = (resolve_threads(pairs, threads).groupBy("uid", "other_id")
+             .agg(F.min("thread_id").alias("thread_id"))
+             .select(_c("uid").alias("sender"), _c("other_id").alias("recipient"), "thread_id"))
+    addressed = requests.join(found, ["sender", "recipient"], "left")
+    outcomes, new_posts = append_posts(
+        threads, addressed.withColumnRenamed("sender", "uid"), now, first_new_id)
+    sent = outcomes.select("seq", "post_id", (_c("outcome") == "accepted").alias("__sent"))
+    reported = addressed.join(sent, "seq").select(
+        _c("seq").cast("bigint").alias("seq"), "sender", "recipient",
+        F.when(_c("__sent"), "sent").otherwise("no_conversation").alias("outcome"), "thread_id", "post_id")
+    return reported, new_posts
+
+
 def delete_posts(posts: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete posts on (post_id, requester) requests, only when the requester wrote them.
 

@@ -98,13 +98,23 @@ def approx_top_words_by_source(articles: DataFrame, k: int = 20,
 
     The sketch keeps ``tracked`` counters per source, so counts are off by a
     small fraction of the source's word count at most; re-ranking by
-    (est_n desc, word) happens inside each row.
+    (est_n desc, word) happens inside each row.  In a source whose words are all
+    about equally rare the sketch may name fewer than ``k``; words of its
+    longest article, counted as one, then fill the list, for no word there is
+    noticeably more frequent.
     """
     w = article_words(articles, "source_name")
     top = w.groupBy("source_name").agg(
         F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
-    keyed = F.transform("top", lambda s: F.struct((-s["count"]).alias("neg"),
-                                                  s["item"].alias("word")))
+    longest = (articles.groupBy(F.col("source_name").alias("__source"))
+               .agg(F.max_by("article_body", F.length("article_body")).alias("__body"))
+               .select("__source", F.array_distinct(words("__body")).alias("__words")))
+    top = top.join(longest, top["source_name"].eqNullSafe(longest["__source"]), "left")
+    named = F.transform("top", lambda s: F.struct((-s["count"]).alias("neg"), s["item"].alias("word")))
+    unnamed = F.array_except("__words", F.transform("top", lambda s: s["item"]))
+    fill = F.transform(F.slice(unnamed, F.lit(1), F.lit(int(k)) - F.size("top")),
+                       lambda word: F.struct(F.lit(-1).cast("bigint").alias("neg"), word.alias("word")))
+    keyed = F.concat(named, fill)
     return (top.select("source_name", F.posexplode(F.sort_array(keyed)).alias("i", "t"))
             .select("source_name", F.col("t.word").alias("word"),
                     (-F.col("t.neg")).cast("bigint").alias("est_n"),

@@ -126,6 +126,19 @@ def append_posts(store: TableStore, posts: DataFrame, threads: DataFrame, reques
     return store.read("post_requests")
 
 
+def send_messages(store: TableStore, posts: DataFrame, threads: DataFrame, requests: DataFrame,
+                  now: dt.datetime) -> DataFrame:
+    """Send (seq, sender, recipient, text) messages to the conversation of the two people.
+
+    Sent messages are appended to the stored chat_posts table; the outcomes,
+    also of pairs without a conversation, are stored in the same commit.
+    """
+    outcomes, new_posts = ops.send_messages(threads, requests, now, current_max(posts, "post_id") + 1)
+    store.commit(append={"chat_posts": new_posts.select(*posts.columns)},
+                 replace={"message_requests": outcomes})
+    return store.read("message_requests")
+
+
 def delete_posts(store: TableStore, posts: DataFrame, requests: DataFrame) -> DataFrame:
     """Delete (post_id, requester) posts the requester wrote; publish the rest."""
     outcomes, remaining = ops.delete_posts(posts, requests)

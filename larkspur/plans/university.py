@@ -74,6 +74,16 @@ def teaches_takes_top10(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _t(spark, data_dir, "enrolments"), 10)
 
 
+def course_load_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolments, distinct students and credits taught per department and semester."""
+    return ops.course_load(*(_t(spark, data_dir, t) for t in ("courses", "enrolments", "teaching")))
+
+
+def credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's recorded credits against the courses they passed."""
+    return ops.credit_audit(*(_t(spark, data_dir, t) for t in ("students", "enrolments", "courses")))
+
+
 # -- stored views --------------------------------------------------------------
 def enrolment_count_view(spark: SparkSession, data_dir: str,
                          store_root: str | None = None) -> DataFrame:

@@ -78,9 +78,18 @@ def read_word_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_line(*cols: Column | str) -> Column:
-    """One text line per row: the values joined by tabs, nulls written as 'null'."""
-    return F.concat_ws("\t", *[F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("null"))
-                               .cast("string") for c in cols])
+    """One text line per row: the values joined by tabs.
+
+    Backslashes, tabs and line breaks within a value are written as \\\\, \\t, \\n
+    and \\r, and null as \\N, so every row is one line that can be read back.
+    """
+    def field(c: Column | str) -> Column:
+        value = (F.col(c) if isinstance(c, str) else c).cast("string")
+        for plain, written in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+            value = F.replace(value, F.lit(plain), F.lit(written))
+        return F.coalesce(value, F.lit("\\N"))
+
+    return F.concat_ws("\t", *map(field, cols))
 
 
 def write_text(df: DataFrame, path: str, cols: list[str] | None = None) -> None:

@@ -47,6 +47,6 @@ def test_word_count_job_writes_lines_and_refuses_existing_output(spark, scratch)
     out = _local(scratch) + "/counts"
     news.run_word_count_by_source(spark, folder, out)
     lines = sorted(r.value for r in spark.read.text(out).collect())
-    assert lines == ["S\tcat\t1", "S\tdog\t2", "null\th\t1", "null\tllo\t1"]
+    assert lines == ["S\tcat\t1", "S\tdog\t2", "\\N\th\t1", "\\N\tllo\t1"]
     with pytest.raises(FileExistsError):
         news.run_word_count_by_source(spark, folder, out)
