@@ -36,13 +36,16 @@ class TokenTrie:
     """Best score and token count of every word beginning met so far."""
 
     def __init__(self, scores: dict[str, float]):
-        self.scores, self.longest = scores, max(map(len, scores))
+        self.longest = max(map(len, scores))
+        # Every ending of a piece, with its score if it is a piece itself.
+        self.endings: dict[str, float | None] = {piece[i:]: None for piece in scores for i in range(len(piece))}
+        self.endings.update(scores)
         self.worst = min(scores.values()) - 10  # for each byte of a character that no piece holds
         self.nodes: dict[str, tuple[float, int]] = {"": (0.0, 0)}
 
     def count(self, word: str) -> int:
         """Fewest-cost token count; at equal scores the segmentation with fewer tokens is taken."""
-        nodes, scores = self.nodes, self.scores
+        nodes, endings = self.nodes, self.endings
         if len(nodes) > MOST_NODES:
             nodes.clear()
             nodes[""] = (0.0, 0)
@@ -58,11 +61,14 @@ class TokenTrie:
             size = len(word[end - 1].encode("utf-8", "surrogatepass"))
             score, tokens = back[end - 1 - first]
             best = (score + size * self.worst, -tokens - size)
-            for start in range(max(0, end - self.longest), end):
-                piece = scores.get(word[start:end])
+            for start in range(end - 1, -1, -1):
+                piece = endings.get(word[start:end], 0.0)
+                if piece == 0.0:  # no piece ends like this, nor with more before it
+                    break
                 if piece is not None:
                     score, tokens = back[start - first]
-                    best = max(best, (score + piece, -tokens - 1))
+                    if score + piece >= best[0]:
+                        best = max(best, (score + piece, -tokens - 1))
             back.append((best[0], -best[1]))
             if end <= 64:
                 nodes[word[:end]] = back[-1]
