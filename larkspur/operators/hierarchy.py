@@ -1,12 +1,12 @@
 """Bill of materials: heights, rolled-up costs and leaf quantities over a part DAG.
 
 Parts resolve bottom-up, one level per round (Kahn's algorithm on the
-reversed edges): a part is resolved once all of its children are, so its
-height is its round and its cost is computed from children already known.
-Each round is one join of the edges with the parts resolved so far and one
-aggregation per parent; its result is appended to a table in the checkpoint
-folder, which cuts the lineage.  Parts on a cycle, or above one, never
-resolve; they are reported at the height cap.
+reversed edges).  Every open part carries the number of its edges that still
+wait for a child and the cost summed so far.  A round joins only the newest
+level with its edges and adds the result to the parents, so each edge is
+aggregated once, whatever the depth.  Each round's table is written to the
+checkpoint folder, which cuts the lineage.  Parts on a cycle, or above one,
+never resolve; they are reported at the height cap.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larkspur.session import scratch_dir
+from larkspur.session import FileSystem, scratch_dir
 
 # Highest reported height; parts on or above a cycle get it.
 MAX_HEIGHT = 100
@@ -59,10 +59,51 @@ def _written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _null_safe_total(values) -> tuple:
-    """Sum of ``values`` and whether any of them was null (so the total is unknown)."""
-    return (F.sum(values).alias("__sum"),
-            F.max(values.isNull()).alias("__has_null"))
+def _resolve(nodes: DataFrame, edges: DataFrame, max_level: int | None = None) -> DataFrame:
+    """(id, cost, level) of every part that reaches no cycle, up to ``max_level``.
+
+    ``nodes`` holds each part once (id, own cost) and ``edges`` (pid, spid,
+    number) only parents from ``nodes``.  A cost is null when any input is.
+    """
+    spark = nodes.sparkSession
+    files = FileSystem(spark)
+    root, edge_path = scratch_dir(spark, "part-levels"), scratch_dir(spark, "part-edges")
+    edges.write.parquet(edge_path)
+    edges = spark.read.schema(edges.schema).parquet(edge_path)
+    key = nodes.schema["id"].dataType.simpleString()
+    columns = f"id {key}, waiting bigint, cost bigint, unknown boolean"
+
+    def write(state: DataFrame, level: int) -> bool:
+        """Store a round, resolved parts apart from open ones; whether another round can add any."""
+        seen = Observation(f"level-{level}")
+        counts = [F.count_if(F.col("waiting") == 0).alias("done"), F.count_if(F.col("waiting") > 0).alias("open")]
+        (state.observe(seen, *counts).withColumn("done", (F.col("waiting") == 0).cast("int"))
+         .write.partitionBy("done").parquet(f"{root}/level={level}"))
+        return seen.get["done"] > 0 and seen.get["open"] > 0
+
+    def read(level: int, done: int) -> DataFrame:
+        return spark.read.schema(columns).parquet(f"{root}/level={level}/done={done}")
+
+    waiting = edges.groupBy(F.col("pid").alias("id")).agg(F.count(F.lit(1)).alias("waiting"))
+    level = 1
+    more = write(nodes.join(waiting, "id", "left").select(
+        "id", F.coalesce("waiting", F.lit(0)).alias("waiting"), F.coalesce("own", F.lit(0)).cast("bigint").alias("cost"),
+        F.col("own").isNull().alias("unknown")), level)
+    while more and level != max_level:
+        newest = read(level, 1).select(F.col("id").alias("spid"), F.when(~F.col("unknown"), F.col("cost")).alias("each"))
+        cost = F.col("number") * F.col("each")
+        gained = (edges.join(newest, "spid").groupBy(F.col("pid").alias("id"))
+                  .agg(F.count(F.lit(1)).alias("arrived"), F.sum(cost).alias("added"),
+                       F.max(cost.isNull()).alias("lacking")))
+        more = write(read(level, 0).join(gained, "id", "left").select(
+            "id", (F.col("waiting") - F.coalesce("arrived", F.lit(0))).alias("waiting"),
+            (F.col("cost") + F.coalesce("added", F.lit(0))).alias("cost"),
+            (F.col("unknown") | F.coalesce("lacking", F.lit(False))).alias("unknown")), level + 1)
+        files.delete_own(f"{root}/level={level}/done=0")
+        level += 1
+    files.delete_own(edge_path)
+    return (spark.read.schema(f"{columns}, level int, done int").parquet(root).where("done = 1")
+            .select("id", F.when(~F.col("unknown"), F.col("cost")).alias("cost"), "level"))
 
 
 def part_costs(parts: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT) -> DataFrame:
@@ -75,63 +116,14 @@ def part_costs(parts: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT)
     Cost is null when any input on the way is null, and for parts at the
     height cap (on or above a cycle, or deeper than the cap).
     """
-    spark = parts.sparkSession
     nodes = parts.select("id", F.col("cost").alias("own")).dropDuplicates(["id"])
-    ids = nodes.select("id")
-    # Edges of known parents, each carrying its parent's own cost and whether
-    # its child is a known part; written once and read by every round.
-    e_own = _written(
-        edges.join(nodes.withColumnRenamed("id", "pid"), "pid")
-        .join(ids.select(F.col("id").alias("spid"), F.lit(True).alias("__known")), "spid", "left")
-        .select("pid", "spid", "number", "own", F.col("__known").isNotNull().alias("known")),
-        "bom-edges")
-    parents = e_own.select(F.col("pid").alias("id")).distinct()
-    levels = _Levels(spark, "bom-levels")
-    # Round 1: parts without children, and unknown children (height 1).
-    leaves = nodes.join(parents, "id", "left_anti").select("id", F.col("own").alias("cost"))
-    unknown = (e_own.where(~F.col("known")).select(F.col("spid").alias("id")).distinct()
-               .select("id", F.lit(None).cast("bigint").alias("cost")))
-    levels.add(1, leaves.unionByName(unknown))
-
-    def resolve(known: DataFrame, height: int) -> DataFrame:
-        """Parents whose last child resolved at ``height - 1``: they resolve at ``height``."""
-        child = known.select(F.col("id").alias("spid"), F.col("cost").alias("__c"),
-                             F.col("level").alias("__h"))
-        contribution = F.col("number") * F.col("__c")
-        folded = (e_own.join(child, "spid", "left")
-                  .groupBy("pid")
-                  .agg(F.min(F.col("__h").isNotNull()).alias("__all"),
-                       F.max("__h").alias("__top"),
-                       F.first("own").alias("own"),
-                       *_null_safe_total(contribution)))
-        return (folded.where(F.col("__all") & (F.col("__top") == height - 1))
-                .select(F.col("pid").alias("id"),
-                        F.when(F.col("__has_null") | F.col("own").isNull(), F.lit(None))
-                        .otherwise(F.col("own") + F.col("__sum")).cast("bigint").alias("cost"),
-                        F.lit(height).alias("level")))
-
-    # Two levels per job: the second level is planned on top of the first, so
-    # each written round covers two heights and the fixed cost of a job halves.
-    height = 2
-    while height <= max_height - 1:
-        known = levels.all()
-        first = resolve(known, height)
-        if height + 1 <= max_height - 1:
-            second = resolve(known.unionByName(first), height + 1)
-            rows = levels.add_levels(first.unionByName(second), [height, height + 1])
-        else:
-            rows = levels.add_levels(first, [height])
-        if min(rows.values()) == 0:
-            break
-        height += 2
-    resolved = levels.all().select("id", F.col("level").alias("height"), "cost")
-    out = nodes.join(resolved, "id", "left")
-    capped = F.col("height").isNull()
-    return out.select("id",
-                      F.when(capped, F.lit(max_height)).otherwise(F.col("height"))
-                      .cast("int").alias("height"),
-                      F.when(capped, F.lit(None)).otherwise(F.col("cost"))
-                      .cast("bigint").alias("cost"))
+    known = edges.select("pid", "spid", "number").join(nodes.select(F.col("id").alias("pid")), "pid", "left_semi")
+    missing = (known.select(F.col("spid").alias("id")).distinct().join(nodes, "id", "left_anti")
+               .withColumn("own", F.lit(None).cast(nodes.schema["own"].dataType)))
+    resolved = _resolve(nodes.unionByName(missing), known, max_height - 1)
+    return (nodes.join(resolved, "id", "left")
+            .select("id", F.coalesce("level", F.lit(max_height)).cast("int").alias("height"),
+                    F.col("cost").cast("bigint").alias("cost")))
 
 
 def lookup_costs(requested: DataFrame, costs: DataFrame) -> DataFrame:
@@ -142,31 +134,10 @@ def lookup_costs(requested: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def acyclic_nodes(edges: DataFrame) -> DataFrame:
-    """Ids of the edge graph from which no cycle can be reached (bottom-up peeling)."""
-    spark = edges.sparkSession
-    e = _written(edges.select("pid", "spid"), "dag-edges")
-    all_ids = e.select(F.col("pid").alias("id")).union(e.select(F.col("spid").alias("id"))) \
-        .distinct()
-    parents = e.select(F.col("pid").alias("id")).distinct()
-    levels = _Levels(spark, "dag-levels")
-    levels.add(1, all_ids.join(parents, "id", "left_anti"))
-
-    def resolve(known: DataFrame, k: int) -> DataFrame:
-        done = known.select(F.col("id").alias("spid"), F.col("level").alias("__h"))
-        return (e.join(done, "spid", "left").groupBy("pid")
-                .agg(F.min(F.col("__h").isNotNull()).alias("__all"), F.max("__h").alias("__top"))
-                .where(F.col("__all") & (F.col("__top") == k - 1))
-                .select(F.col("pid").alias("id"), F.lit(k).alias("level")))
-
-    k = 2
-    while True:
-        known = levels.all()
-        first = resolve(known, k)
-        second = resolve(known.unionByName(first), k + 1)
-        rows = levels.add_levels(first.unionByName(second), [k, k + 1])
-        if min(rows.values()) == 0:
-            return levels.all().select("id")
-        k += 2
+    """Ids of the edge graph from which no cycle can be reached."""
+    nodes = (edges.select(F.col("pid").alias("id")).union(edges.select(F.col("spid").alias("id"))).distinct()
+             .withColumn("own", F.lit(0)))
+    return _resolve(nodes, edges.select("pid", "spid", F.lit(0).alias("number"))).select("id")
 
 
 def _path_totals(edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -31,10 +31,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+# Folders handed out by scratch_dir in this process; only these may be deleted again.
+_OWN_FOLDERS: set[str] = set()
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for a job's own tables."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/larkspur-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/larkspur-{label}-{uuid.uuid4().hex[:12]}"
+    _OWN_FOLDERS.add(path)
+    return path
 
 
 class FileSystem:
@@ -91,3 +97,9 @@ class FileSystem:
 
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
+
+    def delete_own(self, path: str) -> None:
+        """Delete a scratch folder of this process, or a folder inside one, once nothing reads it."""
+        if not any(path == own or path.startswith(f"{own}/") for own in _OWN_FOLDERS):
+            raise ValueError(f"{path} was not made by this process")
+        self._fs(path).delete(self._path(path), True)
