@@ -10,13 +10,13 @@ share of all posts is folded in many tasks; joins back to posts use
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.sanitize import sanitize_html
 from larkspur.functions.text import is_utc
 from larkspur.operators.maintenance import assign_ids
-from larkspur.operators.positions import with_position
+from larkspur.operators.positions import with_position, with_sliced_position
 
 # Longest accepted message text, in characters.
 MAX_TEXT_CHARS = 256
@@ -86,7 +86,8 @@ def inbox(threads: DataFrame, posts: DataFrame) -> DataFrame:
     rows = (thread_owners(threads).join(stats, "thread_id", "left")
             .select("owner", _c("other").alias("uid"), "thread_id", "last_timestamp",
                     F.coalesce(_c("num_msgs"), F.lit(0)).cast("bigint").alias("num_msgs")))
-    return with_position(rows, inbox_order(), group=["owner"])
+    position = F.row_number().over(Window.partitionBy("owner").orderBy(*inbox_order()))
+    return rows.withColumn("position", position.cast("bigint"))
 
 
 def last_messages(threads: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -149,6 +150,15 @@ def resolve_threads(pairs: DataFrame, threads: DataFrame) -> DataFrame:
     return req.join(held, ["a", "b"], "left").select("uid", "other_id", "thread_id")
 
 
+# Stands for the day of a post without a time, beyond all others.
+_NO_DAY = 1 << 40
+
+
+def _day() -> Column:
+    """Whole days since 1970 at a post's time, the same in every time zone."""
+    return F.floor(F.unix_seconds("ts") / 86400)
+
+
 def history_order() -> list[Column]:
     """Newest first: ts descending (null times last), then post_id descending."""
     return [_c("ts").desc_nulls_last(), _c("post_id").desc()]
@@ -162,7 +172,8 @@ def thread_history(requests: DataFrame, threads: DataFrame, posts: DataFrame) ->
     rows = (viewers.join(distinct_posts(posts), "thread_id")
             .select("viewer", "thread_id", "post_id", "uid", "ts", "text",
                     F.coalesce(_c("uid") == _c("viewer"), F.lit(False)).alias("is_own")))
-    return with_position(rows, history_order(), group=["viewer", "thread_id"])
+    return with_sliced_position(rows, F.coalesce(-_day(), F.lit(_NO_DAY)), history_order(),
+                                group=["viewer", "thread_id"])
 
 
 def pair_messages(requests: DataFrame, threads: DataFrame, posts: DataFrame) -> DataFrame:
@@ -182,8 +193,9 @@ def pair_messages(requests: DataFrame, threads: DataFrame, posts: DataFrame) ->
     rows = (req.join(pairs, ["a", "b"])
             .join(thread_posts, "thread_id")
             .select("uid", "other_id", "thread_id", "post_id", "sender", "ts", "text"))
-    return with_position(rows, [_c("ts").asc_nulls_first(), _c("post_id").asc()],
-                         group=["uid", "other_id"])
+    return with_sliced_position(rows, F.coalesce(_day(), F.lit(-_NO_DAY)),
+                                [_c("ts").asc_nulls_first(), _c("post_id").asc()],
+                                group=["uid", "other_id"])
 
 
 # -- read markers --------------------------------------------------------------

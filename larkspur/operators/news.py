@@ -240,56 +240,3 @@ def sentiment_rank_order() -> list:
             F.col("source_name").asc_nulls_first(),
             F.col("year_month").asc_nulls_first(),
             F.col("entity").asc_nulls_first()]
-
-
-# -- per-article sentiment without a shuffle -----------------------------------
-# Lexicons up to this many words are inlined as hash sets into the plan.
-INLINE_LEXICON_WORDS = 100_000
-
-
-def lexicon_sets(lex: DataFrame, limit: int = INLINE_LEXICON_WORDS) -> tuple[list, list, list]:
-    """(entities, positive, negative) word lists of a lexicon small enough to inline."""
-    n = lex.count()
-    if n > limit:
-        raise ValueError(f"lexicon of {n} words is too large to inline (limit {limit})")
-    rows = lex.collect()
-    return ([r["word"] for r in rows if r["is_entity"]],
-            [r["word"] for r in rows if r["is_positive"]],
-            [r["word"] for r in rows if r["is_negative"]])
-
-
-def _member(x, words_: list):
-    # isin over many literals becomes a hash-set lookup (InSet) in the optimized plan.
-    return x.isin(words_) if words_ else F.lit(False)
-
-
-def inline_mention_tallies(articles: DataFrame, entities: list, positive: list, negative: list,
-                           radius: int = SENTIMENT_RADIUS) -> DataFrame:
-    """Per mention: counts of positive (p) and negative-only (n) words nearby.
-
-    The same rows as :func:`mention_tallies`, computed inside each article row
-    with array functions: no join and no shuffle, so it also runs on a stream.
-    """
-    w = words("article_body")
-    kinds = F.transform(w, lambda x: F.when(_member(x, positive), F.lit(1))
-                        .when(_member(x, negative), F.lit(-1)).otherwise(F.lit(0)))
-    n = F.size(w)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    prepared = articles.select(
-        "source_name", year_month("date_published").alias("year_month"),
-        w.alias("__w"), kinds.alias("__k"), positions.alias("__i"), n.alias("__n"))
-    ww, kk, nn = F.col("__w"), F.col("__k"), F.col("__n")
-
-    def tally(i):
-        near = F.transform(F.sequence(F.greatest(i - radius, F.lit(0)),
-                                      F.least(i + radius, nn - 1)),
-                           lambda j: F.element_at(kk, j + 1))
-        return F.struct(F.element_at(ww, i + 1).alias("entity"),
-                        F.size(F.filter(near, lambda v: v == 1)).alias("p"),
-                        F.size(F.filter(near, lambda v: v == -1)).alias("n"))
-
-    mentions = F.transform(F.filter(F.col("__i"), lambda i: _member(F.element_at(ww, i + 1),
-                                                                    entities)), tally)
-    return (prepared.select("source_name", "year_month", F.inline(mentions))
-            .select("source_name", "year_month", "entity",
-                    F.col("p").cast("long").alias("p"), F.col("n").cast("long").alias("n")))

@@ -84,3 +84,22 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     joined = fixed.join(offsets, cond, "inner")
     pos = (F.col("__shift") + F.col(_IDX) + 1).cast("bigint")
     return joined.select(*[F.col(c) for c in df.columns], pos.alias(name))
+
+
+def with_sliced_position(df: DataFrame, slice_by: Column, order: Sequence[Column], group: Sequence[str],
+                         name: str = "position") -> DataFrame:
+    """Like :func:`with_position` per group, but without a sort of the whole table.
+
+    ``slice_by`` cuts each group into slices, such as days, and must never
+    decrease along ``order``.  Rows are numbered inside their slice and moved
+    up by the number of rows in earlier slices, so a large group spreads over
+    many tasks.  Neither ``slice_by`` nor the group's columns may be null.
+    """
+    sliced = df.withColumn("__slice", slice_by)
+    keys = [*group, "__slice"]
+    earlier = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+              .select(*keys, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return (sliced.withColumn("__inside", inside).join(before, keys)
+            .select(*df.columns, (F.col("__before") + F.col("__inside")).cast("bigint").alias(name)))

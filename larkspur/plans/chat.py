@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.sanitize import sanitize_html
 from larkspur.operators import messaging as ops
 from larkspur.operators.maintenance import assign_ids, current_max
-from larkspur.session import scratch_dir
+from larkspur.session import FileSystem, scratch_dir
 from larkspur.sources.files import read_table
 from larkspur.sources.render import rows_to_html, rows_to_json
 from larkspur.sources.store import TableStore
@@ -91,11 +91,15 @@ def validate_posts(spark: SparkSession, data_dir: str, store_root: str | None =
     posts = ops.distinct_posts(_t(spark, data_dir, "chat_posts"))
     checked = ops.post_status(posts, _t(spark, data_dir, "chat_threads"),
                               _t(spark, data_dir, "chat_users"))
+    path = scratch_dir(spark, "checked-posts")
+    checked.write.parquet(path)
+    checked = spark.read.schema(checked.schema).parquet(path)
     store = store_for(spark, "validate-posts", store_root)
     store.commit(replace={
         "chat_posts": checked.where(F.col("status") == "accepted").drop("status"),
         "chat_posts_quarantine": checked.where(F.col("status") != "accepted"),
     })
+    FileSystem(spark).delete_own(path)
     accepted = store.read("chat_posts").withColumn("status", F.lit("accepted"))
     cols = ["post_id", "thread_id", "uid", "ts", "status"]
     return accepted.select(*cols).unionByName(store.read("chat_posts_quarantine").select(*cols))

@@ -2,11 +2,12 @@
 
 Article files are read with a declared schema as they land in a folder; the
 file source records which files each micro-batch took in the checkpoint, so
-a restarted query neither skips nor re-reads a file.  Counts live in the
+a restarted query neither skips nor re-reads a file.  Word counts live in the
 streaming state store (also in the checkpoint); every micro-batch's changed
 groups are written to an :class:`EpochLog`, whose newest row per group is
-the current result.  No watermark is used: a late article for an old month
-still updates that month.
+the current result.  Sentiment sums of each micro-batch are written to such a
+log as they are and added up when read.  No watermark is used: a late article
+for an old month still updates that month.
 """
 
 from __future__ import annotations
@@ -23,13 +24,16 @@ SENTIMENT_KEYS = ["source_name", "year_month", "entity"]
 
 
 def article_stream(spark: SparkSession, folder: str, files_per_batch: int = 50) -> DataFrame:
-    """Readable articles from JSON files arriving in ``folder``, ``files_per_batch`` at a time."""
+    """Readable articles from JSON files arriving in ``folder``, ``files_per_batch`` at a time.
+
+    An article's id is the path of its file.
+    """
     files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
              .text(folder, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), "value"))
     parsed = parse_article_files(files)
     return (parsed.where(F.col("problem").isNull())
-            .select("article_id", "source_name", "date_published", "article_body"))
+            .select(F.col("path").alias("article_id"), "source_name", "date_published", "article_body"))
 
 
 def word_counts(articles: DataFrame) -> DataFrame:
@@ -37,21 +41,10 @@ def word_counts(articles: DataFrame) -> DataFrame:
     return ops.word_count_by_source(articles)
 
 
-def sentiment_state(articles: DataFrame, lex: DataFrame) -> DataFrame:
-    """Running per-group sentiment sums over an article stream (support filter applied on read)."""
-    entities, positive, negative = ops.lexicon_sets(lex)
-    tallies = ops.inline_mention_tallies(articles, entities, positive, negative)
-    support = F.greatest(F.col("p") + F.col("n"), F.lit(1))
-    return (tallies.groupBy(*SENTIMENT_KEYS)
-            .agg(F.sum(F.col("p") - F.col("n")).alias("overall_sentiment"),
-                 F.sum(support).alias("overall_support")))
-
-
-def run_update_stream(state: DataFrame, out_root: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation over everything available now, then stop."""
-    log = EpochLog(state.sparkSession, out_root)
-    query = (state.writeStream.outputMode("update")
-             .foreachBatch(log.write_batch)
+def run_stream(rows: DataFrame, mode: str, write_batch, checkpoint: str) -> None:
+    """Pass everything available now to ``write_batch``, one micro-batch after another, then stop."""
+    query = (rows.writeStream.outputMode(mode)
+             .foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -67,22 +60,20 @@ def current_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 def current_sentiment(spark: SparkSession, out_root: str,
                       min_support: int = ops.MIN_SUPPORT) -> DataFrame:
-    rows = EpochLog(spark, out_root).latest(SENTIMENT_KEYS,
-                                            ["overall_sentiment", "overall_support"])
+    rows = EpochLog(spark, out_root).read_all()
     if rows is None:
         return spark.createDataFrame([], "source_name string, year_month string, entity string, "
                                          "overall_sentiment bigint, overall_support bigint")
-    return (rows.where(F.col("overall_support") >= min_support)
-            .select(*SENTIMENT_KEYS,
-                    F.col("overall_sentiment").cast("bigint").alias("overall_sentiment"),
-                    F.col("overall_support").cast("bigint").alias("overall_support")))
+    return (rows.groupBy(*SENTIMENT_KEYS)
+            .agg(*(F.sum(c).alias(c) for c in ("overall_sentiment", "overall_support")))
+            .where(F.col("overall_support") >= min_support))
 
 
 def stream_word_count_by_source(spark: SparkSession, article_dir: str, out_root: str,
                                 checkpoint: str, files_per_batch: int = 50) -> DataFrame:
     """Process the files available now into the running counts; return the current counts."""
-    run_update_stream(word_counts(article_stream(spark, article_dir, files_per_batch)),
-                      out_root, checkpoint)
+    run_stream(word_counts(article_stream(spark, article_dir, files_per_batch)), "update",
+               EpochLog(spark, out_root).write_batch, checkpoint)
     return current_word_counts(spark, out_root)
 
 
@@ -90,6 +81,10 @@ def stream_entity_sentiment(spark: SparkSession, article_dir: str, lex: DataFram
                             out_root: str, checkpoint: str,
                             files_per_batch: int = 50) -> DataFrame:
     """Process the files available now into the running sentiment; return the current groups."""
-    state = sentiment_state(article_stream(spark, article_dir, files_per_batch), lex)
-    run_update_stream(state, out_root, checkpoint)
+    log = EpochLog(spark, out_root)
+
+    def write_batch(articles: DataFrame, epoch_id: int) -> None:
+        log.write_batch(ops.sentiment_totals(ops.mention_tallies(articles, lex), min_support=0), epoch_id)
+
+    run_stream(article_stream(spark, article_dir, files_per_batch), "append", write_batch, checkpoint)
     return current_sentiment(spark, out_root)

@@ -53,7 +53,7 @@ def test_entity_mentions_match_the_worked_examples(spark):
     assert 6 not in by_article and 7 not in by_article
 
 
-def test_counts_totals_and_inline_tallies_agree(spark):
+def test_counts_and_totals_agree(spark):
     arts, lex = _articles(spark), _lex(spark)
     counts = {(r.sentiment, r.n) for r in
               ops.sentiment_counts(ops.mention_tallies(arts, lex)).collect()}
@@ -61,10 +61,9 @@ def test_counts_totals_and_inline_tallies_agree(spark):
     totals = ops.sentiment_totals(ops.mention_tallies(arts, lex), min_support=1).collect()
     assert [(r.overall_sentiment, r.overall_support) for r in totals] == [(5, 8)]
     assert ops.sentiment_totals(ops.mention_tallies(arts, lex), min_support=9).count() == 0
-    e, p, n = ops.lexicon_sets(lex)
-    inline = ops.inline_mention_tallies(arts, e, p, n).collect()
-    window = ops.mention_tallies(arts, lex).collect()
-    assert Counter(map(tuple, inline)) == Counter(map(tuple, window))
+    tallies = Counter((r.p, r.n) for r in ops.mention_tallies(arts, lex).collect())
+    assert sum(p * k for (p, _), k in tallies.items()) == 6
+    assert sum(n * k for (_, n), k in tallies.items()) == 1 and tallies[(0, 0)] == 1
 
 
 def test_ranking_breaks_ties_on_keys_with_nulls_first(spark):

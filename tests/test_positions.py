@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from larkspur.operators.positions import with_position
+from larkspur.operators.positions import with_position, with_sliced_position
 
 
 def test_global_positions_follow_the_order(spark):
@@ -31,3 +31,12 @@ def test_positions_of_an_empty_frame(spark):
     df = spark.createDataFrame([], "id int")
     assert with_position(df, [F.col("id")]).count() == 0
     assert with_position(df.withColumn("g", F.lit("x")), [F.col("id")], group=["g"]).count() == 0
+
+
+def test_slices_number_a_large_group_like_one_sort(spark):
+    df = spark.range(5000).select(F.when(F.col("id") < 4500, "hot").otherwise("cold").alias("g"),
+                                  (F.xxhash64("id") % 1000).alias("v"), "id")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    sliced = with_sliced_position(df, F.floor(F.col("v") / 100), order, group=["g"])
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, with_position(df, order, group=["g"]).collect()))
+    assert "rangepartitioning" not in sliced._jdf.queryExecution().toString()

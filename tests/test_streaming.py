@@ -69,7 +69,10 @@ def test_article_streams_equal_batch(spark, scratch):
             json.dump(doc, f, indent=2)
     lines = spark.createDataFrame([("entities.txt", 1, "acme"), ("positive.txt", 1, "good"),
                                    ("negative.txt", 1, "bad")], "file_name string, line_no int, line string")
-    lex = news_ops.lexicon(news_ops.clean_word_lists(lines))
+    # 150,000 more names that no article holds: a large lexicon gives the same result.
+    letters = F.translate(F.lower(F.hex("id")), "0123456789", "ghijklmnop")
+    more = spark.range(150_000).select(F.lit("entities.txt"), F.col("id").cast("int") + 2, F.concat(F.lit("zz"), letters))
+    lex = news_ops.lexicon(news_ops.clean_word_lists(lines.union(more)))
     os.makedirs(inbox)
     for wave in ([0, 1], [2, 3, 4, 5]):
         for i in wave:
