@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -83,6 +84,18 @@ def learn(labelled: DataFrame, language: str = "lang", text: str = "text", key:
     return model
 
 
+@lru_cache(maxsize=1)
+def _piece_counts(samples: tuple[str, ...]) -> Memo:
+    """Piece counts of a token in every language, packed into one number; kept for a worker's next tasks."""
+    automata = [SuffixAutomaton(sample) for sample in samples]
+
+    def count(token: str) -> int:
+        word = _word(token)
+        return sum(a.pieces(f" {word} ") << _FIELD * i for i, a in enumerate(automata)) if word else 0
+
+    return Memo(count)
+
+
 def identify(documents: DataFrame, model: dict[str, str], text: str = "text") -> DataFrame:
     """Replace the text by ``lang_pred`` and ``score``, the winner's share among all languages.
 
@@ -92,14 +105,8 @@ def identify(documents: DataFrame, model: dict[str, str], text: str = "text") ->
     names = sorted(model)
 
     def start():
-        automata = [SuffixAutomaton(model[name]) for name in names]
         weights = [math.log(len(model[name]) + 2) for name in names]
-
-        def count(token: str) -> int:
-            word = _word(token)
-            return sum(a.pieces(f" {word} ") << _FIELD * i for i, a in enumerate(automata)) if word else 0
-
-        counts, mask = Memo(count), (1 << _FIELD) - 1
+        counts, mask = _piece_counts(tuple(model[name] for name in names)), (1 << _FIELD) - 1
 
         def label(value: str | None) -> tuple[str, float]:
             total = sum(map(counts.__getitem__, (value or "").split()))
