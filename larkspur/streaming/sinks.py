@@ -3,7 +3,8 @@
 Spark re-runs a micro-batch with the same epoch id after a failure, so each
 epoch is written to its own folder with ``overwrite``: a retried epoch
 replaces its partial output instead of adding to it.  Readers only take epoch
-folders that Spark finished (they hold ``_SUCCESS``).
+folders that were finished: those with a mark that is written last, or with
+Spark's own ``_SUCCESS``, which clusters can switch off.
 
 * :class:`EpochLog` keeps every epoch's rows; :meth:`EpochLog.latest` folds
   them to the newest row per key, which is the current state of an
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from larkspur.session import FileSystem
 
 _PREFIX = "epoch="
+_COMPLETE = "_complete"
 
 
 class EpochLog:
@@ -31,12 +33,14 @@ class EpochLog:
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """foreachBatch callback: store one micro-batch idempotently."""
-        batch.write.mode("overwrite").parquet(self.epoch_path(epoch_id))
+        path = self.epoch_path(epoch_id)
+        batch.write.mode("overwrite").parquet(path)
+        self.fs.touch(f"{path}/{_COMPLETE}")
 
     def epochs(self) -> list[str]:
         done = []
         for name in self.fs.list_dirs(self.root):
-            if name.startswith(_PREFIX) and "_SUCCESS" in self.fs.list_files(f"{self.root}/{name}"):
+            if name.startswith(_PREFIX) and {_COMPLETE, "_SUCCESS"} & {*self.fs.list_files(f"{self.root}/{name}")}:
                 done.append(f"{self.root}/{name}")
         return done
 

@@ -9,6 +9,7 @@ from larkspur.operators import news as news_ops
 from larkspur.session import FileSystem
 from larkspur.streaming import chat as chat_stream
 from larkspur.streaming import news as news_stream
+from larkspur.streaming.sinks import EpochLog
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -92,3 +93,18 @@ def test_article_streams_equal_batch(spark, scratch):
     assert sorted(map(tuple, sentiment.collect()), key=str) == [("S", "2019-02", "acme", -1, 5)]
     assert news_stream.current_sentiment(spark, f"{local}/se", min_support=1) \
         .where(F.col("source_name").isNull()).first().overall_support == 2
+
+
+def test_epochs_need_no_success_file_and_half_written_ones_are_replaced(spark, scratch):
+    conf, name = spark.sparkContext._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf.set(name, "false")
+    try:
+        log = EpochLog(spark, scratch)
+        log.write_batch(spark.range(3), 0)
+        spark.range(5).write.parquet(log.epoch_path(1))  # stopped before its end
+        assert log.read_all().count() == 3
+        log.write_batch(spark.range(7), 1)
+        log.write_batch(spark.range(7), 1)
+        assert log.read_all().count() == 10
+    finally:
+        conf.unset(name)
