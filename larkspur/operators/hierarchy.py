@@ -217,3 +217,57 @@ def where_used(edges: DataFrame) -> DataFrame:
     rows, _ = _path_totals(e, assemblies)
     return (_fold_paths(rows, "part_id")
             .select("part_id", F.col("root_id").alias("assembly_id"), "quantity"))
+
+
+def _least_above(arcs: DataFrame, root: str) -> DataFrame:
+    """(id, least): the smallest id among each part and all parts that contain it."""
+    spark = arcs.sparkSession
+    files = FileSystem(spark)
+    state = (arcs.select(F.explode(F.array("pid", "spid")).alias("id")).distinct()
+             .withColumn("least", F.col("id")))
+    schema, step = state.schema, 0
+    while True:
+        offers = (arcs.join(state.withColumnRenamed("id", "pid"), "pid")
+                  .groupBy(F.col("spid").alias("id")).agg(F.min("least").alias("offer")))
+        seen = Observation(f"step-{step}")
+        (state.join(offers, "id", "left")
+         .observe(seen, F.count_if(F.col("offer") < F.col("least")).alias("changed"))
+         .select("id", F.least("least", "offer").alias("least"))
+         .write.parquet(f"{root}/{step}"))
+        state = spark.read.schema(schema).parquet(f"{root}/{step}")
+        if step:
+            files.delete_own(f"{root}/{step - 1}")
+        if not seen.get["changed"]:
+            return state
+        step += 1
+
+
+def _reversed(arcs: DataFrame) -> DataFrame:
+    return arcs.select(F.col("spid").alias("pid"), F.col("pid").alias("spid"))
+
+
+def part_loops(edges: DataFrame) -> DataFrame:
+    """(id, loop_id, loop_size) of every part that contains itself through its subparts.
+
+    Parts that reach each other form one loop, named after its smallest id.
+    Parts that only lie above or below loops are taken off first.  Then every
+    part learns the smallest id above and below it.  All parts of a loop agree on
+    both, so edges between parts that differ are dropped, until none differ;
+    what is left are the loops.
+    """
+    arcs = edges.select("pid", "spid").where("pid IS NOT NULL AND spid IS NOT NULL").distinct()
+    for _ in range(2):  # the second time upside down, which also turns the edges back
+        loose = acyclic_nodes(arcs)
+        for end in ("pid", "spid"):
+            arcs = arcs.join(loose.withColumnRenamed("id", end), end, "left_anti")
+        arcs = _written(_reversed(arcs), "loop-edges")
+    while True:
+        spark = arcs.sparkSession
+        above = _least_above(arcs, scratch_dir(spark, "loops-above")).withColumnRenamed("least", "above")
+        below = _least_above(_reversed(arcs), scratch_dir(spark, "loops-below")).withColumnRenamed("least", "below")
+        marks = above.join(below, "id").select("id", F.struct("above", "below").alias("mark"))
+        marked = (arcs.join(marks.toDF("pid", "from"), "pid").join(marks.toDF("spid", "to"), "spid"))
+        if marked.where(F.col("from") != F.col("to")).isEmpty():
+            sizes = above.groupBy("above").agg(F.count(F.lit(1)).alias("loop_size"))
+            return above.join(sizes, "above").select("id", F.col("above").alias("loop_id"), "loop_size")
+        arcs = _written(marked.where(F.col("from") == F.col("to")).select("pid", "spid"), "loop-edges")

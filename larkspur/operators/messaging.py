@@ -124,6 +124,40 @@ def thread_activity_by_day(posts: DataFrame) -> DataFrame:
                  F.countDistinct("uid").alias("senders")))
 
 
+def replies(threads: DataFrame, posts: DataFrame) -> DataFrame:
+    """(uid, seconds) for every post that follows one by the other party of its thread.
+
+    Posts without a time and posts of outsiders are passed over.  Threads are
+    cut into hours, so a busy one spreads over many tasks; the first post of an
+    hour follows the last one of the thread's hour before it.
+    """
+    said = (distinct_posts(posts.select("post_id", "thread_id", "uid", "ts")).where(_c("ts").isNotNull())
+            .join(members(threads), ["thread_id", "uid"], "left_semi")
+            .select("thread_id", F.floor(F.unix_seconds("ts") / 3600).alias("hour"),
+                    F.struct(F.unix_micros("ts").alias("at"), "post_id", "uid").alias("post")))
+    hours = Window.partitionBy("thread_id").orderBy("hour")
+    before = (said.groupBy("thread_id", "hour").agg(F.max("post").alias("last"))
+              .select("thread_id", "hour", F.lag("last").over(hours).alias("earlier")))
+    inside = Window.partitionBy("thread_id", "hour").orderBy("post")
+    return (said.withColumn("previous", F.lag("post").over(inside)).join(before, ["thread_id", "hour"])
+            .withColumn("previous", F.coalesce("previous", "earlier"))
+            .where(_c("previous.uid") != _c("post.uid"))
+            .select("post.uid", ((_c("post.at") - _c("previous.at")) / 1e6).alias("seconds")))
+
+
+def reply_times(answered: DataFrame) -> DataFrame:
+    """(uid, replies, median_seconds) from the result of :func:`replies`, which is read three times.
+
+    The median is exact: replies are numbered per user, and the middle one or
+    two are averaged, so no user's replies need to fit into one task.
+    """
+    counts = answered.groupBy("uid").agg(F.count(F.lit(1)).alias("replies"))
+    placed = with_sliced_position(answered, F.floor(_c("seconds") / 60), [_c("seconds").asc()], group=["uid"])
+    middle = F.abs(2 * _c("position") - _c("replies") - 1) <= 1
+    return (placed.join(counts, "uid").where(middle)
+            .groupBy("uid").agg(F.max("replies").alias("replies"), F.avg("seconds").alias("median_seconds")))
+
+
 # -- membership and history ----------------------------------------------------
 def members(threads: DataFrame) -> DataFrame:
     """(thread_id, uid) for every party of every thread."""

@@ -7,7 +7,7 @@ a source holding a large share of the articles never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.text import words, year_month
@@ -72,6 +72,34 @@ def word_count_by_source(articles: DataFrame) -> DataFrame:
             .groupBy("source_name", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def distinctive_words_by_source(counts: DataFrame, k: int = 20) -> DataFrame:
+    """(source_name, word, n, score, rank): the words that a source uses far more than the others do.
+
+    ``counts`` is the result of :func:`word_count_by_source`; it is read three
+    times, so store it.  Words are ranked by the log-likelihood ratio of their
+    count against the count expected from the whole corpus.  Only words used more than
+    expected qualify, so a corpus with a single source gives no rows.
+    """
+    per_source = counts.groupBy(F.col("source_name").alias("__source")).agg(F.sum("n").alias("T"))
+    per_word = counts.groupBy("word").agg(F.sum("n").alias("c"))
+    corpus = counts.agg(F.sum("n")).first()[0] or 0
+
+    def whole(column) -> Column:  # products of two counts may exceed 64 bits
+        return column.cast("decimal(19,0)")
+
+    n, c = F.col("n"), F.col("c")
+    expected = F.col("T").cast("double") * c / F.lit(float(corpus))
+    others = F.when(c > n, (c - n) * F.ln((c - n) / (c - expected))).otherwise(0.0)
+    best = Window.partitionBy("source_name").orderBy(F.desc("score"), "word")
+    return (counts.join(per_word, "word")
+            .join(F.broadcast(per_source) if per_source.count() <= LEXICON_BROADCAST_ROWS else per_source,
+                  F.col("source_name").eqNullSafe(F.col("__source")))
+            .where(whole(n) * whole(F.lit(corpus)) > whole(F.col("T")) * whole(c))
+            .select("source_name", "word", "n", (2 * (n * F.ln(n / expected) + others)).alias("score"))
+            .withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k))
+
+
 def articles_per_month(articles: DataFrame) -> DataFrame:
     """(year_month, n): article count per first-seven-character date prefix."""
     return (articles.select(year_month("date_published").alias("year_month"))
@@ -240,3 +268,17 @@ def sentiment_rank_order() -> list:
             F.col("source_name").asc_nulls_first(),
             F.col("year_month").asc_nulls_first(),
             F.col("entity").asc_nulls_first()]
+
+
+def month_changes(totals: DataFrame) -> DataFrame:
+    """Add previous_sentiment and change to monthly totals whose year_month is a valid YYYY-MM.
+
+    The month before counts only when it has a row of its own; after a gap both
+    columns are null.
+    """
+    number = F.substring("year_month", 1, 4).cast("int") * 12 + F.substring("year_month", 6, 2).cast("int")
+    months = Window.partitionBy("source_name", "entity").orderBy("__month")
+    previous = F.when(F.lag("__month").over(months) == F.col("__month") - 1,
+                      F.lag("overall_sentiment").over(months))
+    return (totals.withColumn("__month", number).withColumn("previous_sentiment", previous).drop("__month")
+            .withColumn("change", F.col("overall_sentiment") - F.col("previous_sentiment")))

@@ -54,6 +54,14 @@ def thread_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.thread_activity_by_day(_t(spark, data_dir, "chat_posts"))
 
 
+def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each user answers the other party, and the median time that takes."""
+    answered = ops.replies(_t(spark, data_dir, "chat_threads"), _t(spark, data_dir, "chat_posts"))
+    path = scratch_dir(spark, "replies")
+    answered.write.parquet(path)
+    return ops.reply_times(spark.read.schema(answered.schema).parquet(path))
+
+
 def users_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.users_directory(_t(spark, data_dir, "chat_users"))
 

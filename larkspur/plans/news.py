@@ -14,9 +14,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.text import year_month
 from larkspur.operators import news as ops
 from larkspur.operators.partitioning import spread
 from larkspur.operators.positions import with_position
+from larkspur.session import scratch_dir
 from larkspur.sources.files import path_exists, read_articles, read_table, write_text
 from larkspur.sources.files import read_word_lists as read_word_files
 
@@ -77,6 +79,24 @@ def news_entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_sentiment(_articles(spark, data_dir), _lexicon(spark, data_dir))
 
 
+def entity_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sentiment per source and entity with its change since the month before, largest swings first."""
+    dated = _articles(spark, data_dir).where(year_month("date_published").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"))
+    totals = ops.sentiment_totals(ops.mention_tallies(dated, _lexicon(spark, data_dir)))
+    order = [F.abs("change").desc_nulls_last(), F.col("source_name").asc_nulls_first(), "entity", "year_month"]
+    return with_position(ops.month_changes(totals), order, name="__rank").select(
+        "source_name", "entity", "year_month", "overall_sentiment", "overall_support", "previous_sentiment",
+        "change", F.when(F.col("change").isNotNull(), F.col("__rank")).alias("swing_rank"))
+
+
+def distinctive_words_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words that set each news source apart from the rest of the corpus."""
+    counts = ops.word_count_by_source(_articles(spark, data_dir))
+    path = scratch_dir(spark, "source-words")
+    counts.write.parquet(path)
+    return ops.distinctive_words_by_source(spark.read.schema(counts.schema).parquet(path))
+
+
 # -- standalone file jobs ------------------------------------------------------
 def _refuse_existing(spark: SparkSession, out_dir: str) -> None:
     if path_exists(spark, out_dir):

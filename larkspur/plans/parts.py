@@ -31,3 +31,8 @@ def part_explosion_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def part_where_used(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.where_used(_t(spark, data_dir, "bom_edges"))
+
+
+def part_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts that contain themselves, grouped by loop, so that the bill of materials can be repaired."""
+    return ops.part_loops(_t(spark, data_dir, "bom_edges"))
