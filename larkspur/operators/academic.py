@@ -14,6 +14,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.positions import running_total, with_position
+
 SECTION_KEY = ["id", "course_id", "sec_id", "semester", "year"]
 
 
@@ -113,6 +115,29 @@ def teaching_enrolment_pairs(teaching: DataFrame, enrolments: DataFrame) -> Data
     return t.join(e, "course_id")
 
 
+def numbered_pairs(teaching: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """:func:`teaching_enrolment_pairs` with ``position`` 1, 2, ... in course order.
+
+    The pairs, far more than the rows they come from, are never sorted: both
+    inputs are numbered, and a pair's position follows from its two numbers and
+    the number of pairs of earlier courses.
+    """
+    def numbered(df: DataFrame, name: str) -> DataFrame:
+        rest = [F.col(c).asc_nulls_first() for c in df.columns if c != "course_id"]
+        return with_position(df.where("course_id IS NOT NULL"), ["course_id", *rest], name=name)
+
+    t = numbered(teaching.select("course_id", "id", "sec_id", "semester", "year"), "__t")
+    e = numbered(enrolments.select("course_id", "id", "sec_id", "semester", "year", "grade"), "__e")
+    sizes = (t.groupBy("course_id").agg(F.min("__t").alias("__t0"), F.count(F.lit(1)).alias("__tn"))
+             .join(e.groupBy("course_id").agg(F.min("__e").alias("__e0"), F.count(F.lit(1)).alias("__en")), "course_id"))
+    before = running_total(sizes, "course_id", F.col("__tn") * F.col("__en"), "__before")
+    position = (F.col("__before") + (F.col("__t") - F.col("__t0")) * F.col("__en") + F.col("__e") - F.col("__e0") + 1)
+    pairs = t.select("course_id", F.col("id").alias("instructor_id"), F.col("sec_id").alias("teach_sec_id"),
+                     F.col("semester").alias("teach_semester"), F.col("year").alias("teach_year"), "__t")
+    return (pairs.join(before, "course_id").join(e.withColumnRenamed("id", "student_id"), "course_id")
+            .select(*PAIR_ORDER, position.alias("position")))
+
+
 PAIR_ORDER = ["course_id", "instructor_id", "teach_sec_id", "teach_semester", "teach_year",
               "student_id", "sec_id", "semester", "year", "grade"]
 

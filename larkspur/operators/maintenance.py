@@ -147,31 +147,42 @@ def _long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Characters of a text that stand for it while values are counted; a digest tells longer texts apart.
+SHOWN_CHARS = 64
+
+
 def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact profile of every column: null_frac, n_distinct, most_common, most_common_freq.
 
     Values are counted per (table, column, value) with partial aggregation,
     then folded per column; the most common value breaks ties on the
-    smallest text.
+    smallest text.  Long texts are counted by their beginning and a digest; a
+    second pass fetches the winning text, so bodies are never shuffled as keys.
     """
-    cells = _long_form(tables)
-    per_value = cells.groupBy("table_name", "column_name", "value").agg(
+    column = ["table_name", "column_name"]
+    long_text = F.char_length("value") > SHOWN_CHARS
+    cells = _long_form(tables).withColumn("digest", F.when(long_text, F.sha2("value", 256)))
+    per_value = cells.groupBy(*column, F.substring("value", 1, SHOWN_CHARS).alias("shown"), "digest").agg(
         F.count(F.lit(1)).alias("cnt"))
-    nonnull = F.col("value").isNotNull()
-    folded = per_value.groupBy("table_name", "column_name").agg(
+    nonnull = F.col("shown").isNotNull()
+    folded = per_value.groupBy(*column).agg(
         F.sum("cnt").alias("rows"),
         F.sum(F.when(~nonnull, F.col("cnt")).otherwise(F.lit(0))).alias("nulls"),
-        F.count("value").alias("n_distinct"),
-        F.min_by(F.when(nonnull, F.col("value")),
-                 F.when(nonnull, F.struct((-F.col("cnt")).alias("c"), F.col("value").alias("v"))))
-        .alias("most_common"),
-        F.max(F.when(nonnull, F.col("cnt"))).alias("top"))
-    return folded.select(
-        "table_name", "column_name",
+        F.count("shown").alias("n_distinct"),
+        # A text no longer than its beginning comes before all that go on, as its digest is null.
+        F.min(F.when(nonnull, F.struct((-F.col("cnt")).alias("c"), "shown", "digest"))).alias("top"))
+    # One row per column of the tables, whatever their size.
+    winners = F.broadcast(folded.where("top.digest IS NOT NULL").select(
+        *column, F.col("top.shown").alias("shown"), (-F.col("top.c")).alias("cnt")))
+    tied = per_value.join(winners, [*column, "shown", "cnt"]).select(*column, "digest")
+    texts = (cells.where(F.col("digest").isNotNull()).join(tied, [*column, "digest"], "left_semi")
+             .groupBy(*column).agg(F.min("value").alias("text")))
+    return folded.join(texts, column, "left").select(
+        *column,
         (F.col("nulls") / F.col("rows")).cast("double").alias("null_frac"),
         F.col("n_distinct").cast("bigint").alias("n_distinct"),
-        "most_common",
-        (F.coalesce(F.col("top"), F.lit(0)) / F.col("rows")).cast("double")
+        F.coalesce("text", "top.shown").alias("most_common"),
+        (F.coalesce(-F.col("top.c"), F.lit(0)) / F.col("rows")).cast("double")
         .alias("most_common_freq"))
 
 

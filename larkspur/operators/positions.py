@@ -103,3 +103,20 @@ def with_sliced_position(df: DataFrame, slice_by: Column, order: Sequence[Column
     inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (sliced.withColumn("__inside", inside).join(before, keys)
             .select(*df.columns, (F.col("__before") + F.col("__inside")).cast("bigint").alias(name)))
+
+
+def running_total(df: DataFrame, key: str, amount: Column, name: str, block: int = 10_000) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows with a smaller ``key`` (unique, not null).
+
+    Rows are summed in blocks of ``block`` neighbours, so only one row per
+    block meets in a single task.
+    """
+    rows = (with_position(df.withColumn("__amount", amount), [key], name="__at")
+            .withColumn("__block", F.floor(F.col("__at") / block)))
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy("__block").agg(F.sum("__amount").alias("__sum"))
+              .select("__block", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__base")))
+    inside = Window.partitionBy("__block").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("__base") + F.coalesce(F.col("__inside"), F.lit(0))
+    return (rows.withColumn("__inside", F.sum("__amount").over(inside)).join(blocks, "__block")
+            .select(*df.columns, total.cast("bigint").alias(name)))

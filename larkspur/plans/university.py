@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from larkspur.operators import academic as ops
 from larkspur.operators.maintenance import without_keys
-from larkspur.operators.positions import with_position
 from larkspur.session import scratch_dir
 from larkspur.sources.files import read_table
 from larkspur.sources.store import TableStore
@@ -64,9 +63,8 @@ def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teaches_takes_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = ops.teaching_enrolment_pairs(_t(spark, data_dir, "teaching"),
-                                         _t(spark, data_dir, "enrolments"))
-    return with_position(pairs, [F.col(c).asc_nulls_first() for c in ops.PAIR_ORDER])
+    """Every pair of a teaching row and an enrolment of the same course, numbered in course order."""
+    return ops.numbered_pairs(_t(spark, data_dir, "teaching"), _t(spark, data_dir, "enrolments"))
 
 
 def teaches_takes_top10(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,12 @@ def test_delete_by_keys_and_new_ids(spark):
     assert current_max(rows, "x") == 6
     ids = {r.s: r.new_id for r in assign_ids(rows, [F.col("s")], 100).collect()}
     assert ids == {"a": 101, "b": 102}
+
+
+def test_most_common_long_text_breaks_ties_by_the_smallest(spark):
+    start = "x" * 64
+    texts = [start + "b", start + "b", start + "a", start + "a", start + "0", "y", "y", None]
+    found = column_statistics({"t": spark.createDataFrame([(t,) for t in texts], "s string")}).collect()
+    assert [tuple(r) for r in found] == [("t", "s", 1 / 8, 4, start + "a", 2 / 8)]
+    found = column_statistics({"t": spark.createDataFrame([(t,) for t in texts + [start] * 2], "s string")}).collect()
+    assert found[0].most_common == start

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from larkspur.operators.positions import with_position, with_sliced_position
+from larkspur.operators.positions import running_total, with_position, with_sliced_position
 
 
 def test_global_positions_follow_the_order(spark):
@@ -40,3 +40,9 @@ def test_slices_number_a_large_group_like_one_sort(spark):
     sliced = with_sliced_position(df, F.floor(F.col("v") / 100), order, group=["g"])
     assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, with_position(df, order, group=["g"]).collect()))
     assert "rangepartitioning" not in sliced._jdf.queryExecution().toString()
+
+
+def test_running_total_over_blocks(spark):
+    rows = [(k, k % 7) for k in range(50)]
+    found = running_total(spark.createDataFrame(rows, "k long, n long"), "k", F.col("n"), "before", block=8)
+    assert {r.k: r.before for r in found.collect()} == {k: sum(n for _, n in rows[:k]) for k, _ in rows}
