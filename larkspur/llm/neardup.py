@@ -1,10 +1,11 @@
 """Group near-duplicate documents with SuperMinHash signatures.
 
-Every document is the set of its distinct four-word shingles.  Each shingle
-visits the places of the signature in a random order of its own, and its n-th
-visit bears a value between n and n + 1; a place keeps the smallest value it is
-given.  Once all places hold values below n, later visits can't change
-anything, so long texts stop after one or two visits per shingle.
+Every document is the set of its distinct shingles, runs of five words unless
+another size is asked for.  Each shingle visits the places of the signature in
+a random order of its own, and its n-th visit bears a value between n and
+n + 1; a place keeps the smallest value it is given.  Once all places hold
+values below n, later visits can't change anything, so long texts stop after
+one or two visits per shingle.
 
 Documents that agree on a whole band of the signature are candidates, and
 links are confirmed on the full shingle sets.  To avoid comparing all pairs of
@@ -30,7 +31,8 @@ from larkspur.llm.groups import components, follow
 from larkspur.llm.storage import stored
 from larkspur.llm.words import SPACED_FOLDED, find_words, mix, run_hash, shingles
 
-SHINGLE = 4
+#: Words in a shingle.  Sets of shorter ones are more alike, so more documents count as duplicates.
+SHINGLE = 5
 #: A signature has this many places, compared in bands of four: documents with a similarity of
 #: 0.8 share 13 of the 32 bands on average, and fewer than three once in 80,000 times.
 PLACES, BANDS, LEAST_BANDS = 128, 32, 3
@@ -42,17 +44,17 @@ _HIGH = np.uint64(32)
 _SALTS = mix(np.arange(1, PLACES + 2, dtype=np.uint64) << _HIGH)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of each text's distinct shingles in a row, and where each text's begin.
 
-    A text of one to three words has its whole sequence of words as one shingle.
+    A text of fewer than ``size`` words has its whole sequence of words as one shingle.
     """
     words = find_words(*text_bytes(texts), SPACED_FOLDED)
-    hashes, at = shingles(words, SHINGLE)
+    hashes, at = shingles(words, size)
     owner = words.owner[at]
-    for size in range(1, SHINGLE):
-        short = np.flatnonzero(words.counts == size)
-        hashes = np.concatenate([hashes, run_hash(words.hashes, words.first[short], size) + np.uint64(size)])
+    for n in range(1, size):
+        short = np.flatnonzero(words.counts == n)
+        hashes = np.concatenate([hashes, run_hash(words.hashes, words.first[short], n) + np.uint64(n)])
         owner = np.concatenate([owner, short])
     order = np.argsort(hashes)
     order = order[np.argsort(owner[order].astype(np.uint16 if len(texts) < 1 << 16 else np.int64), kind="stable")]
@@ -85,11 +87,11 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return (mix(least) >> np.uint64(48)).astype(np.uint16)
 
 
-def sketch(documents: DataFrame, text: str = "text") -> DataFrame:
+def sketch(documents: DataFrame, text: str = "text", size: int = SHINGLE) -> DataFrame:
     """Replace the text by n_shingles, a 128-bit digest of the shingle set, and its bands."""
     def start():
         def work(texts: pa.Array) -> list[pa.Array]:
-            hashes, first = shingle_sets(texts)
+            hashes, first = shingle_sets(texts, size)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt)))])[first]
                     for salt in (1, 2)]
             bands = signatures(hashes, first).view(np.int64).reshape(-1)
@@ -104,12 +106,12 @@ def sketch(documents: DataFrame, text: str = "text") -> DataFrame:
                     start, keep_text=False)
 
 
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, size: int = SHINGLE) -> DataFrame:
     """Those pairs (a, b) whose shingle sets have an intersection of 80% or more of their union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, 2):
-                (left, i), (right, j) = shingle_sets(part.column(2)), shingle_sets(part.column(3))
+                (left, i), (right, j) = (shingle_sets(part.column(c), size) for c in (2, 3))
                 linked = []
                 for k in range(part.num_rows):
                     a, b = left[i[k]:i[k + 1]], right[j[k]:j[k + 1]]
@@ -154,11 +156,11 @@ def _pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.where(equal >= LEAST_BANDS).select("a", "b")
 
 
-def _block_links(table: pa.Table) -> pa.Table:
+def _block_links(table: pa.Table, size: int) -> pa.Table:
     """Links between two blocks of documents that join groups not yet joined in these blocks."""
     asking = table.column("asking").combine_chunks()
     sides = [table.filter(asking), table.filter(pa.compute.invert(asking))]
-    (left, i), (right, j) = (shingle_sets(side.column("text").combine_chunks()) for side in sides)
+    (left, i), (right, j) = (shingle_sets(side.column("text").combine_chunks(), size) for side in sides)
     common, both = np.intersect1d(left, right), np.zeros((len(i) - 1, len(j) - 1), np.float32)
     for at in range(0, len(common), 4096):
         part = common[at:at + 4096]
@@ -188,7 +190,7 @@ def _block_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
 
 
-def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Confirmed links between the groups of large bands, enough to join all that are linked.
 
     Documents that share a band also share its smallest member, so they are
@@ -207,18 +209,21 @@ def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     rows = (asking.withColumnRenamed("other", "j")
             .unionByName(answering.withColumnRenamed("other", "i").withColumnRenamed("own", "j")))
     kind = members.schema["id"].dataType.simpleString()
-    return rows.join(texts, "id").groupBy("family", "i", "j").applyInArrow(_block_links, f"a {kind}, b {kind}")
+    return rows.join(texts, "id").groupBy("family", "i", "j").applyInArrow(
+        lambda table: _block_links(table, size), f"a {kind}, b {kind}")
 
 
-def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
+                    shingle: int = SHINGLE) -> DataFrame:
     """Per document: n_shingles, component_id (the group's smallest key) and kept (it is that one).
 
+    Documents are linked when 80% of their runs of ``shingle`` words are the same.
     Empty and null texts are linked with nothing.  A document whose key is null
     is left alone too: its component is null and it is kept.  Rows with the same
     key are one document in the groups.
     """
     own = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketches = stored(sketch(own), "sketches")
+    sketches = stored(sketch(own, size=shingle), "sketches")
     digest = ["n_shingles", "digest1", "digest2"]
     distinct = stored(sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*digest)
                       .agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")), "distinct")
@@ -229,12 +234,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     bands = stored(bands.join(met, ["band", "value"]), "bands")
     texts = stored(own.join(bands.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
-    near = follow(confirm(_nearest(bands), texts).toDF("node", "parent")).toDF("node", "component")
+    near = follow(confirm(_nearest(bands), texts, shingle).toDF("node", "parent")).toDF("node", "component")
     grouped = (bands.join(near.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     mixed = stored(_mixed(grouped), "mixed-bands")
-    rest = (confirm(_pairs(mixed.where(F.col("size") <= LARGE), distinct), texts)
-            .unionByName(_blocks(mixed.where(F.col("size") > LARGE), texts)))
+    rest = (confirm(_pairs(mixed.where(F.col("size") <= LARGE), distinct), texts, shingle)
+            .unionByName(_blocks(mixed.where(F.col("size") > LARGE), texts, shingle)))
     for end in ("a", "b"):
         rest = (rest.join(near.withColumnRenamed("node", end), end, "left")
                 .withColumn(end, F.coalesce("component", end)).drop("component"))

@@ -41,7 +41,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and whether it stays."""
-    return neardup.near_duplicates(read_table(spark, data_dir, "documents"))
+    return neardup.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

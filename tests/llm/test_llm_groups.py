@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from larkspur.llm import neardup, postings
 from larkspur.llm.groups import components
 
@@ -24,11 +26,11 @@ def _edited(words, n, rng):
     return " ".join(words)
 
 
-def _expected(texts):
+def _expected(texts, size):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\t-\r]+", (text or "").lower())
-        runs = [tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        runs = [tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
         sets.append(set(runs))
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
@@ -39,20 +41,30 @@ def _expected(texts):
     return [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
 
 
-def test_near_duplicates_equal_all_pairs(frame):
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_equal_all_pairs(frame, size):
     """One large group of copies with few and with many edits, copies, short and odd texts."""
     rng = random.Random(3)
     base = [f"w{rng.randrange(400)}" for _ in range(150)]
     texts = [_edited(base, rng.choice([1, 2, 4, 6, 8]), rng) for _ in range(120)]
     texts += ["one two", "One  two", "two one", "", None, " \n", " ".join(base), " ".join(base).upper(), "x" * 9000]
-    found = sorted(tuple(r) for r in neardup.near_duplicates(frame(texts)).collect())
-    assert found == _expected(texts)
+    found = sorted(tuple(r) for r in neardup.near_duplicates(frame(texts), shingle=size).collect())
+    assert found == _expected(texts, size)
+
+
+def test_scattered_edits_count_by_runs_of_five_words(frame):
+    """With 23 of 900 words changed, 81% of the runs of four words are the same, but 77% of those of five."""
+    words = [f"w{i}" for i in range(900)]
+    edited = [f"edit{i}" if i % 39 == 20 else w for i, w in enumerate(words)]
+    texts = [" ".join(words), " ".join(edited)]
+    assert [r.kept for r in neardup.near_duplicates(frame(texts)).collect()] == [True, True]
+    assert sorted(r.kept for r in neardup.near_duplicates(frame(texts), shingle=4).collect()) == [False, True]
 
 
 def test_near_duplicates_of_an_empty_table_and_null_keys(frame, spark):
     assert neardup.near_duplicates(frame(["x"]).where("false")).collect() == []
     rows = spark.createDataFrame([(None, "a b c d e"), (2, "a b c d e"), (2, "a b c d e")], "doc_id bigint, text string")
-    found = sorted(map(tuple, neardup.near_duplicates(rows).collect()), key=str)
+    found = sorted(map(tuple, neardup.near_duplicates(rows, shingle=4).collect()), key=str)
     assert found == [(2, 2, 2, True), (2, 2, 2, True), (None, 2, None, True)]
 
 
