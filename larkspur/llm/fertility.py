@@ -4,10 +4,14 @@ Prose of a language takes a narrow range of letters per token; symbols,
 shouting, tables and broken encodings take fewer, or fall back to single bytes,
 and repetition lowers the entropy of the tokens.  What is usual is measured for
 each language over the whole corpus, and texts far from it are rejected.
+
+The entropy grows with a text's length, so it is compared at equal lengths: a
+text of 100 tokens with the first 100 tokens of all texts that have as many.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from functools import cache
 from itertools import chain
 
@@ -23,9 +27,14 @@ from larkspur.llm.words import SPACED, find_words, mix, shingles
 #: Shares of a language's median letters per token and token entropy that a text must reach,
 #: and how far its share of single-byte tokens may lie above the language's median.
 LEAST_FERTILITY, LEAST_ENTROPY, MORE_FALLBACK = 0.84, 0.78, 0.2
+#: Token counts, each about 1.4 times the last, at which the entropies of texts are compared.  A count's
+#: median is used when so many texts of a language reach it, or half of them if they are few.
+LENGTHS = tuple(round(50 * 2 ** (k / 2)) for k in range(40))
+LEAST_TEXTS = 20
 
 MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-            "n_repeat_words bigint, letters_per_token double, fallback_share double, token_entropy double")
+            "n_repeat_words bigint, letters_per_token double, fallback_share double, token_entropy double, "
+            "__entropies array<double>")
 
 
 def _bytes_of(chars: str) -> np.ndarray:
@@ -63,6 +72,12 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
+def _entropy(ids: np.ndarray) -> float:
+    counts = np.bincount(ids)
+    share = counts[counts > 0] / len(ids)
+    return float(-(share * np.log2(share)).sum())
+
+
 @cache
 def _pieces(model: str) -> tuple[Memo, np.ndarray]:
     """Token ids of a word, and which ids stand for single bytes."""
@@ -75,7 +90,8 @@ def measure(documents: DataFrame, model: str, text: str = "text", keep_text: boo
     """Add word, line and symbol counts and the token measures of each text.
 
     ``model`` is a sentencepiece file that every executor can open.  A null or
-    blank text has counts of 0 and null token measures.
+    blank text has counts of 0 and null token measures.  ``__entropies`` holds
+    the entropy of the first tokens at each of ``LENGTHS`` that the text reaches.
     """
     def start():
         ids_of, single = _pieces(model)
@@ -85,19 +101,21 @@ def measure(documents: DataFrame, model: str, text: str = "text", keep_text: boo
             words = find_words(data, offsets, SPACED)
             letters = _per_text(_LETTER[data], offsets)
             inside = (SPACED[data] != 0) & (_CHARACTER[data] != 0)
-            values, tokens = texts.to_pylist(), []
+            values, tokens, entropies = texts.to_pylist(), [], []
             for value, n in zip(values, letters.tolist()):
                 ids = np.fromiter(chain.from_iterable(map(ids_of.__getitem__, (value or "").split())), np.int32)
                 if not len(ids):
                     tokens.append((None, None, None))
+                    entropies.append([])
                     continue
-                counts = np.bincount(ids)
-                share = counts[counts > 0] / len(ids)
-                tokens.append((n / len(ids), float(single[ids].mean()), float(-(share * np.log2(share)).sum())))
+                places = np.unique(ids, return_inverse=True)[1]
+                tokens.append((n / len(ids), float(single[ids].mean()), _entropy(places)))
+                entropies.append([_entropy(places[:size]) for size in LENGTHS[:bisect_right(LENGTHS, len(ids))]])
             return [*(pa.array(x, pa.int64()) for x in (
                         words.counts, _per_text(inside, offsets), _per_text(_SYMBOL[data], offsets),
                         [_repeated_lines(v) for v in values], _repeated_words(words))),
-                    *(pa.array(x, pa.float64()) for x in zip(*tokens))]
+                    *(pa.array(x, pa.float64()) for x in zip(*tokens)),
+                    pa.array(entropies, pa.list_(pa.float64()))]
 
         return work
 
@@ -113,15 +131,28 @@ def judge(measured: DataFrame, language: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with their measures.
 
     Medians are taken per value of ``language`` (null is one more language) over
-    the texts that pass the base rules.  ``measured`` is read twice, so store it.
+    the texts that pass the base rules.  ``measured`` is read several times, so store it.
     """
-    usual = (measured.where(~base_failed()).groupBy(F.col(language).alias("__language"))
-             .agg(*(F.percentile_approx(c, 0.5).alias(f"__{c}")
-                    for c in ("letters_per_token", "fallback_share", "token_entropy"))))
+    group = F.struct(F.col(language).alias("language"))
+    rows = measured.withColumn("__group", group)
+    passed = rows.where(~base_failed())
+    usual = passed.groupBy("__group").agg(*(F.percentile_approx(c, 0.5).alias(f"__{c}")
+                                            for c in ("letters_per_token", "fallback_share")))
+    at_lengths = (passed.select("__group", F.posexplode("__entropies").alias("length", "entropy"))
+                  .groupBy("__group", "length")
+                  .agg(F.percentile_approx("entropy", 0.5).alias("entropy"), F.count("*").alias("n"))
+                  .groupBy("__group")
+                  .agg(F.array_sort(F.collect_list(F.struct("length", "entropy", "n"))).alias("__usual")))
+    enough = F.least(F.lit(LEAST_TEXTS), F.get("__usual", F.lit(0))["n"] / 2)
+    at_lengths = at_lengths.withColumn("__usual", F.filter("__usual", lambda x: x["n"] >= enough))
+    # The longest length that the text and enough others reach; the first one for texts below it.
+    reached = F.greatest(F.size("__entropies"), F.lit(1))
+    entropy = F.element_at("__usual", F.least(reached, F.size("__usual")))["entropy"]
     fits = ((F.col("letters_per_token") >= LEAST_FERTILITY * F.col("__letters_per_token"))
-            & (F.col("token_entropy") >= LEAST_ENTROPY * F.col("__token_entropy"))
+            & (F.col("token_entropy") >= LEAST_ENTROPY * entropy)
             & (F.col("fallback_share") <= MORE_FALLBACK + F.col("__fallback_share")))
-    return (measured.join(usual, measured[language].eqNullSafe(usual["__language"]), "left")
-            .select(*[measured[f"`{c}`"] for c in measured.columns if c not in ("base_failed", "kept")],
+    own = ("base_failed", "kept", "__entropies")
+    return (rows.join(usual.join(at_lengths, "__group", "left"), "__group", "left")
+            .select(*[F.col(f"`{c}`") for c in measured.columns if c not in own],
                     base_failed().alias("base_failed"),
                     (~base_failed() & F.coalesce(fits, F.lit(False))).alias("kept")))
