@@ -7,11 +7,15 @@ each language over the whole corpus, and texts far from it are rejected.
 
 The entropy grows with a text's length, so it is compared at equal lengths: a
 text of 100 tokens with the first 100 tokens of all texts that have as many.
+Texts without a language are compared with those of the language that they seem
+to be in, if they are also in the same script.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from bisect import bisect_right
+from collections import Counter
 from functools import cache
 from itertools import chain
 
@@ -21,6 +25,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.llm import langid
 from larkspur.llm.batches import Memo, annotate, text_bytes
 from larkspur.llm.words import SPACED, find_words, mix, shingles
 
@@ -34,7 +39,8 @@ LEAST_TEXTS = 20
 
 MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
             "n_repeat_words bigint, letters_per_token double, fallback_share double, token_entropy double, "
-            "__entropies array<double>")
+            "__entropies array<double>, __seems struct<language:string,script:string>")
+_SEEMS = pa.struct([("language", pa.string()), ("script", pa.string())])
 
 
 def _bytes_of(chars: str) -> np.ndarray:
@@ -78,6 +84,21 @@ def _entropy(ids: np.ndarray) -> float:
     return float(-(share * np.log2(share)).sum())
 
 
+@cache
+def _script_of(letter: str) -> str:
+    """First word of the character's Unicode name, such as LATIN, CYRILLIC or CJK."""
+    return unicodedata.name(letter, "").partition(" ")[0] if letter.isalpha() else ""
+
+
+def script(text: str) -> str:
+    """The script that most letters of a text belong to."""
+    found: Counter = Counter()
+    for letter, n in Counter(text).items():
+        found[_script_of(letter)] += n
+    del found[""]
+    return max(sorted(found), key=found.get, default="")
+
+
 @cache
 def _pieces(model: str) -> tuple[Memo, np.ndarray]:
     """Token ids of a word, and which ids stand for single bytes."""
@@ -86,15 +107,18 @@ def _pieces(model: str) -> tuple[Memo, np.ndarray]:
     return Memo(lambda word: tuple(vocabulary.encode(word))), single
 
 
-def measure(documents: DataFrame, model: str, text: str = "text", keep_text: bool = True) -> DataFrame:
+def measure(documents: DataFrame, model: str, text: str = "text", keep_text: bool = True,
+            language: str = "lang", key: str = "doc_id") -> DataFrame:
     """Add word, line and symbol counts and the token measures of each text.
 
     ``model`` is a sentencepiece file that every executor can open.  A null or
     blank text has counts of 0 and null token measures.  ``__entropies`` holds
-    the entropy of the first tokens at each of ``LENGTHS`` that the text reaches.
+    the entropy of the first tokens at each of ``LENGTHS`` that the text reaches, and
+    ``__seems`` the language and script of a text whose ``language`` is null.
     """
-    def start():
+    def start(languages: dict[str, str] | None = None):
         ids_of, single = _pieces(model)
+        guess = langid.labeller(languages) if languages else None
 
         def work(texts: pa.Array) -> list[pa.Array]:
             data, offsets = text_bytes(texts)
@@ -111,15 +135,21 @@ def measure(documents: DataFrame, model: str, text: str = "text", keep_text: boo
                 places = np.unique(ids, return_inverse=True)[1]
                 tokens.append((n / len(ids), float(single[ids].mean()), _entropy(places)))
                 entropies.append([_entropy(places[:size]) for size in LENGTHS[:bisect_right(LENGTHS, len(ids))]])
+            seems = [guess and {"language": guess(v)[0], "script": script(v or "")} for v in values]
             return [*(pa.array(x, pa.int64()) for x in (
                         words.counts, _per_text(inside, offsets), _per_text(_SYMBOL[data], offsets),
                         [_repeated_lines(v) for v in values], _repeated_words(words))),
                     *(pa.array(x, pa.float64()) for x in zip(*tokens)),
-                    pa.array(entropies, pa.list_(pa.float64()))]
+                    pa.array(entropies, pa.list_(pa.float64())), pa.array(seems, _SEEMS)]
 
         return work
 
-    return annotate(documents, text, MEASURES, start, keep_text)
+    unlabelled = documents.where(F.col(language).isNull())
+    if unlabelled.isEmpty():
+        return annotate(documents, text, MEASURES, start, keep_text)
+    languages = langid.EVERYDAY | langid.learn(documents, language, text, key)
+    return (annotate(documents.where(F.col(language).isNotNull()), text, MEASURES, start, keep_text)
+            .unionByName(annotate(unlabelled, text, MEASURES, lambda: start(languages), keep_text)))
 
 
 def base_failed() -> Column:
@@ -130,10 +160,12 @@ def base_failed() -> Column:
 def judge(measured: DataFrame, language: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with their measures.
 
-    Medians are taken per value of ``language`` (null is one more language) over
-    the texts that pass the base rules.  ``measured`` is read several times, so store it.
+    Medians are taken over the texts that pass the base rules: per value of
+    ``language``, and for texts without one per language and script that they seem
+    to have.  ``measured`` is read several times, so store it.
     """
-    group = F.struct(F.col(language).alias("language"))
+    group = F.struct(F.coalesce(language, "__seems.language").alias("language"),
+                     F.coalesce("__seems.script", F.lit("")).alias("script"))
     rows = measured.withColumn("__group", group)
     passed = rows.where(~base_failed())
     usual = passed.groupBy("__group").agg(*(F.percentile_approx(c, 0.5).alias(f"__{c}")
@@ -151,7 +183,7 @@ def judge(measured: DataFrame, language: str = "lang") -> DataFrame:
     fits = ((F.col("letters_per_token") >= LEAST_FERTILITY * F.col("__letters_per_token"))
             & (F.col("token_entropy") >= LEAST_ENTROPY * entropy)
             & (F.col("fallback_share") <= MORE_FALLBACK + F.col("__fallback_share")))
-    own = ("base_failed", "kept", "__entropies")
+    own = ("base_failed", "kept", "__entropies", "__seems")
     return (rows.join(usual.join(at_lengths, "__group", "left"), "__group", "left")
             .select(*[F.col(f"`{c}`") for c in measured.columns if c not in own],
                     base_failed().alias("base_failed"),

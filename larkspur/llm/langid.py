@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -22,6 +23,33 @@ from larkspur.llm.sampling import sample_by_label
 #: Labelled texts read for each language, and the characters of their commonest words that are kept.
 SAMPLE_TEXTS, SAMPLE_CHARS = 200, 30_000
 UNKNOWN = "und"
+#: Everyday words of common languages, for corpora that have no labelled texts in them.
+EVERYDAY = {
+    "de": "der die das und ist nicht ich du er sie es wir ihr ein eine einen einem einer in im zu den dem des mit von "
+          "auf für sich auch als an nach wie aus bei oder aber wenn nur noch war werden wird sind haben hat kann über "
+          "so zum zur durch man sein seine ihre diese dieser dieses mehr sehr schon immer wurde zwischen unter gegen",
+    "en": "the of and to in a is that it was for on are as with his they at be this from have or by one had not but "
+          "what all were when we there can an your which their said if do will each about how up out them then she "
+          "many some so these would other into has more her two like him see time could no make than first been its",
+    "es": "el la los las de que y a en un una ser se no haber por con su para como estar tener le lo todo pero más "
+          "hacer o poder este esta estos ir otro ese si me ya ver porque dar cuando él muy sin vez mucho saber sobre "
+          "también hasta hay donde quien desde todos durante uno ni contra ellos fue son era entre años está del al",
+    "fr": "le la les de des du un une et est être avoir que qui dans en pour pas au aux ce cette ces il elle ils elles "
+          "nous vous je ne se sur avec plus par mais ou où son sa ses leur leurs tout tous comme faire sont était "
+          "fait peut même aussi bien sans deux très entre après avant encore cela ont été sous depuis chez donc",
+    "it": "il lo la i gli le di a da in con su per tra fra un uno una e è che non sono ha ho hanno si ma come anche "
+          "più questo questa questi quello della delle dello degli dei del nel nella alla alle dal dalla sul essere "
+          "stato molto tutto tutti quando dove perché ci se suo sua loro ancora dopo prima senza così già fatto anni",
+    "nl": "de het een en van ik te dat die in je is niet op aan met als voor er maar om hem dan zijn haar wij zij ze "
+          "was of door over bij ook tot uit naar heb heeft hebben worden wordt werd kan meer geen nog wat deze dit "
+          "veel al zo onder tegen na moet zal toen mijn hun waar omdat tussen andere jaar twee ons goed wel hier",
+    "pl": "w i na z do się nie to że jest o jak po co ale od za by był była było są tym tego ten ta te przez dla tak "
+          "tylko już jego jej ich może przy można oraz bardzo jeszcze gdy kiedy które który która być ma mają też "
+          "między przed pod lub czy nad bez więc jako lat roku wszystko gdzie sobie nawet tu pan mnie mi my wy oni",
+    "pt": "o a os as de que e do da dos das em um uma para com não por mais se na no nas nos como mas foi ao ele ela "
+          "tem à seu sua ou ser quando muito há já está eu também só pelo pela até isso entre era depois sem mesmo "
+          "aos ter seus quem me esse eles estão você tinha foram essa num nem suas meu às minha têm são anos então",
+}
 _FIELD = 48  # bits for one language's piece count
 
 
@@ -96,25 +124,31 @@ def _piece_counts(samples: tuple[str, ...]) -> Memo:
     return Memo(count)
 
 
+def labeller(model: dict[str, str]) -> Callable[[str | None], tuple[str, float]]:
+    """The function that gives a text's language and the language's share among all."""
+    names = sorted(model)
+    weights = [math.log(len(model[name]) + 2) for name in names]
+    counts, mask = _piece_counts(tuple(model[name] for name in names)), (1 << _FIELD) - 1
+
+    def label(value: str | None) -> tuple[str, float]:
+        total = sum(map(counts.__getitem__, (value or "").split()))
+        if not total:
+            return UNKNOWN, 0.0
+        costs = [(total >> _FIELD * i & mask) * w for i, w in enumerate(weights)]
+        least = min(costs)
+        return names[costs.index(least)], 1 / sum(math.exp(max(least - c, -700)) for c in costs)
+
+    return label
+
+
 def identify(documents: DataFrame, model: dict[str, str], text: str = "text") -> DataFrame:
     """Replace the text by ``lang_pred`` and ``score``, the winner's share among all languages.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every
     text when the model is empty.  Ties go to the first language by name.
     """
-    names = sorted(model)
-
     def start():
-        weights = [math.log(len(model[name]) + 2) for name in names]
-        counts, mask = _piece_counts(tuple(model[name] for name in names)), (1 << _FIELD) - 1
-
-        def label(value: str | None) -> tuple[str, float]:
-            total = sum(map(counts.__getitem__, (value or "").split()))
-            if not total:
-                return UNKNOWN, 0.0
-            costs = [(total >> _FIELD * i & mask) * w for i, w in enumerate(weights)]
-            least = min(costs)
-            return names[costs.index(least)], 1 / sum(math.exp(max(least - c, -700)) for c in costs)
+        label = labeller(model)
 
         def work(texts: pa.Array) -> list[pa.Array]:
             found = [label(value) for value in texts.to_pylist()]
