@@ -1,13 +1,15 @@
 """Find licence notices by the Dice coefficient over word bigrams.
 
-Each line, paragraph and whole text is compared with the templates.  The Dice
-coefficient of two sets can't reach the threshold when their sizes differ too
-much, so only templates of a fitting size are compared at all.
+A notice may be a line, several paragraphs or a part of a line, so every run of
+words that starts and ends with bigrams of a template is compared with it.
+Texts that hold too few of a template's bigrams to match it anywhere are left
+out at once.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +51,13 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
 }
+
+#: Words that tell apart licences of one family.  A notice has the same ones as its template, and its numbers.
+_VARIANTS = {"lesser", "library", "affero", "sharealike", "noncommercial", "noderivatives", "noderivs", "sa", "nc", "nd",
+             "simplified", "new", "modified"}
+#: Words of short notices that say nothing of the licence; all others must be there in a text of up to so many bigrams.
+_COMMON = set("licensed released under this work is the a license version v international generic unported".split())
+_SHORT = 16
 LEAST_DICE = 0.8
 _WORD = re.compile(r"[^\W_]+")
 
@@ -72,45 +81,89 @@ def _needed_words(pairs: frozenset[tuple[str, str]], least: float) -> list[str]:
     return words
 
 
+class _Template:
+    def __init__(self, licence: str, text: str, least: float):
+        words = _WORD.findall(text.lower())
+        self.licence, self.pairs, self.size = licence, bigrams(text), len(words)
+        self.variants = _VARIANTS.intersection(words)
+        self.required = {w for w in words if w[-1].isdigit() or len(self.pairs) <= _SHORT and w not in _COMMON}
+        # A match has at most so many bigrams, and at least so many of the template's.
+        self.low = len(self.pairs) * least / (2 - least)
+        self.high = max(len(self.pairs) * (2 - least) / least, self.size)
+
+
+def _runs(template: _Template, words: list[str], hits: list[int], least: float) -> list[tuple]:
+    """For each start the run of words most like the template: (-shared bigrams, -dice, licence, first, last word).
+
+    ``hits`` are the places of the template's bigrams in the text.
+    """
+    found = []
+    for k, start in enumerate(hits):
+        seen, shared, best, at = set(), set(), None, start
+        for i in range(k, len(hits)):
+            hit = hits[i]
+            if hit - start >= template.high:
+                break
+            seen.update(zip(words[at:hit + 1], words[at + 1:hit + 2]))
+            shared.add((words[hit], words[hit + 1]))
+            at = hit + 1
+            dice = 2 * len(shared) / (len(seen) + len(template.pairs))
+            if dice >= least and (best is None or dice > best[0] or dice == best[0] and at - start < template.size):
+                best = dice, len(shared), at
+        if best:
+            inside = set(words[start:best[2] + 1])
+            if template.required <= inside and inside & _VARIANTS == template.variants:
+                found.append((-best[1], -best[0], template.licence, start, best[2]))
+    return found
+
+
 def scan(documents: DataFrame, text: str = "text", templates: dict[str, list[str]] | None = None,
          least: float = LEAST_DICE) -> DataFrame:
     """Replace the text by ``licences``: the notices in it, as (licence, dice, start, end) in characters.
 
-    A line, a paragraph (between blank lines) or the whole text is a notice when
-    its bigrams reach the Dice coefficient ``least`` with a template; of equal
-    places only the best template is given, the first by name if tied.  A null or
-    empty text has none.
+    A run of words is a notice when its bigrams reach the Dice coefficient
+    ``least`` with a template and it has the template's version, variant and name.  Of
+    overlapping runs the one with most of a template's bigrams is given, then the
+    one most like it, the first by name if tied.  A notice that fills its lines
+    includes their punctuation.  A null or empty text has none.
     """
-    known = [(name, bigrams(t)) for name, texts in sorted((templates or TEMPLATES).items()) for t in texts]
-    known = [(name, pairs) for name, pairs in known if pairs]
-    bounds = [(len(p) * least / (2 - least), len(p) * (2 - least) / least) for _, p in known]
-    needed = {word for _, pairs in known for word in _needed_words(pairs, least)}
-
-    def compare(part: str) -> tuple[float, str] | None:
-        pairs = bigrams(part)
-        best = None
-        for (name, template), (low, high) in zip(known, bounds):
-            if low <= len(pairs) <= high:
-                dice = 2 * len(pairs & template) / (len(pairs) + len(template))
-                if dice >= least and (best is None or dice > best[0]):
-                    best = dice, name
-        return best
+    known = [_Template(name, t, least) for name, texts in sorted((templates or TEMPLATES).items()) for t in texts]
+    known = [t for t in known if t.pairs]
+    needed = sorted({word for t in known for word in _needed_words(t.pairs, least)})
+    holders = defaultdict(list)
+    for number, template in enumerate(known):
+        for pair in template.pairs:
+            holders[pair].append(number)
+    holders = dict(holders)
 
     def notices(value: str | None) -> list[dict]:
         small = (value or "").lower()
         if not any(word in small for word in needed):
             return []
-        places = {(0, len(value))}
-        for separator in (r"\n", r"\n\s*\n"):
-            at = 0
-            for gap in re.finditer(separator, value + "\n\n"):
-                places.add((at, min(gap.start(), len(value))))
-                at = gap.end()
-        found = []
-        for start, end in sorted(places):
-            if match := compare(value[start:end]):
-                found.append({"licence": match[1], "dice": match[0], "start": start, "end": end})
-        return found
+        places = list(_WORD.finditer(value))
+        words = [place[0].lower() for place in places]
+        hits = defaultdict(list)
+        for at, pair in enumerate(zip(words, words[1:])):
+            for number in holders.get(pair, ()):
+                hits[number].append(at)
+        runs = []
+        for number, at in hits.items():
+            if len(at) >= known[number].low and len({(words[i], words[i + 1]) for i in at}) >= known[number].low:
+                runs += _runs(known[number], words, at, least)
+        taken, found = bytearray(len(words)), []
+        for _, dice, licence, first, last in sorted(runs):
+            if any(taken[first:last + 1]):
+                continue
+            taken[first:last + 1] = b"\1" * (last + 1 - first)
+            start, end = places[first].start(), places[last].end()
+            line = value.rfind("\n", 0, start) + 1
+            stop = value.find("\n", end)
+            stop = len(value) if stop < 0 else stop
+            if (first == 0 or places[first - 1].end() <= line) and (
+                    last + 1 == len(places) or places[last + 1].start() >= stop):
+                start, end = line, stop
+            found.append({"licence": licence, "dice": -dice, "start": start, "end": end})
+        return sorted(found, key=lambda x: x["start"])
 
     kind = pa.list_(pa.struct([("licence", pa.string()), ("dice", pa.float64()), ("start", pa.int32()),
                                ("end", pa.int32())]))
