@@ -4,12 +4,19 @@ Pages of one host share a template.  Every page's containers are scored by the
 text that they hold outside links, and vote for their path of tags and classes;
 the path with most votes is then used for all pages of the host, also those on
 which another container happens to hold more text.
+
+The container with most text needn't hold all of the article: headline, lead or
+a shorter section may stand beside it.  So the path is widened to the article or
+main element around it.  Without one, the blocks beside it are added that most
+of the host's pages have, unless they are links or the same on every page.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -125,15 +132,34 @@ class _Page:
                 container, weight = parent, weight / 2
         return found
 
-    def text(self, chosen: str | None) -> str:
-        """Blocks inside the containers of a path, or of the page's own best one if it has none."""
+    def direct(self) -> dict[str, tuple[int, int, int]]:
+        """Letters, letters in links and a checksum of the blocks right inside the containers of each path."""
+        found: dict[str, tuple[int, int, int]] = {}
+        for text, linked, container in self.blocks:
+            path = self.containers[container][1]
+            letters, links, check = found.get(path, (0, 0, 0))
+            found[path] = letters + len(text), links + linked, crc32(text.encode("utf-8", "replace"), check)
+        return found
+
+    def text(self, chosen: str | None, beside: Collection[str] = ()) -> str:
+        """Blocks inside the containers of a path, or of the page's own best one if it has none.
+
+        Blocks right inside the containers of the paths ``beside`` are added.
+        """
         own = self.scores()
         if chosen not in {path for _, path in self.containers}:
-            chosen = max(own, key=own.get, default="")
+            chosen = widened(max(own, key=own.get, default=""))
         inside = [False] * len(self.containers)
         for i, (parent, path) in enumerate(self.containers):
             inside[i] = path == chosen or parent >= 0 and inside[parent]
-        return "\n".join(text for text, _, container in self.blocks if inside[container])
+        return "\n".join(text for text, _, container in self.blocks
+                         if inside[container] or self.containers[container][1] in beside)
+
+
+def widened(path: str) -> str:
+    """The path of the nearest article or main element around a container, or else its own."""
+    around = re.match(r".*/(?:article|main)(?![^./])[^/]*", path)
+    return around[0] if around else path
 
 
 def host(url: str):
@@ -143,21 +169,47 @@ def host(url: str):
 
 
 def vote(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, path): the container path that holds most of the text on each host's pages."""
+    """(host, path, beside): where each host's pages have their main text.
+
+    ``path`` is the container path that holds most of the text, widened to the
+    article or main element around it.  If there is none, ``beside`` has the paths
+    of other containers whose own blocks belong to the text.
+    """
     def start():
-        def best(value: str | None) -> list[tuple[str, float]]:
-            scores = _Page(value or "").scores()
+        def best(value: str | None) -> list[tuple[str, dict]]:
+            page = _Page(value or "")
+            scores, direct = page.scores(), page.direct()
             total = sum(scores.values())
-            return [(path, score / total) for path, score in scores.items()]
-
-        return lambda texts: [pa.array([best(value) for value in texts.to_pylist()],
-                                       pa.map_(pa.string(), pa.float64()))]
-
-    votes = annotate(pages.select(host(url).alias("host"), html), html, "votes map<string,double>", start,
-                     keep_text=False)
-    return (votes.select("host", F.explode("votes").alias("path", "share"))
-            .groupBy("host", "path").agg(F.sum("share").alias("votes"))
-            .groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path")))
+            found = []
+            for path in {**scores, **direct}:
+                letters, links, check = direct.get(path, (0, 0, None))
+                found.append((path, {"share": scores.get(path, 0.0) / total if total else 0.0,
+                                     "prose": int(letters > 2 * links), "check": check}))
+            return found
+
+        kind = pa.map_(pa.string(), pa.struct([("share", pa.float64()), ("prose", pa.int32()), ("check", pa.int64())]))
+        return lambda texts: [pa.array([best(value) for value in texts.to_pylist()], kind)]
+
+    votes = annotate(pages.select(F.coalesce(host(url), F.lit("")).alias("host"), html), html,
+                     "votes map<string,struct<share:double,prose:int,check:bigint>>", start, keep_text=False)
+    paths = stored(votes.select("host", F.explode("votes").alias("path", "vote"))
+                   .groupBy("host", "path")
+                   .agg(F.sum("vote.share").alias("votes"), F.sum("vote.prose").alias("prose"),
+                        F.count("*").alias("n"), F.min("vote.check").alias("least"), F.max("vote.check").alias("most")),
+                   "page-votes")
+    best = (paths.where("votes > 0").groupBy("host")
+            .agg(F.max_by(F.struct("path", "n"), F.struct("votes", "path")).alias("best"))
+            .select("host", F.col("best.path").alias("path"), F.col("best.n").alias("pages")))
+    own = F.regexp_extract("path", r"^.*/(?:article|main)(?![^./])[^/]*", 0)
+    best = best.withColumn("article", own)
+    # At most twice as many paths as a page has containers are on half of a host's pages.
+    beside = (paths.select("host", F.col("path").alias("other"), "prose", "least", "most")
+              .join(best.where("article = ''"), "host")
+              .where((2 * F.col("prose") >= F.col("pages")) & ((F.col("least") != F.col("most")) | (F.col("pages") == 1)))
+              .groupBy("host").agg(F.collect_list("other").alias("beside")))
+    return (best.join(beside, "host", "left")
+            .select("host", F.when(F.col("article") != "", F.col("article")).otherwise(F.col("path")).alias("path"),
+                    F.coalesce("beside", F.array().cast("array<string>")).alias("beside")))
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -167,18 +219,20 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
     host.  All other columns and all rows are kept.
     """
     winners = stored(vote(pages, url, html), "page-paths")
+    # No path has white space in it.
     chosen = (pages.withColumn("__host", F.coalesce(host(url), F.lit("")))
-              .join(winners.select(F.coalesce("host", F.lit("")).alias("__host"), F.col("path").alias("__path"))
-                    .dropDuplicates(["__host"]), "__host", "left").drop("__host"))
+              .join(winners.select(F.col("host").alias("__host"), F.concat_ws(" ", "path", "beside").alias("__path")),
+                    "__host", "left").drop("__host"))
 
-    # The path travels in front of the page, so that one column holds all that the extraction needs.
+    # The paths travel in front of the page, so that one column holds all that the extraction needs.
     chosen = chosen.withColumn(html, F.concat(F.coalesce("__path", F.lit("")), F.lit("\n"),
                                               F.coalesce(html, F.lit("")))).drop("__path")
 
     def start():
         def main_text(value: str) -> str:
-            path, _, page = value.partition("\n")
-            return _Page(page).text(path)
+            paths, _, page = value.partition("\n")
+            path, *beside = paths.split(" ")
+            return _Page(page).text(path, beside)
 
         return lambda texts: [pa.array([main_text(value) for value in texts.to_pylist()], pa.string())]
 
