@@ -38,7 +38,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark and correct n_chars; no document is dropped."""
     scanned = stored(secrets.scan(docs), "secrets")
-    model = secrets.train(secrets.samples(docs, scanned))
+    model = secrets.train(secrets.samples(docs))
     masked = secrets.mask(secrets.judge(scanned, model))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 

@@ -48,7 +48,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of secrets in every document: those of the fixed patterns, and random strings."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scanned = stored(secrets.scan(documents).drop("text"), "secrets")
-    found = secrets.judge(scanned, secrets.train(secrets.samples(documents, scanned)))
+    found = secrets.judge(scanned, secrets.train(secrets.samples(documents)))
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [F.size("secrets") - F.size(F.array_remove(kinds, F.lit(k)))
               for k in range(len(secrets.PATTERNS))]

@@ -1,7 +1,7 @@
 """Find secrets in text: fixed patterns, and strings that look random to a Markov model.
 
 Two character Markov models, one of random strings and one of ordinary
-identifiers, are trained from labelled samples.  A long run of key-like
+words, are trained from labelled samples.  A long run of key-like
 characters is taken for a secret when its log-likelihood ratio says that it is
 random.  Everything runs as DataFrame expressions.
 """
@@ -23,12 +23,20 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20, ("akia",)),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24, ()),
 }
-#: Runs of characters that keys are written in, judged by the models when they hold a digit.
-RUN, RUN_KIND = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}", "random"
+#: Runs of characters that keys are written in, judged by the models.  Shorter runs without a letter are
+#: plain numbers.
+LEAST_RUN, LEAST_NUMBER = 16, 20
+RUN, RUN_KIND = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}", "random"
 KINDS = [*PATTERNS, RUN_KIND]
 #: Log-likelihood ratio (natural logarithm) from which a run counts as random, in all and a character.
 LEAST_RATIO, LEAST_RATE = 15.0, 0.5
-#: Ordinary identifiers are learnt from the words of at most this many documents.
+#: Alphabets that keys are written in, and how many random strings of each are learnt from.
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABETS = [_UPPER + _LOWER + _DIGITS, _UPPER + _LOWER + _DIGITS + "+/", _UPPER + _LOWER + _DIGITS + "-_",
+             _LOWER + _DIGITS, _UPPER + _DIGITS, _UPPER + "234567", _UPPER + _LOWER, _LOWER, _UPPER,
+             _DIGITS + "abcdef", _DIGITS + "ABCDEF"]
+SAMPLE_STRINGS = 400
+#: Ordinary words are learnt from the words of at most this many documents.
 SAMPLE_DOCUMENTS = 1000
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -69,19 +77,29 @@ def scan(documents: DataFrame, text: str = "text") -> DataFrame:
             for hint in hints:
                 present = present | F.contains(small, F.lit(hint))
         found.append(_spans(value, kind, pattern, group, least, present))
-    runs = F.filter(_spans(value, RUN_KIND, RUN, 0, 20, value.rlike(RUN)), lambda s: s["value"].rlike("[0-9]"))
+    runs = F.filter(_spans(value, RUN_KIND, RUN, 0, LEAST_RUN, value.rlike(RUN)), lambda s: (
+        s["value"].rlike("[A-Za-z]") | s["value"].rlike("[0-9]") & (F.length(s["value"]) >= LEAST_NUMBER)))
     return documents.withColumns({"base": F.array_sort(F.concat(*found)), "runs": runs})
 
 
-def samples(documents: DataFrame, scanned: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Labelled strings (value, random) to train on: found secrets, and words of a bounded number of documents."""
+def samples(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Labelled strings (value, random) to train on: random ones, and words of a bounded number of documents.
+
+    Words also count in capitals and joined in pairs, as identifiers are written.
+    """
     order = F.xxhash64(key)
     last = (documents.select(order.alias("o")).orderBy("o").limit(SAMPLE_DOCUMENTS).agg(F.max("o")).first()[0])
-    words = (documents.where(order <= F.lit(last)).select(F.explode(F.split(text, r"\s+")).alias("value"))
-             .where(F.col("value").rlike("^[A-Za-z0-9+/_=-]{4,19}$")))
-    secrets = scanned.select(F.explode("base.value").alias("value"))
+    word = F.col("word")
+    words = (documents.where(order <= F.lit(last)).select(F.explode(F.split(text, r"\s+")).alias("word"))
+             .where(word.rlike("^[A-Za-z0-9+/_=-]{4,19}$"))
+             .select(F.explode(F.array(word, F.upper(word), F.concat(word, F.initcap(word)))).alias("value")))
+    alphabet = F.get(F.array(*map(F.lit, ALPHABETS)), F.pmod("id", F.lit(len(ALPHABETS))).cast("int"))
+    letters = F.transform(F.sequence(F.lit(1), F.lit(32)), lambda i: F.substring(
+        alphabet, (F.pmod(F.xxhash64("id", i), F.length(alphabet)) + 1).cast("int"), F.lit(1)))
+    strings = (documents.sparkSession.range(SAMPLE_STRINGS * len(ALPHABETS))
+               .select(F.array_join(letters, "").alias("value")))
     return (words.withColumn("random", F.lit(False))
-            .unionByName(secrets.withColumn("random", F.lit(True))))
+            .unionByName(strings.withColumn("random", F.lit(True))))
 
 
 def train(labelled: DataFrame) -> list[float]:
@@ -89,7 +107,8 @@ def train(labelled: DataFrame) -> list[float]:
 
     Only the counts of pairs, at most 2 x 128 x 128 rows, come to the driver.  Pairs
     seldom seen follow the frequency of their second character; without samples of a
-    kind, all its pairs are equal.
+    kind, all its pairs are equal.  Pairs with a sign in them, which joins words as well
+    as it occurs in keys, say nothing.
     """
     place = F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i")
     pairs = (labelled.where((F.length("value") > 1) & F.col("value").rlike(r"^[\x00-\x7F]+$"))
@@ -107,7 +126,8 @@ def train(labelled: DataFrame) -> list[float]:
         alone = (second[random, b] + 0.5) / (second[random, None] + 64)
         return math.log((count[random, a, b] + 4 * alone) / (first[random, a] + 4))
 
-    return [round(log_p(True, a, b) - log_p(False, a, b), 4) for a in range(128) for b in range(128)]
+    return [round(log_p(True, a, b) - log_p(False, a, b), 4) if chr(a).isalnum() and chr(b).isalnum() else 0.0
+            for a in range(128) for b in range(128)]
 
 
 def judge(scanned: DataFrame, model: list[float]) -> DataFrame:
