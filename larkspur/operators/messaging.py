@@ -86,8 +86,11 @@ def inbox(threads: DataFrame, posts: DataFrame) -> DataFrame:
     rows = (thread_owners(threads).join(stats, "thread_id", "left")
             .select("owner", _c("other").alias("uid"), "thread_id", "last_timestamp",
                     F.coalesce(_c("num_msgs"), F.lit(0)).cast("bigint").alias("num_msgs")))
-    position = F.row_number().over(Window.partitionBy("owner").orderBy(*inbox_order()))
-    return rows.withColumn("position", position.cast("bigint"))
+    # Slices follow the inbox order: by day, and by ranges of ids where there is no time.
+    day = F.floor(F.unix_micros(_c("last_timestamp").cast("timestamp")) / 86_400_000_000)
+    part = F.struct((_c("num_msgs") == 0).alias("empty"), F.coalesce(-day, F.lit(-_NO_DAY)).alias("day"),
+                    F.when(day.isNull(), F.floor(_c("thread_id") / 1000)).otherwise(0).alias("ids"))
+    return with_sliced_position(rows, part, inbox_order(), group=["owner"])
 
 
 def last_messages(threads: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:

@@ -24,6 +24,20 @@ def _chat(spark):
     return users, threads, posts
 
 
+def test_a_large_inbox_is_numbered_in_slices(spark):
+    # Made-up threads of one user: some with messages on several days, some with a post without text, most empty.
+    threads = spark.createDataFrame([("p0", f"q{i}", i, None, None) for i in range(3000)],
+                                    "uid1 string, uid2 string, thread_id long, lr1 long, lr2 long")
+    posts = spark.createDataFrame([(i, i, "p0", _t(i * 700 % 9000), None if i % 3 == 0 else "hi") for i in range(1, 90)],
+                                  "post_id long, thread_id long, uid string, ts timestamp, text string")
+    inbox = ops.inbox(threads, posts).where("owner = 'p0'")
+    rows = sorted(inbox.collect(), key=lambda r: (
+        r.num_msgs == 0, r.last_timestamp is not None, -(r.last_timestamp or T0).timestamp(), r.thread_id))
+    assert [r.position for r in rows] == list(range(1, 3001))
+    plan = inbox._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number() windowspecdefinition(owner#" in plan and "__slice" in plan
+
+
 def test_inbox_order_and_figures(spark):
     users, threads, posts = _chat(spark)
     rows = {(r.owner, r.position): (r.uid, r.thread_id, r.num_msgs)
