@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import (bpe, fertility, langid, licences, neardup, pages, postings, secrets, tokencounts,
-                          toxicity)
+from larkspur.llm import (bpe, fertility, langid, licences, neardup, pages, piecebpe, postings, secrets,
+                          tokencounts, toxicity)
 from larkspur.llm.storage import stored
 from larkspur.sources.files import read_table
 
@@ -70,6 +70,18 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by the BPE of a sentencepiece vocabulary, decode it again, and give digests of both."""
+    vocabulary = bpe.vocabulary_file("piece_bpe_32k.model")
+    encoded = piecebpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary,
+                              keep_text=False)
+    digests = encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return piecebpe.decode(digests, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in passages of benchmark items, and of which items."""
     index = stored(postings.build_index(read_table(spark, data_dir, "documents")), "postings")
