@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +12,31 @@ from pyspark.sql import types as T
 
 # Text handled at once in a task, in bytes.  A longer text makes a batch of its own.
 PIECE_BYTES = 2 << 20
+# Bytes that a dictionary needs for an entry besides key and value, and the largest entry that is remembered.
+_ENTRY, _LONGEST = 100, 2000
 
 
 class Memo(dict):
-    """A dictionary that computes missing values and starts afresh when it is full.
+    """A dictionary that computes missing values and starts afresh when it takes ``limit`` bytes.
 
     Word frequencies are so uneven that a bounded memory of recent words
-    answers nearly every look-up, whatever the size of the corpus.
+    answers nearly every look-up, whatever the size of the corpus.  Very long
+    words aren't remembered.  Make one for each task, since workers outlive tasks.
     """
 
-    def __init__(self, compute: Callable, limit: int = 250_000):
+    def __init__(self, compute: Callable, limit: int = 24 << 20):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.used = compute, limit, 0
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = value
+        size = getsizeof(key) + getsizeof(value) + _ENTRY
+        if size < _LONGEST:
+            self.used += size
+            if self.used > self.limit:
+                self.clear()
+                self.used = size
+            self[key] = value
         return value
 
 

@@ -34,16 +34,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@cache
+def automaton(path: str) -> tuple[dict[str, int], ahocorasick.Automaton]:
+    """Ids of a vocabulary's tokens, written as Latin-1, and the automaton that finds them."""
+    ranks = {token.decode("latin-1"): rank for token, rank in read_ranks(path).items()}
+    found = ahocorasick.Automaton()
+    for token in ranks:
+        if len(token) > 1:
+            found.add_word(token, len(token) - 1)
+    found.make_automaton()
+    return ranks, found
+
+
 class Encoder:
-    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
-        self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self.automaton = ahocorasick.Automaton()
-        for token in self.ranks:
-            if len(token) > 1:
-                self.automaton.add_word(token, len(token) - 1)
-        self.automaton.make_automaton()
+    """Encodes texts, with a memory of recent words and token pairs."""
+
+    def __init__(self, path: str, split: str = SPLIT):
+        self.ranks, self.automaton = automaton(path)
         self.parts = regex.compile(split).findall
-        self.fits = Memo(self._fits, 400_000)
+        self.fits = Memo(self._fits)
         self.part_ids = Memo(self._part)
         self.after_space = Memo(lambda rest: self._parts(" " + rest))
 
@@ -103,11 +112,6 @@ class Encoder:
         return chain(self._parts(first), chain.from_iterable(map(self.after_space.__getitem__, rest)))
 
 
-@cache
-def encoder(path: str) -> Encoder:
-    return Encoder(read_ranks(path))
-
-
 @cache
 def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens' bytes in a row, and the start and length of each id's."""
@@ -133,7 +137,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
     already named ``ids`` is replaced.
     """
     def start():
-        to_ids = encoder(vocabulary).encode
+        to_ids = Encoder(vocabulary).encode
 
         def work(texts: pa.Array) -> list[pa.Array]:
             ends, found = [0], []

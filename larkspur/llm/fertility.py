@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from larkspur.llm import langid
 from larkspur.llm.batches import Memo, annotate, text_bytes
+from larkspur.llm.storage import stored
 from larkspur.llm.words import SPACED, find_words, mix, shingles
 
 #: Shares of a language's median letters per token and token entropy that a text must reach,
@@ -100,11 +101,11 @@ def script(text: str) -> str:
 
 
 @cache
-def _pieces(model: str) -> tuple[Memo, np.ndarray]:
-    """Token ids of a word, and which ids stand for single bytes."""
+def _pieces(model: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
+    """A vocabulary, and which of its ids stand for single bytes."""
     vocabulary = sentencepiece.SentencePieceProcessor(model_file=model)
     single = np.array([vocabulary.is_byte(i) for i in range(vocabulary.get_piece_size())])
-    return Memo(lambda word: tuple(vocabulary.encode(word))), single
+    return vocabulary, single
 
 
 def measure(documents: DataFrame, model: str, text: str = "text", keep_text: bool = True,
@@ -117,7 +118,8 @@ def measure(documents: DataFrame, model: str, text: str = "text", keep_text: boo
     ``__seems`` the language and script of a text whose ``language`` is null.
     """
     def start(languages: dict[str, str] | None = None):
-        ids_of, single = _pieces(model)
+        vocabulary, single = _pieces(model)
+        ids_of = Memo(lambda word: tuple(vocabulary.encode(word)))
         guess = langid.labeller(languages) if languages else None
 
         def work(texts: pa.Array) -> list[pa.Array]:
@@ -184,7 +186,8 @@ def judge(measured: DataFrame, language: str = "lang") -> DataFrame:
             & (F.col("token_entropy") >= LEAST_ENTROPY * entropy)
             & (F.col("fallback_share") <= MORE_FALLBACK + F.col("__fallback_share")))
     own = ("base_failed", "kept", "__entropies", "__seems")
-    return (rows.join(usual.join(at_lengths, "__group", "left"), "__group", "left")
+    # A row for each language and script: stored, its size tells the planner to broadcast it.
+    return (rows.join(stored(usual.join(at_lengths, "__group", "left"), "usual"), "__group", "left")
             .select(*[F.col(f"`{c}`") for c in measured.columns if c not in own],
                     base_failed().alias("base_failed"),
                     (~base_failed() & F.coalesce(fits, F.lit(False))).alias("kept")))

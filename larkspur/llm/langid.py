@@ -113,9 +113,14 @@ def learn(labelled: DataFrame, language: str = "lang", text: str = "text", key:
 
 
 @lru_cache(maxsize=1)
+def _automata(samples: tuple[str, ...]) -> list[SuffixAutomaton]:
+    """Automata of all samples, kept for a worker's next tasks."""
+    return [SuffixAutomaton(sample) for sample in samples]
+
+
 def _piece_counts(samples: tuple[str, ...]) -> Memo:
-    """Piece counts of a token in every language, packed into one number; kept for a worker's next tasks."""
-    automata = [SuffixAutomaton(sample) for sample in samples]
+    """Piece counts of a token in every language, packed into one number."""
+    automata = _automata(samples)
 
     def count(token: str) -> int:
         word = _word(token)

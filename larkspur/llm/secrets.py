@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,20 @@ SAMPLE_STRINGS = 400
 SAMPLE_DOCUMENTS = 1000
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
+#: Matches walked through at once.  Every step copies what the walk has gathered, so long lists are walked in blocks.
+_BLOCK = 256
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body's own lambdas use it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of at most ``_BLOCK`` elements."""
+    return _let(items, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / _BLOCK).cast("int"), F.lit(1)),
+        lambda b: F.slice(all_, b * _BLOCK + 1, F.lit(_BLOCK))))
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int, present: Column) -> Column:
@@ -47,8 +62,11 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int, presen
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     between = F.split(text, pattern, -1)
-    matches = F.transform(whole, lambda w, i: F.struct(
-        F.length(F.get(between, i)).alias("gap"), F.length(w).alias("size"), F.get(value, i).alias("value")))
+    # The text after the last match has no match beside it.
+    zipped = F.filter(F.arrays_zip(whole.alias("whole"), value.alias("value"), between.alias("before")),
+                      lambda m: m["whole"].isNotNull())
+    matches = F.transform(zipped, lambda m: F.struct(
+        F.length(m["before"]).alias("gap"), F.length(m["whole"]).alias("size"), m["value"].alias("value")))
 
     def add(done: Column, match: Column) -> Column:
         start = done["at"] + match["gap"]
@@ -58,7 +76,13 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int, presen
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     none = F.array().cast(_SPAN)
-    walked = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+
+    def place(done: Column, block: Column) -> Column:
+        return _let(F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("spans")), add), lambda walked: F.struct(
+            walked["at"].alias("at"), F.concat(done["blocks"], F.array(walked["spans"])).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("blocks"))
+    walked = F.flatten(F.aggregate(_blocks(matches), start, place)["blocks"])
     return F.when(present, F.filter(walked, lambda s: F.length(s["value"]) >= least)).otherwise(none)
 
 
@@ -77,7 +101,8 @@ def scan(documents: DataFrame, text: str = "text") -> DataFrame:
             for hint in hints:
                 present = present | F.contains(small, F.lit(hint))
         found.append(_spans(value, kind, pattern, group, least, present))
-    runs = F.filter(_spans(value, RUN_KIND, RUN, 0, LEAST_RUN, value.rlike(RUN)), lambda s: (
+    # Runs of hexadecimal digits alone are found already; lists of checksums have thousands of them.
+    runs = F.filter(_spans(value, RUN_KIND, RUN, 0, LEAST_RUN, value.rlike(RUN)), lambda s: ~s["value"].rlike("^[0-9a-f]{24,}$") & (
         s["value"].rlike("[A-Za-z]") | s["value"].rlike("[0-9]") & (F.length(s["value"]) >= LEAST_NUMBER)))
     return documents.withColumns({"base": F.array_sort(F.concat(*found)), "runs": runs})
 
@@ -135,9 +160,10 @@ def judge(scanned: DataFrame, model: list[float]) -> DataFrame:
     ratios = F.from_json(F.lit(json.dumps(model)), "array<double>")
 
     def ratio(value: Column) -> Column:
-        codes = F.transform(F.split(value, ""), F.ascii)
-        return F.aggregate(F.sequence(F.lit(0), F.length(value) - 2), F.lit(0.0),
-                           lambda sum_, i: sum_ + F.get(ratios, F.get(codes, i) * 128 + F.get(codes, i + 1)))
+        # Characters come one by one, each with the one before; a sign says nothing, so the first has one before it.
+        return F.aggregate(F.transform(F.split(value, ""), F.ascii), F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum")),
+                           lambda done, code: F.struct(code.alias("last"), (done["sum"] + F.coalesce(F.get(
+                               ratios, done["last"] * 128 + code), F.lit(0.0))).alias("sum")), lambda done: done["sum"])
 
     def apart(run: Column) -> Column:
         return ~F.exists("base", lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
@@ -151,13 +177,24 @@ def mask(found: DataFrame, text: str = "text", mark: str = "<secret>") -> DataFr
     """Replace every secret in the text by ``mark`` (overlapping ones by a single one) and drop ``secrets``."""
     value = F.col(text)
 
-    def cut(done: Column, span: Column) -> Column:
-        piece = F.when(span["start"] >= done["at"], F.concat(
-            F.substring(value, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], piece).alias("text"))
+    def cut_block(done: Column, block: Column) -> Column:
+        """Add the text up to the end of a block's last secret, taken from a copy of that part alone."""
+        end = F.greatest(done["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def cut(part: Column) -> Column:
+            def add(text: Column, span: Column) -> Column:
+                piece = F.when(span["start"] >= text["at"], F.concat(F.substring(
+                    part, text["at"] - done["at"] + 1, span["start"] - text["at"]), F.lit(mark))).otherwise(F.lit(""))
+                return F.struct(F.greatest(text["at"], span["end"]).alias("at"), F.concat(text["text"], piece).alias("text"))
+
+            return F.aggregate(block, F.struct(done["at"].alias("at"), F.lit("").alias("text")), add)
+
+        return _let(_let(F.substring(value, done["at"] + 1, end - done["at"]), cut), lambda text: F.struct(
+            text["at"].alias("at"), F.concat(done["parts"], F.array(text["text"])).alias("parts")))
 
-    masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                         lambda done: F.concat(done["text"], F.substring(value, done["at"] + 1, F.length(value))))
+    masked = F.aggregate(_blocks(F.col("secrets")), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+                         cut_block, lambda done: F.concat(F.array_join(done["parts"], ""),
+                                                          F.substring(value, done["at"] + 1, F.length(value))))
     return found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(value)).drop("secrets")
 
 

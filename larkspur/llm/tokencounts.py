@@ -18,6 +18,8 @@ from larkspur.llm.batches import Memo, annotate
 
 #: Nodes of the trie after which a task starts a new one.
 MOST_NODES = 400_000
+#: Longest beginning of a word that the trie holds.
+STORED = 64
 #: Written before each word, as the vocabulary's pieces have it.
 SPACE = "▁"
 
@@ -51,7 +53,7 @@ class TokenTrie:
             nodes[""] = (0.0, 0)
         if word in nodes:
             return nodes[word][1]
-        known = len(word)
+        known = min(len(word), STORED)
         while word[:known] not in nodes:
             known -= 1
         # Long words keep only the scores that later places can reach, not all beginnings as text.
@@ -70,7 +72,7 @@ class TokenTrie:
                     if score + piece >= best[0]:
                         best = max(best, (score + piece, -tokens - 1))
             back.append((best[0], -best[1]))
-            if end <= 64:
+            if end <= STORED:
                 nodes[word[:end]] = back[-1]
         return back[-1][1]
 
