@@ -195,19 +195,25 @@ def _blocks(members: DataFrame, texts: DataFrame, size: int) -> DataFrame:
 
     Documents that share a band also share its smallest member, so they are
     gathered by that one, whatever number of bands they share.  The documents
-    outside the largest group ask, and all of them answer.
+    outside the largest group ask, and all of them answer; both are cut into
+    blocks by their own numbers, so few that ask make few copies of the others.
     """
     family = members.groupBy("family", "id", "component").agg(F.max("size").alias("size"))
     most = (family.groupBy("family", "component").count().groupBy("family")
             .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                 F.ceil(F.sum("count") / BLOCK).cast("int").alias("blocks")))
-    family = family.join(most, "family").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    asking = family.where("component != largest").select(
-        "family", F.lit(True).alias("asking"), "id", "component", F.col("own").alias("i"), every)
-    answering = family.select("family", F.lit(False).alias("asking"), "id", "component", "own", every)
-    rows = (asking.withColumnRenamed("other", "j")
-            .unionByName(answering.withColumnRenamed("other", "i").withColumnRenamed("own", "j")))
+                 F.ceil((F.sum("count") - F.max("count")) / BLOCK).cast("int").alias("asking_blocks"),
+                 F.ceil(F.sum("count") / BLOCK).cast("int").alias("blocks")).where("asking_blocks > 0"))
+    family = family.join(most, "family")
+
+    def dealt(side: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        """Each document in its own block, once for every block of the other side."""
+        names = ("i", "j") if asks else ("j", "i")
+        return side.select("family", F.lit(asks).alias("asking"), "id", "component",
+                           F.pmod(F.xxhash64("id"), own).alias(names[0]),
+                           F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(names[1]))
+
+    rows = (dealt(family.where("component != largest"), True, "asking_blocks", "blocks")
+            .unionByName(dealt(family, False, "blocks", "asking_blocks")))
     kind = members.schema["id"].dataType.simpleString()
     return rows.join(texts, "id").groupBy("family", "i", "j").applyInArrow(
         lambda table: _block_links(table, size), f"a {kind}, b {kind}")
