@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur.operators import messaging as ops
-from larkspur.streaming.sinks import EpochLog
+from larkspur.streaming.sinks import EpochLog, newest
 
 POST_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()),
@@ -56,13 +56,13 @@ def inbox_state(posts: DataFrame) -> DataFrame:
 
 def stream_inbox(posts: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     spark = posts.sparkSession
-    log = EpochLog(spark, out_root)
+    log = EpochLog(spark, out_root, newest(["thread_id"], ["last_timestamp", "num_msgs"]))
     query = (inbox_state(posts).writeStream.outputMode("update")
              .foreachBatch(log.write_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    rows = log.latest(["thread_id"], ["last_timestamp", "num_msgs"])
+    rows = log.current()
     if rows is None:
         return spark.createDataFrame([], "thread_id bigint, last_timestamp timestamp, "
                                          "num_msgs bigint")

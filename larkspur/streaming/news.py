@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators import news as ops
 from larkspur.sources.files import parse_article_files
-from larkspur.streaming.sinks import EpochLog
+from larkspur.streaming.sinks import EpochLog, newest, sums
 
 WORD_KEYS = ["source_name", "word"]
 SENTIMENT_KEYS = ["source_name", "year_month", "entity"]
@@ -36,6 +36,28 @@ def article_stream(spark: SparkSession, folder: str, files_per_batch: int = 50)
             .select(F.col("path").alias("article_id"), "source_name", "date_published", "article_body"))
 
 
+def record_unreadable_files(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
+                            files_per_batch: int = 50) -> None:
+    """Append path and reason of each arriving file that holds no article to a Parquet folder, once."""
+    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+             .text(folder, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), "value"))
+    query = (parse_article_files(files).where(F.col("problem").isNotNull())
+             .select("path", F.col("problem").alias("reason"))
+             .writeStream.outputMode("append").format("parquet")
+             .option("path", out_dir).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def _word_log(spark: SparkSession, out_root: str) -> EpochLog:
+    return EpochLog(spark, out_root, newest(WORD_KEYS, ["n"]))
+
+
+def _sentiment_log(spark: SparkSession, out_root: str) -> EpochLog:
+    return EpochLog(spark, out_root, sums(SENTIMENT_KEYS, ["overall_sentiment", "overall_support"]))
+
+
 def word_counts(articles: DataFrame) -> DataFrame:
     """Running (source_name, word, n) over an article stream."""
     return ops.word_count_by_source(articles)
@@ -52,7 +74,7 @@ def run_stream(rows: DataFrame, mode: str, write_batch, checkpoint: str) -> None
 
 
 def current_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    rows = EpochLog(spark, out_root).latest(WORD_KEYS, ["n"])
+    rows = _word_log(spark, out_root).current()
     if rows is None:
         return spark.createDataFrame([], "source_name string, word string, n bigint")
     return rows.select(*WORD_KEYS, F.col("n").cast("bigint").alias("n"))
@@ -60,20 +82,18 @@ def current_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 def current_sentiment(spark: SparkSession, out_root: str,
                       min_support: int = ops.MIN_SUPPORT) -> DataFrame:
-    rows = EpochLog(spark, out_root).read_all()
+    rows = _sentiment_log(spark, out_root).current()
     if rows is None:
         return spark.createDataFrame([], "source_name string, year_month string, entity string, "
                                          "overall_sentiment bigint, overall_support bigint")
-    return (rows.groupBy(*SENTIMENT_KEYS)
-            .agg(*(F.sum(c).alias(c) for c in ("overall_sentiment", "overall_support")))
-            .where(F.col("overall_support") >= min_support))
+    return rows.where(F.col("overall_support") >= min_support)
 
 
 def stream_word_count_by_source(spark: SparkSession, article_dir: str, out_root: str,
                                 checkpoint: str, files_per_batch: int = 50) -> DataFrame:
     """Process the files available now into the running counts; return the current counts."""
     run_stream(word_counts(article_stream(spark, article_dir, files_per_batch)), "update",
-               EpochLog(spark, out_root).write_batch, checkpoint)
+               _word_log(spark, out_root).write_batch, checkpoint)
     return current_word_counts(spark, out_root)
 
 
@@ -81,7 +101,7 @@ def stream_entity_sentiment(spark: SparkSession, article_dir: str, lex: DataFram
                             out_root: str, checkpoint: str,
                             files_per_batch: int = 50) -> DataFrame:
     """Process the files available now into the running sentiment; return the current groups."""
-    log = EpochLog(spark, out_root)
+    log = _sentiment_log(spark, out_root)
 
     def write_batch(articles: DataFrame, epoch_id: int) -> None:
         log.write_batch(ops.sentiment_totals(ops.mention_tallies(articles, lex), min_support=0), epoch_id)

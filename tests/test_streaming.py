@@ -9,7 +9,7 @@ from larkspur.operators import news as news_ops
 from larkspur.session import FileSystem
 from larkspur.streaming import chat as chat_stream
 from larkspur.streaming import news as news_stream
-from larkspur.streaming.sinks import EpochLog
+from larkspur.streaming.sinks import EpochLog, newest, sums
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -108,3 +108,29 @@ def test_epochs_need_no_success_file_and_half_written_ones_are_replaced(spark, s
         assert log.read_all().count() == 10
     finally:
         conf.unset(name)
+
+
+def test_old_epochs_are_folded_into_snapshots(spark, scratch):
+    """Removing what a snapshot has taken in changes nothing, and neither does a retried epoch."""
+    fs = FileSystem(spark)
+    for name, fold, expected in (("newest", newest(["k"], ["v"]), {0: 9, 1: 10, 2: 11}),
+                                 ("sums", sums(["k"], ["v"]), {0: 18, 1: 22, 2: 26})):
+        log = EpochLog(spark, f"{scratch}/{name}", fold, fold_every=3)
+        assert log.current() is None
+        for epoch in [0, 1, 2, 2, 3, 4, 5, 5, 6, 7, 8, 9, 10, 11]:
+            log.write_batch(spark.createDataFrame([(epoch % 3, epoch)], "k int, v int"), epoch)
+        assert {r.k: r.v for r in log.current().collect()} == expected
+        fs.mkdirs(f"{scratch}/gone-{name}")
+        for epoch in range(11):
+            fs.move(log.epoch_path(epoch), f"{scratch}/gone-{name}/{epoch}")
+        assert {r.k: r.v for r in log.current().collect()} == expected
+
+
+def test_unreadable_article_files_are_recorded_once(spark, scratch):
+    files = {"1.json": '{"source_name": "S"}', "2.json": "{broken", "3.json": "[1]"}
+    for name, text in files.items():
+        FileSystem(spark).touch(f"{scratch}/in/{name}", text)
+    for _ in range(2):
+        news_stream.record_unreadable_files(spark, f"{scratch}/in", f"{scratch}/bad", f"{scratch}/ck")
+    found = {r.path.rpartition("/")[2]: r.reason for r in spark.read.parquet(f"{scratch}/bad").collect()}
+    assert found == {"2.json": "malformed_json", "3.json": "not_an_object"}
