@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from larkspur.functions.text import value_text
 from larkspur.operators.positions import with_position
+from larkspur.session import checkpoint_root
 
 
 # -- cascading delete ----------------------------------------------------------
@@ -156,8 +157,9 @@ def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Values are counted per (table, column, value) with partial aggregation,
     then folded per column; the most common value breaks ties on the
-    smallest text.  Long texts are counted by their beginning and a digest; a
-    second pass fetches the winning text, so bodies are never shuffled as keys.
+    smallest text.  Long texts are counted by their beginning and a digest, so
+    bodies are never shuffled as keys.  A second pass reads only the columns whose
+    most common value is such a text, and there only texts that begin like it.
     """
     column = ["table_name", "column_name"]
     long_text = F.char_length("value") > SHOWN_CHARS
@@ -171,12 +173,16 @@ def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count("shown").alias("n_distinct"),
         # A text no longer than its beginning comes before all that go on, as its digest is null.
         F.min(F.when(nonnull, F.struct((-F.col("cnt")).alias("c"), "shown", "digest"))).alias("top"))
+    checkpoint_root(folded.sparkSession)
+    folded = folded.checkpoint()
     # One row per column of the tables, whatever their size.
-    winners = F.broadcast(folded.where("top.digest IS NOT NULL").select(
-        *column, F.col("top.shown").alias("shown"), (-F.col("top.c")).alias("cnt")))
-    tied = per_value.join(winners, [*column, "shown", "cnt"]).select(*column, "digest")
-    texts = (cells.where(F.col("digest").isNotNull()).join(tied, [*column, "digest"], "left_semi")
-             .groupBy(*column).agg(F.min("value").alias("text")))
+    texts = folded.sparkSession.createDataFrame([], "table_name string, column_name string, text string")
+    for row in folded.where("top.digest IS NOT NULL").collect():
+        value = _as_text(tables[row.table_name].select(f"`{row.column_name}`")).toDF("value")
+        counted = (value.where((F.substring("value", 1, SHOWN_CHARS) == row.top.shown) & long_text)
+                   .groupBy(F.sha2("value", 256)).agg(F.min("value").alias("text"), F.count("*").alias("cnt")))
+        texts = texts.unionByName(counted.where(F.col("cnt") == -row.top.c).agg(F.min("text").alias("text")).select(
+            F.lit(row.table_name).alias("table_name"), F.lit(row.column_name).alias("column_name"), "text"))
     return folded.join(texts, column, "left").select(
         *column,
         (F.col("nulls") / F.col("rows")).cast("double").alias("null_frac"),

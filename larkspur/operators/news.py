@@ -262,6 +262,22 @@ def sentiment_totals(tallies: DataFrame, min_support: int = MIN_SUPPORT) -> Data
             .where(F.col("overall_support") >= min_support))
 
 
+def source_stance(tallies: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Net sentiment per yield of each source towards each entity, and that of all other sources.
+
+    ``other_tone`` is null for an entity that no other source mentions.  Sources
+    below ``min_support`` count among the others but have no row of their own.
+    """
+    own = (sentiment_totals(tallies, min_support=0).groupBy("source_name", "entity")
+           .agg(*(F.sum(c).alias(c) for c in ("overall_sentiment", "overall_support"))))
+    everyone = own.groupBy("entity").agg(F.sum("overall_sentiment").alias("sentiment"), F.sum("overall_support").alias("support"))
+    others = F.col("support") - F.col("overall_support")
+    return (own.where(F.col("overall_support") >= min_support).join(everyone, "entity")
+            .select("source_name", "entity", "overall_sentiment", "overall_support",
+                    (F.col("overall_sentiment") / F.col("overall_support")).alias("tone"),
+                    F.when(others > 0, (F.col("sentiment") - F.col("overall_sentiment")) / others).alias("other_tone")))
+
+
 def sentiment_rank_order() -> list:
     """Ranking order: strongest feeling first, then the keys with nulls first."""
     return [F.abs(F.col("overall_sentiment")).desc(),

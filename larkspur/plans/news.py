@@ -65,6 +65,11 @@ def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sentiment_counts(tallies)
 
 
+def source_stance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources write about an entity more kindly or more harshly than the others do."""
+    return ops.source_stance(ops.mention_tallies(_articles(spark, data_dir), _lexicon(spark, data_dir)))
+
+
 def sentiment_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sentiment_by_article(_articles(spark, data_dir), _lexicon(spark, data_dir))
 
