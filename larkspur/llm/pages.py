@@ -47,15 +47,25 @@ _ASIDE_NAMES = re.compile(
     r"|sidebar|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related"
     r"|recommended|comments?|replies|respond|disqus|pagination|pager|toolbar|search|login|complementary"
     r"|contentinfo|alert)(?:$|[\s_-])", re.I)
+#: Class words that tell how a page is laid out or what state it is in, such as has-sidebar or nav-open.
+_STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without|is)-\S+|\S+-(?:open|opened|closed|active|enabled|disabled))(?!\S)", re.I)
+#: Containers nested deeper than this count as part of the one around them.
+DEEPEST = 100
 
 
 class _Page:
-    """The text blocks of a page, each with the containers around it."""
+    """The text blocks of a page, each with the containers around it.
+
+    An element named like a sidebar or an advert is left out with all inside it,
+    unless an article or main element shows that it is a frame around the text.
+    """
 
     def __init__(self, html: str):
         self.blocks: list[tuple[str, int, int]] = []   # text, letters in links, innermost container
         self.containers: list[tuple[int, str]] = [(-1, "")]  # parent, path
         self._stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
+        self._depths = [0]
+        self._named: set[int] = set()  # containers left out for their names
         self._text: list[str] = []
         self._linked, self._links = 0, 0
         at = 0
@@ -68,6 +78,11 @@ class _Page:
                 self._text.append("" if tag[0].startswith("<!--") else " ")
         self._add(html[at:])
         self._close_block()
+        if self._named:
+            gone = [False] * len(self.containers)
+            for i, (parent, _) in enumerate(self.containers):
+                gone[i] = i in self._named or parent >= 0 and gone[parent]
+            self.blocks = [block for block in self.blocks if not gone[block[2]]]
 
     def _add(self, text: str) -> None:
         if text and not self._stack[-1][2]:
@@ -110,15 +125,24 @@ class _Page:
         self._pop_to(_ENDS.get(name, {"p"}))
         _, container, out = self._stack[-1]
         named = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(attributes)} if attributes.strip() else {}
-        label = " ".join(v for k, v in named.items() if k in ("class", "id", "role"))
+        label = _STATES.sub("", " ".join(v for k, v in named.items() if k in ("class", "id", "role")))
         path = self.containers[container][1]
         out = (out or name in _ASIDE_TAGS or name == "header" and not re.search(r"/(article|main)\b", path)
-               or named.get("aria-hidden") == "true" or re.search(r"\shidden(\s|$)", attributes) is not None
-               or name not in ("body", "html", "article", "main") and bool(_ASIDE_NAMES.search(label)))
-        if name not in _BLOCKS and not out:
+               or named.get("aria-hidden") == "true" or re.search(r"\shidden(\s|$)", attributes) is not None)
+        aside = name not in ("body", "html", "main") and bool(_ASIDE_NAMES.search(label))
+        if name in ("article", "main") and not out and not aside and self._named:
+            around = container
+            while around > 0:
+                self._named.discard(around)
+                around = self.containers[around][0]
+        aside = aside and name != "article"
+        if (name not in _BLOCKS and self._depths[container] < DEEPEST or aside) and not out:
             kind = ".".join([name, *sorted(re.sub(r"\d+", "#", named.get("class", "")).lower().split())])
             self.containers.append((container, f"{path}/{kind}"))
+            self._depths.append(self._depths[container] + 1)
             container = len(self.containers) - 1
+            if aside:
+                self._named.add(container)
         self._stack.append((name, container, out))
 
     def scores(self) -> dict[str, float]:
