@@ -24,7 +24,7 @@ class Memo(dict):
     words aren't remembered.  Make one for each task, since workers outlive tasks.
     """
 
-    def __init__(self, compute: Callable, limit: int = 24 << 20):
+    def __init__(self, compute: Callable, limit: int = 64 << 20):
         super().__init__()
         self.compute, self.limit, self.used = compute, limit, 0
 
