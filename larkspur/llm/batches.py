@@ -21,7 +21,8 @@ class Memo(dict):
 
     Word frequencies are so uneven that a bounded memory of recent words
     answers nearly every look-up, whatever the size of the corpus.  Very long
-    words aren't remembered.  Make one for each task, since workers outlive tasks.
+    words aren't remembered.  One made in a task ends with it; a cached one
+    stays in the worker.
     """
 
     def __init__(self, compute: Callable, limit: int = 64 << 20):

@@ -112,6 +112,12 @@ class Encoder:
         return chain(self._parts(first), chain.from_iterable(map(self.after_space.__getitem__, rest)))
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """A worker's encoder; its memories, of at most 64 MB each, serve the next tasks too."""
+    return Encoder(path)
+
+
 @cache
 def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens' bytes in a row, and the start and length of each id's."""
@@ -137,7 +143,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
     already named ``ids`` is replaced.
     """
     def start():
-        to_ids = Encoder(vocabulary).encode
+        to_ids = encoder(vocabulary).encode
 
         def work(texts: pa.Array) -> list[pa.Array]:
             ends, found = [0], []
