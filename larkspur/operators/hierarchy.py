@@ -11,7 +11,7 @@ never resolve; they are reported at the height cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larkspur.session import FileSystem, scratch_dir
@@ -59,51 +59,82 @@ def _written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _resolve(nodes: DataFrame, edges: DataFrame, max_level: int | None = None) -> DataFrame:
-    """(id, cost, level) of every part that reaches no cycle, up to ``max_level``.
+# Edges are stored anew without those already used once at most this share of them is left.
+EDGES_LEFT = 0.5
+
 
-    ``nodes`` holds each part once (id, own cost) and ``edges`` (pid, spid,
-    number) only parents from ``nodes``.  A cost is null when any input is.
+def _resolve(nodes: DataFrame, edges: DataFrame, max_level: int | None = None) -> DataFrame:
+    """(id, costs, level) of every part that reaches no cycle, up to ``max_level``.
+
+    ``nodes`` holds each part once: its id and any number of own costs, which
+    are rolled up side by side under their names.  ``edges`` (pid, spid,
+    number) has only parents from ``nodes``.  A cost is null when any input is.
+    An edge is used once, when its child resolves.  Used edges are dropped
+    whenever they make up half of those stored, so the upper levels, which are
+    small, don't read the edges of the lower ones again.
     """
     spark = nodes.sparkSession
     files = FileSystem(spark)
-    root, edge_path = scratch_dir(spark, "part-levels"), scratch_dir(spark, "part-edges")
-    edges.write.parquet(edge_path)
-    edges = spark.read.schema(edges.schema).parquet(edge_path)
+    root, edge_root = scratch_dir(spark, "part-levels"), scratch_dir(spark, "part-edges")
+    costs = [c for c in nodes.columns if c != "id"]
     key = nodes.schema["id"].dataType.simpleString()
-    columns = f"id {key}, waiting bigint, cost bigint, unknown boolean"
+    columns = ", ".join([f"id {key}", "waiting bigint", *(f"`{c}` bigint" for c in costs)])
+
+    def store_edges(rows: DataFrame, level: int) -> tuple[DataFrame, int]:
+        seen = Observation(f"edges-{level}")
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{edge_root}/{level}")
+        return spark.read.schema(edges.schema).parquet(f"{edge_root}/{level}"), seen.get["rows"]
 
-    def write(state: DataFrame, level: int) -> bool:
-        """Store a round, resolved parts apart from open ones; whether another round can add any."""
+    def write(state: DataFrame, level: int) -> tuple[bool, int]:
+        """Store a round, resolved parts apart from open ones; whether another can add any, and the edges still to use."""
         seen = Observation(f"level-{level}")
-        counts = [F.count_if(F.col("waiting") == 0).alias("done"), F.count_if(F.col("waiting") > 0).alias("open")]
+        counts = [F.count_if(F.col("waiting") == 0).alias("done"), F.count_if(F.col("waiting") > 0).alias("open"),
+                  F.coalesce(F.sum("waiting"), F.lit(0)).alias("edges")]
         (state.observe(seen, *counts).withColumn("done", (F.col("waiting") == 0).cast("int"))
          .write.partitionBy("done").parquet(f"{root}/level={level}"))
-        return seen.get["done"] > 0 and seen.get["open"] > 0
+        return seen.get["done"] > 0 and seen.get["open"] > 0, seen.get["edges"]
 
     def read(level: int, done: int) -> DataFrame:
         return spark.read.schema(columns).parquet(f"{root}/level={level}/done={done}")
 
-    waiting = edges.groupBy(F.col("pid").alias("id")).agg(F.count(F.lit(1)).alias("waiting"))
-    level = 1
-    more = write(nodes.join(waiting, "id", "left").select(
-        "id", F.coalesce("waiting", F.lit(0)).alias("waiting"), F.coalesce("own", F.lit(0)).cast("bigint").alias("cost"),
-        F.col("own").isNull().alias("unknown")), level)
+    def total(cost: str) -> Column:
+        """Cost of the children that resolved; null when any of them, or its number, is unknown."""
+        each = F.col("number") * F.col(cost)
+        return F.when(F.count(each) == F.count(F.lit(1)), F.sum(each))
+
+    left, stored = store_edges(edges, 1)
+    waiting = left.groupBy(F.col("pid").alias("id")).agg(F.count(F.lit(1)).alias("waiting"))
+    level = stored_at = 1
+    more, unused = write(nodes.join(waiting, "id", "left").select(
+        "id", F.coalesce("waiting", F.lit(0)).alias("waiting"), *(F.col(c).cast("bigint").alias(c) for c in costs)), level)
     while more and level != max_level:
-        newest = read(level, 1).select(F.col("id").alias("spid"), F.when(~F.col("unknown"), F.col("cost")).alias("each"))
-        cost = F.col("number") * F.col("each")
-        gained = (edges.join(newest, "spid").groupBy(F.col("pid").alias("id"))
-                  .agg(F.count(F.lit(1)).alias("arrived"), F.sum(cost).alias("added"),
-                       F.max(cost.isNull()).alias("lacking")))
-        more = write(read(level, 0).join(gained, "id", "left").select(
+        gained = (left.join(read(level, 1).drop("waiting").withColumnRenamed("id", "spid"), "spid")
+                  .groupBy(F.col("pid").alias("id"))
+                  .agg(F.count(F.lit(1)).alias("arrived"), *(total(c).alias(f"{c}_added") for c in costs)))
+        more, unused = write(read(level, 0).join(gained, "id", "left").select(
             "id", (F.col("waiting") - F.coalesce("arrived", F.lit(0))).alias("waiting"),
-            (F.col("cost") + F.coalesce("added", F.lit(0))).alias("cost"),
-            (F.col("unknown") | F.coalesce("lacking", F.lit(False))).alias("unknown")), level + 1)
+            *(F.when(F.col("arrived").isNull(), F.col(c)).otherwise(F.col(c) + F.col(f"{c}_added")).alias(c)
+              for c in costs)), level + 1)
         files.delete_own(f"{root}/level={level}/done=0")
         level += 1
-    files.delete_own(edge_path)
-    return (spark.read.schema(f"{columns}, level int, done int").parquet(root).where("done = 1")
-            .select("id", F.when(~F.col("unknown"), F.col("cost")).alias("cost"), "level"))
+        if more and unused <= EDGES_LEFT * stored:
+            # An edge is still to be used exactly if its child resolved just now or is open.
+            ahead = read(level, 1).select("id").union(read(level, 0).select("id")).withColumnRenamed("id", "spid")
+            left, stored = store_edges(left.join(ahead, "spid", "left_semi").select(edges.columns), level)
+            files.delete_own(f"{edge_root}/{stored_at}")
+            stored_at = level
+    files.delete_own(edge_root)
+    return spark.read.schema(f"{columns}, level int, done int").parquet(root).where("done = 1").select("id", *costs, "level")
+
+
+def _rolled_up(nodes: DataFrame, edges: DataFrame, max_height: int) -> DataFrame:
+    """(id, height, costs) for every part of ``nodes``, with all its own costs rolled up."""
+    costs = [c for c in nodes.columns if c != "id"]
+    known = edges.select("pid", "spid", "number").join(nodes.select(F.col("id").alias("pid")), "pid", "left_semi")
+    missing = known.select(F.col("spid").alias("id")).distinct().join(nodes, "id", "left_anti")
+    resolved = _resolve(nodes.unionByName(missing, allowMissingColumns=True), known, max_height - 1)
+    return (nodes.select("id").join(resolved, "id", "left")
+            .select("id", F.coalesce("level", F.lit(max_height)).cast("int").alias("height"), *costs))
 
 
 def part_costs(parts: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT) -> DataFrame:
@@ -116,14 +147,23 @@ def part_costs(parts: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT)
     Cost is null when any input on the way is null, and for parts at the
     height cap (on or above a cycle, or deeper than the cap).
     """
-    nodes = parts.select("id", F.col("cost").alias("own")).dropDuplicates(["id"])
-    known = edges.select("pid", "spid", "number").join(nodes.select(F.col("id").alias("pid")), "pid", "left_semi")
-    missing = (known.select(F.col("spid").alias("id")).distinct().join(nodes, "id", "left_anti")
-               .withColumn("own", F.lit(None).cast(nodes.schema["own"].dataType)))
-    resolved = _resolve(nodes.unionByName(missing), known, max_height - 1)
-    return (nodes.join(resolved, "id", "left")
-            .select("id", F.coalesce("level", F.lit(max_height)).cast("int").alias("height"),
-                    F.col("cost").cast("bigint").alias("cost")))
+    return _rolled_up(parts.select("id", "cost").dropDuplicates(["id"]), edges, max_height)
+
+
+def reprice(parts: DataFrame, prices: DataFrame) -> DataFrame:
+    """``parts`` with the own costs of ``prices`` (id, cost) where it names them, and the cost before as ``old_cost``.
+
+    A new cost may be null, which makes it unknown.  Of several new costs for one id the greatest counts.
+    """
+    new = prices.groupBy("id").agg(F.max("cost").alias("__new"), F.lit(True).alias("__asked"))
+    cost = F.when(F.col("__asked"), F.col("__new")).otherwise(F.col("cost")).cast(parts.schema["cost"].dataType)
+    return parts.join(new, "id", "left").select(
+        *(cost.alias(c) if c == "cost" else F.col(c) for c in parts.columns), F.col("cost").alias("old_cost"))
+
+
+def costs_before_and_after(repriced: DataFrame, edges: DataFrame, max_height: int = MAX_HEIGHT) -> DataFrame:
+    """(id, height, cost, old_cost): the rolled-up costs of :func:`reprice`'s parts, both found in one walk up the levels."""
+    return _rolled_up(repriced.select("id", "cost", "old_cost").dropDuplicates(["id"]), edges, max_height)
 
 
 def lookup_costs(requested: DataFrame, costs: DataFrame) -> DataFrame:
@@ -135,9 +175,8 @@ def lookup_costs(requested: DataFrame, costs: DataFrame) -> DataFrame:
 
 def acyclic_nodes(edges: DataFrame) -> DataFrame:
     """Ids of the edge graph from which no cycle can be reached."""
-    nodes = (edges.select(F.col("pid").alias("id")).union(edges.select(F.col("spid").alias("id"))).distinct()
-             .withColumn("own", F.lit(0)))
-    return _resolve(nodes, edges.select("pid", "spid", F.lit(0).alias("number"))).select("id")
+    nodes = edges.select(F.col("pid").alias("id")).union(edges.select(F.col("spid").alias("id"))).distinct()
+    return _resolve(nodes, edges.select("pid", "spid")).select("id")
 
 
 def _path_totals(edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.sanitize import sanitize_html
-from larkspur.functions.text import is_utc
+from larkspur.functions.text import is_utc, words
 from larkspur.operators.maintenance import assign_ids
 from larkspur.operators.positions import with_position, with_sliced_position
 
@@ -72,6 +72,25 @@ def newest_posts(posts: DataFrame, stats: DataFrame) -> DataFrame:
     return distinct_posts(posts).join(latest, ["thread_id", "ts"])
 
 
+# Posts of one thread that meet its members in one task; a longer thread is dealt over several.
+SLICE_POSTS = 100_000
+
+
+def _dealt(posts: DataFrame, by_thread: DataFrame, slice_posts: int = SLICE_POSTS) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``__slice`` to join on beside thread_id: posts dealt over slices, thread rows in every slice.
+
+    The number of slices grows with the thread.  Only threads that need more
+    than one are looked up, so that table stays small beside the posts.
+    """
+    long = (posts.groupBy("thread_id").agg(F.ceil(F.count(F.lit(1)) / slice_posts).alias("__slices"))
+            .where(_c("__slices") > 1))
+    slices = F.coalesce(_c("__slices"), F.lit(1))
+    dealt = posts.join(long, "thread_id", "left").withColumn("__slice", F.pmod(F.xxhash64("post_id"), slices))
+    repeated = (by_thread.join(long, "thread_id", "left")
+                .withColumn("__slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1))))
+    return dealt.drop("__slices"), repeated.drop("__slices")
+
+
 # -- inbox ---------------------------------------------------------------------
 def inbox_order() -> list[Column]:
     """Threads with messages first, then the latest first (empty ones on top), then by id."""
@@ -213,6 +232,27 @@ def thread_history(requests: DataFrame, threads: DataFrame, posts: DataFrame) ->
                                 group=["viewer", "thread_id"])
 
 
+def search_messages(searches: DataFrame, threads: DataFrame, posts: DataFrame,
+                    slice_posts: int = SLICE_POSTS) -> DataFrame:
+    """Posts that hold all words of a search, in any order, from all conversations of the user who asks.
+
+    ``searches`` has (searcher, words), with any number of lower-case words; a
+    search for no words finds every post.  Returns searcher, words, post_id,
+    thread_id, uid, ts, text and the position within the search, newest first.
+    A post meets only the searches of its thread's two members, whatever the
+    number of searches, and its words are taken apart once for each.
+    """
+    asked = (searches.where(_c("searcher").isNotNull() & _c("words").isNotNull())
+             .select("searcher", F.array_sort(F.array_distinct("words")).alias("__wanted"), "words").distinct()
+             .join(members(threads).withColumnRenamed("uid", "searcher"), "searcher"))
+    said = distinct_posts(posts).select("thread_id", "post_id", "uid", "ts", "text")
+    dealt, repeated = _dealt(said, asked, slice_posts)
+    absent = F.array_except("__wanted", F.coalesce(words("text"), F.array().cast("array<string>")))
+    found = (dealt.join(repeated, ["thread_id", "__slice"]).where(F.size(absent) == 0)
+             .select("searcher", "words", "post_id", "thread_id", "uid", "ts", "text"))
+    return with_sliced_position(found, F.coalesce(-_day(), F.lit(_NO_DAY)), history_order(), group=["searcher", "words"])
+
+
 def pair_messages(requests: DataFrame, threads: DataFrame, posts: DataFrame) -> DataFrame:
     """All posts between each requested pair of users, oldest first, over all their threads.
 
@@ -257,9 +297,6 @@ def resume_positions(threads: DataFrame, posts: DataFrame) -> DataFrame:
     return rows.select("thread_id", "owner", at.alias("resume_at"), post.alias("post_id"))
 
 
-UNREAD_SLICES = 8
-
-
 def unread_counts(threads: DataFrame, posts: DataFrame) -> DataFrame:
     """Per owner and thread: posts from others after the owner's marker in (ts, post_id) order.
 
@@ -271,11 +308,8 @@ def unread_counts(threads: DataFrame, posts: DataFrame) -> DataFrame:
                       F.struct(_c("ts"), _c("post_id")).alias("__mk"))
     owners = owners.join(marks, ["thread_id", "marker"], "left").select("thread_id", "owner", "__mk")
     key = F.struct(_c("ts"), _c("post_id"))
-    # A thread may hold a large share of all posts.  Its posts are dealt over
-    # UNREAD_SLICES join keys, each with the thread's two owners, and counted per slice first.
-    slices = F.explode(F.sequence(F.lit(0), F.lit(UNREAD_SLICES - 1))).alias("__slice")
-    counted = (dp.withColumn("__slice", F.pmod(F.xxhash64("post_id"), F.lit(UNREAD_SLICES)).cast("int"))
-               .join(owners.select("*", slices), ["thread_id", "__slice"])
+    dealt, repeated = _dealt(dp, owners)
+    counted = (dealt.join(repeated, ["thread_id", "__slice"])
                .where(~_c("uid").eqNullSafe(_c("owner"))
                       & (_c("__mk").isNull() | (key > _c("__mk"))))
                .groupBy("thread_id", "owner").agg(F.count(F.lit(1)).alias("__n")))

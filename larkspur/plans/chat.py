@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.sanitize import sanitize_html
+from larkspur.operators import contacts
 from larkspur.operators import messaging as ops
 from larkspur.operators.maintenance import assign_ids, current_max
 from larkspur.session import FileSystem, scratch_dir
@@ -54,6 +55,13 @@ def thread_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.thread_activity_by_day(_t(spark, data_dir, "chat_posts"))
 
 
+def suggest_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, up to ten people who share the most contacts with them and whom they haven't written to yet."""
+    path = scratch_dir(spark, "contact-links")
+    contacts.contact_links(_t(spark, data_dir, "chat_threads")).write.parquet(path)
+    return contacts.suggest_contacts(spark.read.parquet(path), _t(spark, data_dir, "chat_users"))
+
+
 def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user answers the other party, and the median time that takes."""
     answered = ops.replies(_t(spark, data_dir, "chat_threads"), _t(spark, data_dir, "chat_posts"))

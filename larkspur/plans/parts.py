@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larkspur.operators import hierarchy as ops
 from larkspur.session import scratch_dir
@@ -25,6 +26,25 @@ def part_cost_rollup(spark: SparkSession, data_dir: str, store_root: str | None
     return rollup_costs(store, _t(spark, data_dir, "bom_parts"), _t(spark, data_dir, "bom_edges"))
 
 
+def reprice_parts(store: TableStore, parts: DataFrame, edges: DataFrame, prices: DataFrame) -> DataFrame:
+    """Give parts new own costs and report (id, old_cost, new_cost) of every part whose rolled-up cost changes.
+
+    ``prices`` holds (id, cost).  One commit stores the part table, the cost
+    table for lookups, the report, and per requested id whether it is a part.
+    """
+    store.write("repriced", ops.reprice(parts, prices))
+    repriced = store.read("repriced")
+    store.write("costs_before_and_after", ops.costs_before_and_after(repriced, edges))
+    costs = store.read("costs_before_and_after")
+    store.commit(replace={
+        "bom_parts": repriced.drop("old_cost"),
+        "part_costs": costs.drop("old_cost"),
+        "price_changes": (costs.where("NOT (cost <=> old_cost)")
+                          .select("id", "old_cost", F.col("cost").alias("new_cost"))),
+        "price_requests": ops.lookup_costs(prices, repriced).select("id", "found")})
+    return store.read("price_changes")
+
+
 def part_explosion_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.leaf_quantities(_t(spark, data_dir, "bom_edges"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators import academic as ops
+from larkspur.operators import timetable
 from larkspur.operators.maintenance import without_keys
 from larkspur.session import scratch_dir
 from larkspur.sources.files import read_table
@@ -77,6 +78,11 @@ def course_load_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.course_load(*(_t(spark, data_dir, t) for t in ("courses", "enrolments", "teaching")))
 
 
+def exam_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exam slot for every course of a semester, such that no student has two exams at the same time."""
+    return timetable.exam_slots(_t(spark, data_dir, "enrolments"))
+
+
 def credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's recorded credits against the courses they passed."""
     return ops.credit_audit(*(_t(spark, data_dir, t) for t in ("students", "enrolments", "courses")))

@@ -2,6 +2,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from larkspur.operators.hierarchy import leaf_quantities, lookup_costs, part_costs, where_used
+from larkspur.plans.parts import reprice_parts
+from larkspur.sources.store import TableStore
 
 
 def _frames(spark, parts, edges):
@@ -159,3 +161,21 @@ def test_costs_and_quantities_match_a_brute_force_model(spark, raw_edges, costs)
         assert q == _quantities(edges)
         used = {(r.part_id, r.assembly_id): r.quantity for r in where_used(e).collect()}
         assert used == _where_used(edges)
+
+
+def test_new_prices_change_the_assemblies_above(spark, scratch):
+    parts = WHEEL_PARTS + [("bell", None), ("bike", 10), ("lamp", 5), ("loop", 1)]
+    edges = WHEEL_EDGES + [("bike", "bell", 2), ("loop", "loop", 1), ("loop", "tyre", 1)]
+    prices = spark.createDataFrame(
+        [("tyre", 30), ("tyre", 25), ("bell", 3), ("lamp", None), ("engine", 200), ("ghost", 1)], "id string, cost long")
+    store = TableStore(spark, scratch)
+    changes = {tuple(r) for r in reprice_parts(store, *_frames(spark, parts, edges), prices).collect()}
+    assert changes == {("tyre", 20, 30), ("wheel", 70, 80), ("root", 580, 620), ("bell", None, 3), ("bike", None, 16),
+                       ("lamp", 5, None)}
+    assert {r.id: r.found for r in store.read("price_requests").collect()} == {
+        "tyre": True, "bell": True, "lamp": True, "engine": True, "ghost": False}
+    stored = store.read("bom_parts")
+    assert stored.columns == ["id", "cost"] and {tuple(r) for r in stored.collect()} == {
+        *parts, ("tyre", 30), ("bell", 3), ("lamp", None)} - {("tyre", 20), ("bell", None), ("lamp", 5)}
+    costs = {tuple(r) for r in store.read("part_costs").collect()}
+    assert costs == {tuple(r) for r in part_costs(stored, _frames(spark, parts, edges)[1]).collect()}

@@ -130,3 +130,22 @@ def test_membership_pairs_and_labels(spark):
     plain = users.where("uid = 'p4'").select(
         ops.user_label(users.uid, users.name, users.phone, "plain")).first()[0]
     assert plain == "p4 User 4"
+
+
+def test_search_finds_whole_words_in_own_conversations(spark):
+    # Made up for the test.
+    threads = spark.createDataFrame([(1, "a", "b", None, None), (2, "c", "a", None, None), (3, "b", "c", None, None)],
+                                    "thread_id long, uid1 string, uid2 string, lr1 long, lr2 long")
+    day = dt.datetime(2025, 1, 1)
+    said = [(1, 1, "a", day, "See the red boat"), (2, 1, "b", day, "Boat: RED!"), (3, 1, "b", None, "red-boat, red"),
+            (4, 1, "a", day, "redder boats"), (5, 2, "c", day + dt.timedelta(days=2), "the boat is red"), (6, 3, "b", day, "red boat"),
+            (7, 2, None, day, None), (2, 1, "b", day, "Boat: RED!")]
+    posts = spark.createDataFrame(said, "post_id long, thread_id long, uid string, ts timestamp, text string")
+    searches = spark.createDataFrame([("a", ["red", "boat"]), ("a", ["the", "boat", "red"]), ("b", ["boats"]), ("c", []),
+                                      ("x", ["red"]), (None, ["red"]), ("a", None)], "searcher string, words array<string>")
+    for slice_posts in (2, 1000):
+        found = {}
+        for r in ops.search_messages(searches, threads, posts, slice_posts).orderBy("position").collect():
+            found.setdefault((r.searcher, *r.words), []).append((r.position, r.post_id))
+        assert found == {("a", "red", "boat"): [(1, 5), (2, 2), (3, 1), (4, 3)], ("a", "the", "boat", "red"): [(1, 5), (2, 1)],
+                         ("b", "boats"): [(1, 4)], ("c",): [(1, 5), (2, 7), (3, 6)]}
