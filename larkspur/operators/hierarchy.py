@@ -61,6 +61,8 @@ def _written(df: DataFrame, label: str) -> DataFrame:
 
 # Edges are stored anew without those already used once at most this share of them is left.
 EDGES_LEFT = 0.5
+# Up to this many edges are quicker to read again than to store anew.
+FEW_EDGES = 1_000_000
 
 
 def _resolve(nodes: DataFrame, edges: DataFrame, max_level: int | None = None) -> DataFrame:
@@ -117,7 +119,7 @@ def _resolve(nodes: DataFrame, edges: DataFrame, max_level: int | None = None) -
               for c in costs)), level + 1)
         files.delete_own(f"{root}/level={level}/done=0")
         level += 1
-        if more and unused <= EDGES_LEFT * stored:
+        if more and stored > FEW_EDGES and unused <= EDGES_LEFT * stored:
             # An edge is still to be used exactly if its child resolved just now or is open.
             ahead = read(level, 1).select("id").union(read(level, 0).select("id")).withColumnRenamed("id", "spid")
             left, stored = store_edges(left.join(ahead, "spid", "left_semi").select(edges.columns), level)

@@ -1,6 +1,8 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from larkspur.operators import hierarchy
 from larkspur.operators.hierarchy import leaf_quantities, lookup_costs, part_costs, where_used
 from larkspur.plans.parts import reprice_parts
 from larkspur.sources.store import TableStore
@@ -163,7 +165,9 @@ def test_costs_and_quantities_match_a_brute_force_model(spark, raw_edges, costs)
         assert used == _where_used(edges)
 
 
-def test_new_prices_change_the_assemblies_above(spark, scratch):
+@pytest.mark.parametrize("few_edges", [0, 1000])
+def test_new_prices_change_the_assemblies_above(spark, scratch, monkeypatch, few_edges):
+    monkeypatch.setattr(hierarchy, "FEW_EDGES", few_edges)
     parts = WHEEL_PARTS + [("bell", None), ("bike", 10), ("lamp", 5), ("loop", 1)]
     edges = WHEEL_EDGES + [("bike", "bell", 2), ("loop", "loop", 1), ("loop", "tyre", 1)]
     prices = spark.createDataFrame(
