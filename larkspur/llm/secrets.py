@@ -51,9 +51,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _blocks(items: Column) -> Column:
-    """An array cut into arrays of at most ``_BLOCK`` elements."""
+    """An array cut into arrays of at most ``_BLOCK`` elements; an empty one is a single empty block."""
     return _let(items, lambda all_: F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / _BLOCK).cast("int"), F.lit(1)),
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(all_) - 1, F.lit(0)) / _BLOCK).cast("int"), F.lit(1)),
         lambda b: F.slice(all_, b * _BLOCK + 1, F.lit(_BLOCK))))
 
 
