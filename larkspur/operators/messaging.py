@@ -383,7 +383,9 @@ def search_users(users: DataFrame, terms: DataFrame) -> DataFrame:
 
     Matching is a literal, case-sensitive prefix.  Every prefix of every
     field becomes an equi-join key, so no pair of term and user is compared
-    unless the term is one of the user's prefixes.
+    unless the term is one of the user's prefixes.  Both joins are merge joins:
+    user tables compress so well that Spark takes even millions of users for a
+    small table and would collect them on the driver to broadcast them.
     """
     wanted = terms.select("term").where(_c("term").isNotNull()).distinct()
     # Only prefixes as long as some term can match; the lengths are few
@@ -396,9 +398,9 @@ def search_users(users: DataFrame, terms: DataFrame) -> DataFrame:
                 .select("uid", "__f", F.explode(sizes).alias("__n"))
                 .where(_c("__n") <= F.char_length("__f"))
                 .select("uid", F.substring(_c("__f"), 1, _c("__n")).alias("term")))
-    hits = prefixes.join(wanted, "term").distinct()
+    hits = prefixes.join(wanted.hint("merge"), "term").distinct()
     labels = users.select("uid", user_label(_c("uid"), _c("name"), _c("phone")).alias("label"))
-    return (hits.join(labels, "uid")
+    return (hits.join(labels.hint("merge"), "uid")
             .select("term", _c("uid").alias("value"), "label"))
 
 

@@ -149,3 +149,10 @@ def test_search_finds_whole_words_in_own_conversations(spark):
             found.setdefault((r.searcher, *r.words), []).append((r.position, r.post_id))
         assert found == {("a", "red", "boat"): [(1, 5), (2, 2), (3, 1), (4, 3)], ("a", "the", "boat", "red"): [(1, 5), (2, 1)],
                          ("b", "boats"): [(1, 4)], ("c",): [(1, 5), (2, 7), (3, 6)]}
+
+
+def test_user_search_broadcasts_no_user_table(spark):
+    users = spark.createDataFrame([("u1", "Ann", None)], "uid string, name string, phone string")
+    found = ops.search_users(users, users.selectExpr("name AS term"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("Ann", "u1", "uid: u1, name: Ann")]
