@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from larkspur.operators import news as ops
 from larkspur.sources.files import parse_article_files
@@ -23,31 +24,51 @@ WORD_KEYS = ["source_name", "word"]
 SENTIMENT_KEYS = ["source_name", "year_month", "entity"]
 
 
-def article_stream(spark: SparkSession, folder: str, files_per_batch: int = 50) -> DataFrame:
-    """Readable articles from JSON files arriving in ``folder``, ``files_per_batch`` at a time.
+#: Size of the files that a micro-batch takes in.  Every micro-batch has fixed costs of seconds, and
+#: article files are small, so a limit by number would make the time grow with the number of files.
+BATCH_BYTES = 256 << 20
 
-    An article's id is the path of its file.
+
+def _arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """(path, value) of each file arriving in ``folder``, with the whole file text."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return (spark.readStream.option(*limit).text(folder, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("path"), "value"))
+
+
+def _finish(spark: SparkSession, stream: DataStreamWriter) -> None:
+    """Run a stream over the files available now, listing those of a micro-batch in a few tasks for each core.
+
+    Spark's default is a task for each file, up to 10,000, which takes longer
+    than reading small files.  The session gets its own setting back at the end.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        stream.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(name, before)
+
+
+def article_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Readable articles from JSON files arriving in ``folder``.
+
+    A micro-batch takes ``files_per_batch`` files, or ``BATCH_BYTES`` of them if
+    that is None.  An article's id is the path of its file.
     """
-    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-             .text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    parsed = parse_article_files(files)
+    parsed = parse_article_files(_arriving_files(spark, folder, files_per_batch))
     return (parsed.where(F.col("problem").isNull())
             .select(F.col("path").alias("article_id"), "source_name", "date_published", "article_body"))
 
 
 def record_unreadable_files(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int = 50) -> None:
+                            files_per_batch: int | None = None) -> None:
     """Append path and reason of each arriving file that holds no article to a Parquet folder, once."""
-    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-             .text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    query = (parse_article_files(files).where(F.col("problem").isNotNull())
-             .select("path", F.col("problem").alias("reason"))
-             .writeStream.outputMode("append").format("parquet")
-             .option("path", out_dir).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    unreadable = (parse_article_files(_arriving_files(spark, folder, files_per_batch)).where(F.col("problem").isNotNull())
+                  .select("path", F.col("problem").alias("reason")))
+    _finish(spark, unreadable.writeStream.outputMode("append").format("parquet")
+            .option("path", out_dir).option("checkpointLocation", checkpoint))
 
 
 def _word_log(spark: SparkSession, out_root: str) -> EpochLog:
@@ -65,12 +86,9 @@ def word_counts(articles: DataFrame) -> DataFrame:
 
 def run_stream(rows: DataFrame, mode: str, write_batch, checkpoint: str) -> None:
     """Pass everything available now to ``write_batch``, one micro-batch after another, then stop."""
-    query = (rows.writeStream.outputMode(mode)
-             .foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    _finish(rows.sparkSession, rows.writeStream.outputMode(mode)
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint))
 
 
 def current_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -99,7 +117,7 @@ def stream_word_count_by_source(spark: SparkSession, article_dir: str, out_root:
 
 def stream_entity_sentiment(spark: SparkSession, article_dir: str, lex: DataFrame,
                             out_root: str, checkpoint: str,
-                            files_per_batch: int = 50) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Process the files available now into the running sentiment; return the current groups."""
     log = _sentiment_log(spark, out_root)
 

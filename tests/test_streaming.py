@@ -134,3 +134,22 @@ def test_unreadable_article_files_are_recorded_once(spark, scratch):
         news_stream.record_unreadable_files(spark, f"{scratch}/in", f"{scratch}/bad", f"{scratch}/ck")
     found = {r.path.rpartition("/")[2]: r.reason for r in spark.read.parquet(f"{scratch}/bad").collect()}
     assert found == {"2.json": "malformed_json", "3.json": "not_an_object"}
+
+
+def _many_small_articles(scratch):
+    """A folder with 60 made-up articles of a few words."""
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(f"{local}/in")
+    for i in range(60):
+        with open(f"{local}/in/{i}.json", "w") as f:
+            json.dump({"source_name": "S", "date_published": "2019-02-03", "article_body": "acme good"}, f)
+    return local
+
+
+def test_sentiment_takes_many_small_files_at_once(spark, scratch):
+    local = _many_small_articles(scratch)
+    lex = spark.createDataFrame([("acme", True, False, False), ("good", False, True, False)],
+                                "word string, is_entity boolean, is_positive boolean, is_negative boolean")
+    found = news_stream.stream_entity_sentiment(spark, f"{local}/in", lex, f"{local}/out", f"{local}/ck")
+    assert [tuple(r) for r in found.collect()] == [("S", "2019-02", "acme", 60, 60)]
+    assert len([n for n in os.listdir(f"{local}/out") if n.startswith("epoch=")]) == 1
