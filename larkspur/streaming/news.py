@@ -108,7 +108,7 @@ def current_sentiment(spark: SparkSession, out_root: str,
 
 
 def stream_word_count_by_source(spark: SparkSession, article_dir: str, out_root: str,
-                                checkpoint: str, files_per_batch: int = 50) -> DataFrame:
+                                checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Process the files available now into the running counts; return the current counts."""
     run_stream(word_counts(article_stream(spark, article_dir, files_per_batch)), "update",
                _word_log(spark, out_root).write_batch, checkpoint)

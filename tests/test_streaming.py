@@ -153,3 +153,10 @@ def test_sentiment_takes_many_small_files_at_once(spark, scratch):
     found = news_stream.stream_entity_sentiment(spark, f"{local}/in", lex, f"{local}/out", f"{local}/ck")
     assert [tuple(r) for r in found.collect()] == [("S", "2019-02", "acme", 60, 60)]
     assert len([n for n in os.listdir(f"{local}/out") if n.startswith("epoch=")]) == 1
+
+
+def test_word_counts_take_many_small_files_at_once(spark, scratch):
+    local = _many_small_articles(scratch)
+    found = news_stream.stream_word_count_by_source(spark, f"{local}/in", f"{local}/out", f"{local}/ck")
+    assert sorted(map(tuple, found.collect())) == [("S", "acme", 60), ("S", "good", 60)]
+    assert len([n for n in os.listdir(f"{local}/out") if n.startswith("epoch=")]) == 1
