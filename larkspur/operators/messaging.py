@@ -221,15 +221,21 @@ def history_order() -> list[Column]:
 
 
 def thread_history(requests: DataFrame, threads: DataFrame, posts: DataFrame) -> DataFrame:
-    """Posts of each requested thread for member viewers, newest first, flagged own/other."""
+    """Posts of each requested thread for member viewers, newest first, flagged own/other.
+
+    All viewers of a thread see the same order, so posts are numbered once for
+    each thread and given to its viewers, two at most, afterwards.
+    """
     viewers = (requests.select(_c("uid").alias("viewer"), "thread_id").distinct()
                .join(members(threads).withColumnRenamed("uid", "viewer"),
-                     ["viewer", "thread_id"], "left_semi"))
-    rows = (viewers.join(distinct_posts(posts), "thread_id")
+                     ["viewer", "thread_id"], "left_semi")
+               .groupBy("thread_id").agg(F.collect_list("viewer").alias("__viewers")))
+    said = distinct_posts(posts).where(_c("thread_id").isNotNull()).select("thread_id", "post_id", "uid", "ts", "text")
+    numbered = with_sliced_position(said, F.coalesce(-_day(), F.lit(_NO_DAY)), history_order(),
+                                    group=["thread_id"], only=viewers)
+    return (numbered.withColumn("viewer", F.explode("__viewers"))
             .select("viewer", "thread_id", "post_id", "uid", "ts", "text",
-                    F.coalesce(_c("uid") == _c("viewer"), F.lit(False)).alias("is_own")))
-    return with_sliced_position(rows, F.coalesce(-_day(), F.lit(_NO_DAY)), history_order(),
-                                group=["viewer", "thread_id"])
+                    F.coalesce(_c("uid") == _c("viewer"), F.lit(False)).alias("is_own"), "position"))
 
 
 def search_messages(searches: DataFrame, threads: DataFrame, posts: DataFrame,

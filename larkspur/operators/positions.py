@@ -87,22 +87,30 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
 
 
 def with_sliced_position(df: DataFrame, slice_by: Column, order: Sequence[Column], group: Sequence[str],
-                         name: str = "position") -> DataFrame:
+                         name: str = "position", only: DataFrame | None = None) -> DataFrame:
     """Like :func:`with_position` per group, but without a sort of the whole table.
 
     ``slice_by`` cuts each group into slices, such as days, and must never
     decrease along ``order``.  Rows are numbered inside their slice and moved
     up by the number of rows in earlier slices, so a large group spreads over
     many tasks.  Neither ``slice_by`` nor the group's columns may be null.
+
+    ``only`` has one row for each group that is wanted; its other columns are
+    added to the group's rows.  They travel with the slices, so no group has to
+    meet its row of ``only`` in one task.
     """
     sliced = df.withColumn("__slice", slice_by)
     keys = [*group, "__slice"]
     earlier = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     before = (sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
               .select(*keys, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
+    added = []
+    if only is not None:
+        added = [c for c in only.columns if c not in group]
+        before = before.join(only, group)
     inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (sliced.withColumn("__inside", inside).join(before, keys)
-            .select(*df.columns, (F.col("__before") + F.col("__inside")).cast("bigint").alias(name)))
+            .select(*df.columns, *added, (F.col("__before") + F.col("__inside")).cast("bigint").alias(name)))
 
 
 def running_total(df: DataFrame, key: str, amount: Column, name: str, block: int = 10_000) -> DataFrame:

@@ -46,3 +46,10 @@ def test_running_total_over_blocks(spark):
     rows = [(k, k % 7) for k in range(50)]
     found = running_total(spark.createDataFrame(rows, "k long, n long"), "k", F.col("n"), "before", block=8)
     assert {r.k: r.before for r in found.collect()} == {k: sum(n for _, n in rows[:k]) for k, _ in rows}
+
+
+def test_wanted_groups_alone_are_numbered_and_get_their_columns(spark):
+    df = spark.range(20).selectExpr("id % 4 AS g", "id AS v")
+    only = spark.createDataFrame([(1, ["x", "y"]), (9, ["z"])], "g bigint, names array<string>")
+    found = with_sliced_position(df, F.floor(F.col("v") / 7), [F.col("v").asc()], group=["g"], only=only)
+    assert sorted(map(tuple, found.collect())) == [(1, 4 * k + 1, ["x", "y"], k + 1) for k in range(5)]
