@@ -458,37 +458,46 @@ def create_threads(threads: DataFrame, users: DataFrame, requests: DataFrame,
     return outcomes, new_rows
 
 
-def append_posts(threads: DataFrame, requests: DataFrame, now, first_new_id: int,
-                 sanitize: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Validate, stamp and number a batch of (seq, thread_id, uid, text) messages.
-
-    Returns (outcomes, new post rows).  Outcome 'no_such_thread' when the
-    thread is null or unknown, 'not_member' when the sender is not a party of
-    it, else 'accepted'.  Accepted messages get ts = ``now``, cleaned text
-    (unless ``sanitize`` is off) and post ids from ``first_new_id`` upwards
-    in seq order; rejected ones get a null post_id.
-    """
+def _numbered(threads: DataFrame, requests: DataFrame, first_new_id: int) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected messages of a batch (seq, thread_id, uid, ...), with ``outcome`` and ``post_id``."""
     known = distinct_threads(threads).select("thread_id").withColumn("__t", F.lit(True))
     member = members(threads).withColumn("__m", F.lit(True))
-    j = (requests.select("seq", "thread_id", "uid", "text")
-         .join(known, "thread_id", "left")
+    j = (requests.join(known, "thread_id", "left")
          .join(member, ["thread_id", "uid"], "left"))
     outcome = (F.when(_c("thread_id").isNull() | _c("__t").isNull(), F.lit("no_such_thread"))
                .when(_c("uid").isNull() | _c("__m").isNull(), F.lit("not_member"))
                .otherwise(F.lit("accepted")))
-    checked = j.select("seq", "thread_id", "uid", "text", outcome.alias("outcome"))
+    checked = j.select(*requests.columns, outcome.alias("outcome"))
     accepted = assign_ids(checked.where(_c("outcome") == "accepted"), [_c("seq").asc()],
                           first_new_id - 1, name="post_id")
-    text = sanitize_html(_c("text")) if sanitize else _c("text")
-    new_posts = accepted.select("post_id", "thread_id", "uid",
-                                F.lit(now).cast("timestamp").alias("ts"), text.alias("text"))
     rejected = (checked.where(_c("outcome") != "accepted")
                 .withColumn("post_id", F.lit(None).cast("bigint")))
+    return accepted, rejected
+
+
+def _stamped(accepted: DataFrame, now, sanitize: bool = True) -> DataFrame:
+    """Post rows of accepted messages, with the time ``now`` and cleaned text."""
+    text = sanitize_html(_c("text")) if sanitize else _c("text")
+    return accepted.select("post_id", "thread_id", "uid",
+                           F.lit(now).cast("timestamp").alias("ts"), text.alias("text"))
+
+
+def append_posts(threads: DataFrame, requests: DataFrame, now, first_new_id: int,
+                 sanitize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Validate, stamp and number a batch of (seq, thread_id, uid, text) messages.
+
+    Returns (outcomes, new post rows).  Outcome 'no_such_thread' when the
+    thread is null or unknown, 'not_member' when the sender is not a party of
+    it, else 'accepted'.  Accepted messages get ts = ``now``, cleaned text
+    (unless ``sanitize`` is off) and post ids from ``first_new_id`` upwards
+    in seq order; rejected ones get a null post_id.
+    """
+    accepted, rejected = _numbered(threads, requests.select("seq", "thread_id", "uid", "text"), first_new_id)
     outcomes = (accepted.select("seq", "thread_id", "uid", "outcome", "post_id")
                 .unionByName(rejected.select("seq", "thread_id", "uid", "outcome", "post_id"))
                 .select(_c("seq").cast("bigint").alias("seq"), "thread_id", "uid", "outcome",
                         _c("post_id").cast("bigint").alias("post_id")))
-    return outcomes, new_posts
+    return outcomes, _stamped(accepted, now, sanitize)
 
 
 def send_messages(threads: DataFrame, requests: DataFrame, now,
@@ -499,19 +508,20 @@ def send_messages(threads: DataFrame, requests: DataFrame, now,
     in either order, the one with the smallest id if there are several.
     Outcome 'no_conversation' when there is none, else 'sent'; sent messages
     get ts = ``now``, cleaned text and ids from ``first_new_id`` in seq order.
+    ``seq`` tells the messages apart: texts stay behind while conversations are
+    looked up and ids given out, and join the sent messages by it at the end.
     """
     pairs = requests.select(_c("sender").alias("uid"), _c("recipient").alias("other_id")).distinct()
     found = (resolve_threads(pairs, threads).groupBy("uid", "other_id")
              .agg(F.min("thread_id").alias("thread_id"))
              .select(_c("uid").alias("sender"), _c("other_id").alias("recipient"), "thread_id"))
-    addressed = requests.join(found, ["sender", "recipient"], "left")
-    outcomes, new_posts = append_posts(
-        threads, addressed.withColumnRenamed("sender", "uid"), now, first_new_id)
-    sent = outcomes.select("seq", "post_id", (_c("outcome") == "accepted").alias("__sent"))
-    reported = addressed.join(sent, "seq").select(
-        _c("seq").cast("bigint").alias("seq"), "sender", "recipient",
-        F.when(_c("__sent"), "sent").otherwise("no_conversation").alias("outcome"), "thread_id", "post_id")
-    return reported, new_posts
+    addressed = (requests.select("seq", "sender", "recipient").join(found, ["sender", "recipient"], "left")
+                 .select("seq", "thread_id", _c("sender").alias("uid"), "recipient"))
+    accepted, rejected = _numbered(threads, addressed, first_new_id)
+    reported = accepted.unionByName(rejected).select(
+        _c("seq").cast("bigint").alias("seq"), _c("uid").alias("sender"), "recipient",
+        F.when(_c("outcome") == "accepted", "sent").otherwise("no_conversation").alias("outcome"), "thread_id", "post_id")
+    return reported, _stamped(accepted.join(requests.select("seq", "text"), "seq"), now)
 
 
 def delete_posts(posts: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

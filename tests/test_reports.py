@@ -68,3 +68,10 @@ def test_messages_find_the_conversation_in_either_order(spark):
     assert sorted(tuple(r)[0:1] + tuple(r)[3:] for r in outcomes.collect()) == [
         (1, "sent", 5, 10), (2, "sent", 5, 11), (3, "no_conversation", None, None), (4, "no_conversation", None, None)]
     assert {r.post_id: r.text for r in new_posts.collect()} == {10: "<b>hi</b>", 11: None}
+
+
+def test_texts_stay_behind_while_messages_are_addressed(spark):
+    threads = spark.createDataFrame([(7, "b", "a", None, None)], "thread_id bigint, uid1 string, uid2 string, lr1 bigint, lr2 bigint")
+    requests = spark.range(1, 3).selectExpr("id AS seq", "'a' AS sender", "'b' AS recipient", "concat('hi ', id) AS text")
+    outcomes, _ = messaging.send_messages(threads, requests, dt.datetime(2026, 1, 1), 10)
+    assert "text#" not in outcomes._jdf.queryExecution().optimizedPlan().toString()
