@@ -71,6 +71,7 @@ def test_messages_find_the_conversation_in_either_order(spark):
 
 
 def test_texts_stay_behind_while_messages_are_addressed(spark):
+    # The messages are made up for the test.
     threads = spark.createDataFrame([(7, "b", "a", None, None)], "thread_id bigint, uid1 string, uid2 string, lr1 bigint, lr2 bigint")
     requests = spark.range(1, 3).selectExpr("id AS seq", "'a' AS sender", "'b' AS recipient", "concat('hi ', id) AS text")
     outcomes, _ = messaging.send_messages(threads, requests, dt.datetime(2026, 1, 1), 10)
