@@ -109,7 +109,7 @@ def _pieces(model: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarra
 
 
 def measure(documents: DataFrame, model: str, text: str = "text", keep_text: bool = True,
-            language: str = "lang", key: str = "doc_id") -> DataFrame:
+            language: str = "lang") -> DataFrame:
     """Add word, line and symbol counts and the token measures of each text.
 
     ``model`` is a sentencepiece file that every executor can open.  A null or
@@ -149,7 +149,7 @@ def measure(documents: DataFrame, model: str, text: str = "text", keep_text: boo
     unlabelled = documents.where(F.col(language).isNull())
     if unlabelled.isEmpty():
         return annotate(documents, text, MEASURES, start, keep_text)
-    languages = langid.EVERYDAY | langid.learn(documents, language, text, key)
+    languages = langid.EVERYDAY | langid.learn(documents, language, text)
     return (annotate(documents.where(F.col(language).isNotNull()), text, MEASURES, start, keep_text)
             .unionByName(annotate(unlabelled, text, MEASURES, lambda: start(languages), keep_text)))
 

@@ -1,10 +1,9 @@
 """Identify languages by cross-parsing entropy.
 
-For every language a suffix automaton holds the words of a labelled sample.  A
-text is cut greedily into the longest pieces that the automaton knows; the
-better the sample's language fits, the fewer pieces are needed.  The language
-with the lowest code length, pieces times the logarithm of the sample's size,
-wins.
+For every language a suffix automaton holds the commonest words of its labelled
+texts.  A text is cut greedily into the longest pieces that the automaton knows;
+the better a language fits, the fewer pieces are needed.  The language with the
+lowest code length, pieces times the logarithm of the automaton's text, wins.
 """
 
 from __future__ import annotations
@@ -15,13 +14,13 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from larkspur.llm.batches import Memo, annotate
-from larkspur.llm.sampling import sample_by_label
 
-#: Labelled texts read for each language, and the characters of their commonest words that are kept.
-SAMPLE_TEXTS, SAMPLE_CHARS = 200, 30_000
+#: Characters of each language's commonest words that make its model.
+MODEL_CHARS = 30_000
 UNKNOWN = "und"
 #: Everyday words of common languages, for corpora that have no labelled texts in them.
 EVERYDAY = {
@@ -96,16 +95,30 @@ class SuffixAutomaton:
         return count
 
 
-def learn(labelled: DataFrame, language: str = "lang", text: str = "text", key: str = "doc_id") -> dict[str, str]:
-    """The commonest words of each language, from a bounded sample of labelled texts."""
-    words: dict[str, Counter] = {}
-    for row in sample_by_label(labelled.select(key, language, text), language, SAMPLE_TEXTS, key).collect():
-        words.setdefault(row[language], Counter()).update(filter(None, map(_word, (row[text] or "").split())))
+def _commonest(labelled: DataFrame, language: str, text: str, size: int) -> DataFrame:
+    """The ``size`` commonest words of each language as (language, word, n), counted over all texts."""
+    # Spark's expression for what _word does to each token.
+    letters = F.regexp_replace(F.lower(text), r"(?U)[^\p{L}\s]+", "")
+    counted = (labelled.where(F.col(language).isNotNull())
+               .select(F.col(language).alias("language"), F.explode(F.split(letters, r"(?U)\s+")).alias("word"))
+               .where("word != ''").groupBy("language", "word").agg(F.count("*").alias("n")))
+    # Rank within slices first, so that no task gets all words of a language.
+    for part in (["language", F.pmod(F.xxhash64("word"), F.lit(64))], ["language"]):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy(F.desc("n"), "word"))
+        counted = counted.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
+    return counted
+
+
+def learn(labelled: DataFrame, language: str = "lang", text: str = "text") -> dict[str, str]:
+    """The commonest words of each language over all labelled texts, which Spark counts."""
+    words: dict[str, list] = {}
+    for name, word, n in _commonest(labelled, language, text, MODEL_CHARS // 4).collect():
+        words.setdefault(name, []).append((-n, word))
     model = {}
     for name in sorted(words):
         kept, size = [], 0
-        for word, _ in sorted(words[name].items(), key=lambda item: (-item[1], item[0])):
-            if size + len(word) < SAMPLE_CHARS:
+        for _, word in sorted(words[name]):
+            if size + len(word) < MODEL_CHARS:
                 kept.append(word)
                 size += len(word) + 3
         model[name] = "\n".join(f" {word} " for word in kept)

@@ -27,8 +27,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from the labels of four fifths of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL")
-    model = toxicity.learn(documents.where("NOT held_out").join(labels, "doc_id"))
-    return (toxicity.score(documents, model)
+    model = toxicity.fit(documents.where("NOT held_out"), labels)
+    rated = stored(toxicity.rate(documents, model), "toxicity")  # once, for the curve and for the scores
+    model = toxicity.calibrate(model, rated.where("NOT held_out").join(labels, "doc_id"))
+    return (rated.select("doc_id", "held_out", toxicity.probability(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
