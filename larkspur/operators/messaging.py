@@ -352,16 +352,19 @@ def post_status(rows: DataFrame, threads: DataFrame, users: DataFrame,
     """Add ``status`` to message rows: the first failing check, else 'accepted'.
 
     Checks in order: unknown_thread, unknown_user, not_member, too_long.
+    A thread brings its parties along, so each message is joined only with its
+    thread and its writer.
     """
-    known_threads = distinct_threads(threads).select("thread_id").withColumn("__t", F.lit(True))
+    parties = F.array_union(F.collect_set("uid1"), F.collect_set("uid2"))
+    known_threads = threads.groupBy("thread_id").agg(parties.alias("__parties"))
     known_users = users.select("uid").distinct().withColumn("__u", F.lit(True))
-    member = members(threads).withColumn("__m", F.lit(True))
     j = (rows.join(known_threads, "thread_id", "left")
-         .join(known_users, "uid", "left")
-         .join(member, ["thread_id", "uid"], "left"))
-    status = (F.when(_c("thread_id").isNull() | _c("__t").isNull(), F.lit("unknown_thread"))
+         .select(*rows.columns, _c("__parties").isNotNull().alias("__t"),
+                 F.array_contains("__parties", _c("uid")).alias("__m"))
+         .join(known_users, "uid", "left"))
+    status = (F.when(~_c("__t"), F.lit("unknown_thread"))
               .when(_c("uid").isNull() | _c("__u").isNull(), F.lit("unknown_user"))
-              .when(_c("__m").isNull(), F.lit("not_member"))
+              .when(~_c("__m"), F.lit("not_member"))
               .when(F.coalesce(F.char_length("text") > max_chars, F.lit(False)),
                     F.lit("too_long"))
               .otherwise(F.lit("accepted")))

@@ -119,6 +119,14 @@ def test_post_status_order_of_checks(spark):
                    5: "not_member", 6: "too_long", 7: "accepted", 8: "accepted"}
 
 
+def test_post_status_joins_messages_twice(spark):
+    """Each join of large tables moves every text, so there is one for the thread and one for the writer."""
+    users, threads, _ = _chat(spark)
+    rows = spark.createDataFrame([(1, 1, "p1", "x")], "post_id long, thread_id long, uid string, text string")
+    plan = ops.post_status(rows, threads, users)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2
+
+
 def test_membership_pairs_and_labels(spark):
     users, threads, _ = _chat(spark)
     req = spark.createDataFrame([(1, "p2"), (1, "p3"), (9, "p1")], "thread_id long, uid string")
