@@ -137,7 +137,8 @@ def measure(documents: DataFrame, model: str, text: str = "text", keep_text: boo
                 places = np.unique(ids, return_inverse=True)[1]
                 tokens.append((n / len(ids), float(single[ids].mean()), _entropy(places)))
                 entropies.append([_entropy(places[:size]) for size in LENGTHS[:bisect_right(LENGTHS, len(ids))]])
-            seems = [guess and {"language": guess(v)[0], "script": script(v or "")} for v in values]
+            seems = ([{"language": name, "script": script(v or "")} for v, (name, _) in zip(values, guess(values))]
+                     if guess else [None] * len(values))
             return [*(pa.array(x, pa.int64()) for x in (
                         words.counts, _per_text(inside, offsets), _per_text(_SYMBOL[data], offsets),
                         [_repeated_lines(v) for v in values], _repeated_words(words))),

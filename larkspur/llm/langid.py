@@ -4,20 +4,22 @@ For every language a suffix automaton holds the commonest words of its labelled
 texts.  A text is cut greedily into the longest pieces that the automaton knows;
 the better a language fits, the fewer pieces are needed.  The language with the
 lowest code length, pieces times the logarithm of the automaton's text, wins.
+The different words of a batch go through an automaton side by side.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.batches import Memo, annotate
+from larkspur.llm.batches import annotate
+from larkspur.llm.lookup import Lookup, distinct
 
 #: Characters of each language's commonest words that make its model.
 MODEL_CHARS = 30_000
@@ -49,11 +51,13 @@ EVERYDAY = {
           "tem à seu sua ou ser quando muito há já está eu também só pelo pela até isso entre era depois sem mesmo "
           "aos ter seus quem me esse eles estão você tinha foram essa num nem suas meu às minha têm são anos então",
 }
-_FIELD = 48  # bits for one language's piece count
+#: Characters of the longest word that is cut beside others, and how many are cut at once.
+WIDEST, TOGETHER = 64, 8192
 
 
 def _word(token: str) -> str:
-    return "".join(filter(str.isalpha, token.lower()))
+    token = token.lower()
+    return token if token.isalpha() else "".join(filter(str.isalpha, token))
 
 
 class SuffixAutomaton:
@@ -83,6 +87,7 @@ class SuffixAutomaton:
                 link[new] = q
             last = new
         self.edges = {state << 21 | c: to for state, out in enumerate(moves) for c, to in out.items()}
+        self.steps = Lookup(*(np.fromiter(x, np.int64) for x in (self.edges.keys(), self.edges.values())))
 
     def pieces(self, word: str) -> int:
         """Longest known pieces that the word is cut into; an unknown character is one of its own."""
@@ -94,6 +99,18 @@ class SuffixAutomaton:
                 state = edges.get(c, 0)
         return count
 
+    def all_pieces(self, chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """``pieces`` of the words ``chars[start:start + size]``, which are ordered from long to short."""
+        counts, state = np.ones(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        for k in range(int(sizes.max(initial=0))):
+            longer = int(np.searchsorted(-sizes, -k))
+            c = chars[starts[:longer] + k]
+            state = self.steps[state[:longer] << 21 | c].astype(np.int64)
+            new = np.flatnonzero(state < 0)
+            counts[new] += 1
+            state[new] = np.maximum(self.steps[c[new]], 0)
+        return counts
+
 
 def _commonest(labelled: DataFrame, language: str, text: str, size: int) -> DataFrame:
     """The ``size`` commonest words of each language as (language, word, n), counted over all texts."""
@@ -131,32 +148,50 @@ def _automata(samples: tuple[str, ...]) -> list[SuffixAutomaton]:
     return [SuffixAutomaton(sample) for sample in samples]
 
 
-def _piece_counts(samples: tuple[str, ...]) -> Memo:
-    """Piece counts of a token in every language, packed into one number."""
-    automata = _automata(samples)
-
-    def count(token: str) -> int:
-        word = _word(token)
-        return sum(a.pieces(f" {word} ") << _FIELD * i for i, a in enumerate(automata)) if word else 0
-
-    return Memo(count)
-
-
-def labeller(model: dict[str, str]) -> Callable[[str | None], tuple[str, float]]:
-    """The function that gives a text's language and the language's share among all."""
+def _piece_counts(automata: list[SuffixAutomaton], words: list[str]) -> np.ndarray:
+    """How many pieces each automaton (row) cuts each word (column) into; an empty word has none."""
+    counts = np.zeros((len(automata), len(words)), np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    chars = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    for i in np.flatnonzero(sizes > WIDEST):
+        counts[:, i] = [a.pieces(f" {words[i]} ") for a in automata]
+    short = np.flatnonzero((sizes > 2) & (sizes <= WIDEST))
+    short = short[np.argsort(-sizes[short], kind="stable")]
+    for at in range(0, len(short), TOGETHER):
+        some = short[at:at + TOGETHER]
+        for row, automaton in zip(counts, automata):
+            row[some] = automaton.all_pieces(chars, starts[some], sizes[some])
+    return counts
+
+
+def labeller(model: dict[str, str]) -> Callable[[list[str | None]], list[tuple[str, float]]]:
+    """The function that gives each text's language and the language's share among all."""
     names = sorted(model)
     weights = [math.log(len(model[name]) + 2) for name in names]
-    counts, mask = _piece_counts(tuple(model[name] for name in names)), (1 << _FIELD) - 1
+    automata = _automata(tuple(model[name] for name in names))
 
-    def label(value: str | None) -> tuple[str, float]:
-        total = sum(map(counts.__getitem__, (value or "").split()))
-        if not total:
+    def label(total: list[int]) -> tuple[str, float]:
+        if not any(total):
             return UNKNOWN, 0.0
-        costs = [(total >> _FIELD * i & mask) * w for i, w in enumerate(weights)]
+        costs = [n * w for n, w in zip(total, weights)]
         least = min(costs)
         return names[costs.index(least)], 1 / sum(math.exp(max(least - c, -700)) for c in costs)
 
-    return label
+    def work(values: list[str | None]) -> list[tuple[str, float]]:
+        tokens, ends = [], [0]
+        for value in values:
+            tokens += (value or "").split()
+            ends.append(len(tokens))
+        different, of_tokens = distinct(tokens)
+        words, of_different = distinct(list(map(_word, different)))
+        codes = of_different[of_tokens]
+        totals = np.zeros((len(values), len(names)), np.int64)
+        for i, counts in enumerate(_piece_counts(automata, words)):
+            totals[:, i] = np.diff(np.concatenate([[0], np.cumsum(counts[codes])])[ends])
+        return list(map(label, totals.tolist()))
+
+    return work
 
 
 def identify(documents: DataFrame, model: dict[str, str], text: str = "text") -> DataFrame:
@@ -169,7 +204,7 @@ def identify(documents: DataFrame, model: dict[str, str], text: str = "text") ->
         label = labeller(model)
 
         def work(texts: pa.Array) -> list[pa.Array]:
-            found = [label(value) for value in texts.to_pylist()]
+            found = label(texts.to_pylist())
             return [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
 
         return work
