@@ -1,8 +1,12 @@
 """Exact encoding, round trips and token counts."""
 
 import os
+import random
+from cProfile import Profile
 from functools import lru_cache
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from larkspur.llm import bpe, tokencounts
@@ -30,6 +34,27 @@ def test_ids_equal_the_reference_library_and_decode_to_the_text(frame, ranks):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_mixed_parts_of_all_lengths_equal_the_reference_library(ranks):
+    """Made-up texts in which white space, letters, digits and marks meet in every order."""
+    import tiktoken
+
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=bpe.read_ranks(ranks), special_tokens={})
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(" \n\t\u3000aabcdeéж日🎉'12.,st!", k=rng.randint(0, 60))) for _ in range(3000)]
+    texts += ["foo\n ", "a\n \nb", *("".join(rng.choices("aehnrst", k=n)) for n in range(1, 140))]
+    assert bpe.encoder(ranks).encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def test_new_words_cost_few_calls_to_encode(ranks):
+    """Most time over a large corpus goes into words that weren't met before."""
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=5)]
+    texts = pa.array([" ".join(words[i::100]) for i in range(100)])
+    encode = bpe.encoder(ranks).encode
+    with Profile() as profile:
+        encode(texts)
+    assert sum(entry.callcount for entry in profile.getstats()) < 8 * len(words)
+
+
 def test_empty_table(frame, ranks):
     assert bpe.decode(bpe.encode(frame(["x"]).where("false"), ranks), ranks).collect() == []
 
