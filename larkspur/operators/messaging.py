search_messages: search every text once and move it once

Symptom: A batch of searches over 1.5 million posts (0.06 GB) shuffled 751 MB, over ten times its input.
Evidence: The plan moved every text three times: to drop copies, to look up how long its thread is, and to meet the searches. Numbering the posts found did all of that a second time.
Fix: The few long threads are broadcast (less than one row for every 100,000 posts), copies are dropped among the posts found, and these are stored before they are numbered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 536 s, shuffle 7.27 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.16 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 241 MB; at 6 GB of input CPU 3491 -> 2022 s, shuffle 44.58 -> 10.81 GB, spill 0.97 -> 0.00 GB, read 9.99 -> 7.03 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 1209 -> 403 MB; with hot keys, at 1 GB of input CPU 798 -> 537 s, shuffle 7.19 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.13 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 241 MB.

@@ -17,6 +17,7 @@ from larkspur.functions.sanitize import sanitize_html
 from larkspur.functions.text import is_utc, words
 from larkspur.operators.maintenance import assign_ids
 from larkspur.operators.positions import with_position, with_sliced_position
+from larkspur.session import scratch_dir
 
 # Longest accepted message text, in characters.
 MAX_TEXT_CHARS = 256
@@ -26,9 +27,9 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per post_id (copies of a post are identical)."""
-    return posts.dropDuplicates(["post_id"])
+def distinct_posts(posts: DataFrame, *within: str) -> DataFrame:
+    """One row per post_id (copies of a post are identical), or per post_id and value of the columns ``within``."""
+    return posts.dropDuplicates([*within, "post_id"])
 
 
 def distinct_threads(threads: DataFrame) -> DataFrame:
@@ -80,10 +81,11 @@ def _dealt(posts: DataFrame, by_thread: DataFrame, slice_posts: int = SLICE_POST
     """Both tables with a ``__slice`` to join on beside thread_id: posts dealt over slices, thread rows in every slice.
 
     The number of slices grows with the thread.  Only threads that need more
-    than one are looked up, so that table stays small beside the posts.
+    than one are looked up: less than one for every ``slice_posts`` posts, so
+    that table can be broadcast at any size and no post is shuffled to meet it.
     """
-    long = (posts.groupBy("thread_id").agg(F.ceil(F.count(F.lit(1)) / slice_posts).alias("__slices"))
-            .where(_c("__slices") > 1))
+    long = F.broadcast(posts.groupBy("thread_id").agg(F.ceil(F.count(F.lit(1)) / slice_posts).alias("__slices"))
+                       .where(_c("__slices") > 1))
     slices = F.coalesce(_c("__slices"), F.lit(1))
     dealt = posts.join(long, "thread_id", "left").withColumn("__slice", F.pmod(F.xxhash64("post_id"), slices))
     repeated = (by_thread.join(long, "thread_id", "left")
@@ -246,16 +248,21 @@ def search_messages(searches: DataFrame, threads: DataFrame, posts: DataFrame,
     search for no words finds every post.  Returns searcher, words, post_id,
     thread_id, uid, ts, text and the position within the search, newest first.
     A post meets only the searches of its thread's two members, whatever the
-    number of searches, and its words are taken apart once for each.
+    number of searches, and its words are taken apart once for each.  Copies
+    are dropped among the posts found, which are stored: numbering reads them
+    twice, and would otherwise search all texts twice.
     """
     asked = (searches.where(_c("searcher").isNotNull() & _c("words").isNotNull())
              .select("searcher", F.array_sort(F.array_distinct("words")).alias("__wanted"), "words").distinct()
              .join(members(threads).withColumnRenamed("uid", "searcher"), "searcher"))
-    said = distinct_posts(posts).select("thread_id", "post_id", "uid", "ts", "text")
+    said = posts.select("thread_id", "post_id", "uid", "ts", "text")
     dealt, repeated = _dealt(said, asked, slice_posts)
     absent = F.array_except("__wanted", F.coalesce(words("text"), F.array().cast("array<string>")))
     found = (dealt.join(repeated, ["thread_id", "__slice"]).where(F.size(absent) == 0)
              .select("searcher", "words", "post_id", "thread_id", "uid", "ts", "text"))
+    path = scratch_dir(posts.sparkSession, "found-posts")
+    distinct_posts(found, "searcher", "words").write.parquet(path)
+    found = posts.sparkSession.read.schema(found.schema).parquet(path)
     return with_sliced_position(found, F.coalesce(-_day(), F.lit(_NO_DAY)), history_order(), group=["searcher", "words"])
 
 

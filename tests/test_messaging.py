@@ -159,6 +159,28 @@ def test_search_finds_whole_words_in_own_conversations(spark):
                          ("b", "boats"): [(1, 4)], ("c",): [(1, 5), (2, 7), (3, 6)]}
 
 
+def test_search_takes_texts_apart_once(spark):
+    """Found posts are numbered without another search, and copies, posts without a thread and odd rows change nothing."""
+    # Made up for the test.
+    threads = spark.createDataFrame([(1, "a", "a", None, None), (2, "a", "b", None, None), (2, "a", "b", None, None)],
+                                    "thread_id long, uid1 string, uid2 string, lr1 long, lr2 long")
+    said = [(1, 1, "a", None, "red"), (1, 1, "a", None, "red"), (2, 2, None, T0, "Red!"), (2, 2, None, T0, "Red!"),
+            (3, None, "a", T0, "red"), (4, 9, "a", T0, "red"), (5, 2, "b", T0, None), (6, 2, "b", T0, "")]
+    posts = spark.createDataFrame(said, "post_id long, thread_id long, uid string, ts timestamp, text string")
+    searches = spark.createDataFrame([("a", ["red"]), ("a", ["red"]), ("b", ["red"])], "searcher string, words array<string>")
+    for slice_posts in (1, 1000):
+        found = ops.search_messages(searches, threads, posts, slice_posts)
+        assert sorted((r.searcher, r.position, r.post_id) for r in found.collect()) == [("a", 1, 2), ("a", 2, 1), ("b", 1, 2)]
+        assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert ops.search_messages(searches, threads, posts.limit(0)).count() == 0
+
+
+def test_long_threads_are_looked_up_without_moving_posts(spark):
+    _, threads, posts = _chat(spark)
+    for side in ops._dealt(posts, threads, 2):
+        assert "rightHint=(strategy=broadcast)" in side._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_user_search_broadcasts_no_user_table(spark):
     users = spark.createDataFrame([("u1", "Ann", None)], "uid string, name string, phone string")
     found = ops.search_users(users, users.selectExpr("name AS term"))
