pair_messages: number posts without their texts

Symptom: Listing the messages of 125,000 pairs of users over 1.5 million posts (0.06 GB) shuffled 480 MB, eight times its input.
Evidence: Every text was shuffled three times: to drop copies, to find the pair of its thread, and to be numbered. A row for each pair and day was shuffled three more times, though most days had one post.
Fix: Only ids and times are numbered, and texts join by post_id at the end; only pairs with over 10,000 posts are numbered day by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 480 s, shuffle 4.93 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.69 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 2194 -> 1782 s, shuffle 30.48 -> 16.51 GB, spill 0.11 -> 0.19 GB, read 4.81 -> 4.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 990 -> 639 MB; with hot keys, at 1 GB of input CPU 456 -> 519 s, shuffle 4.76 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.68 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 571 -> 303 MB.

@@ -266,11 +266,14 @@ def search_messages(searches: DataFrame, threads: DataFrame, posts: DataFrame,
     return with_sliced_position(found, F.coalesce(-_day(), F.lit(_NO_DAY)), history_order(), group=["searcher", "words"])
 
 
-def pair_messages(requests: DataFrame, threads: DataFrame, posts: DataFrame) -> DataFrame:
+def pair_messages(requests: DataFrame, threads: DataFrame, posts: DataFrame, task_posts: int = 10_000) -> DataFrame:
     """All posts between each requested pair of users, oldest first, over all their threads.
 
     Pairs are compared unordered: both requests and threads are put in
     canonical order, which turns the "either order" match into an equi-join.
+    Texts stay behind while posts are numbered, and join by post_id at the end.
+    Pairs with more than ``task_posts`` posts are numbered day by day, so they
+    spread over many tasks; for most pairs that would only add rows to shuffle.
     """
     a, b = canonical_pair(_c("uid1"), _c("uid2"))
     pairs = distinct_threads(threads).select(a.alias("a"), b.alias("b"), "thread_id")
@@ -278,14 +281,17 @@ def pair_messages(requests: DataFrame, threads: DataFrame, posts: DataFrame) ->
     req = (requests.select("uid", "other_id").distinct()
            .where(_c("uid").isNotNull() & _c("other_id").isNotNull())
            .select("uid", "other_id", ra.alias("a"), rb.alias("b")))
-    thread_posts = distinct_posts(posts).select("thread_id", "post_id",
-                                                _c("uid").alias("sender"), "ts", "text")
-    rows = (req.join(pairs, ["a", "b"])
-            .join(thread_posts, "thread_id")
-            .select("uid", "other_id", "thread_id", "post_id", "sender", "ts", "text"))
-    return with_sliced_position(rows, F.coalesce(_day(), F.lit(-_NO_DAY)),
-                                [_c("ts").asc_nulls_first(), _c("post_id").asc()],
-                                group=["uid", "other_id"])
+    lengths = posts.groupBy("thread_id").agg(F.count(F.lit(1)).alias("__posts"))
+    long = pairs.join(lengths, "thread_id").groupBy("a", "b").agg((F.sum("__posts") > task_posts).alias("__long"))
+    asked = req.join(long, ["a", "b"]).join(pairs, ["a", "b"]).drop("a", "b")
+    times = distinct_posts(posts.select("thread_id", "post_id", "ts"))
+    numbered = with_sliced_position(asked.join(times, "thread_id"),
+                                    F.when(_c("__long"), F.coalesce(_day(), F.lit(-_NO_DAY))).otherwise(0),
+                                    [_c("ts").asc_nulls_first(), _c("post_id").asc()],
+                                    group=["uid", "other_id"])
+    said = distinct_posts(posts).select("post_id", _c("uid").alias("sender"), "text")
+    return (numbered.join(said, "post_id")
+            .select("uid", "other_id", "thread_id", "post_id", "sender", "ts", "text", "position"))
 
 
 # -- read markers --------------------------------------------------------------

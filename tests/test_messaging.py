@@ -181,6 +181,42 @@ def test_long_threads_are_looked_up_without_moving_posts(spark):
         assert "rightHint=(strategy=broadcast)" in side._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_pair_messages_over_all_threads_of_a_pair(spark):
+    # Made up for the test: a pair with two threads, one of them stored twice, a user's notes to themselves, and odd posts.
+    threads = spark.createDataFrame(
+        [("a", "b", 1, None, None), ("b", "a", 2, None, None), ("b", "a", 2, None, None), ("c", "c", 3, None, None), ("a", "c", 4, None, None)],
+        "uid1 string, uid2 string, thread_id long, lr1 long, lr2 long")
+    day = 24 * 60
+    said = [(5, 1, "a", _t(0), "hi"), (4, 2, "b", _t(0), None), (4, 2, "b", _t(0), None), (1, 1, "b", _t(2 * day), ""),
+            (9, 2, None, None, "no time"), (3, 1, "a", _t(day), "x"), (3, 1, "a", _t(day), "x"), (6, 3, "c", _t(1), "note"),
+            (7, None, "a", _t(1), "no thread"), (8, 99, "a", _t(1), "no such thread")]
+    posts = spark.createDataFrame(said, "post_id long, thread_id long, uid string, ts timestamp, text string")
+    requests = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "a"), ("c", "c"), ("a", "c"), ("a", "nobody"), (None, "a"), ("a", None)],
+                                     "uid string, other_id string")
+    both = [(1, 9, 2, None, "no time"), (2, 4, 2, "b", None), (3, 5, 1, "a", "hi"), (4, 3, 1, "a", "x"), (5, 1, 1, "b", "")]
+    for task_posts in (1, 1000):
+        found = {}
+        for r in ops.pair_messages(requests, threads, posts, task_posts).orderBy("position").collect():
+            found.setdefault((r.uid, r.other_id), []).append((r.position, r.post_id, r.thread_id, r.sender, r.text))
+        assert found == {("a", "b"): both, ("b", "a"): both, ("c", "c"): [(1, 6, 3, "c", "note")]}
+    assert ops.pair_messages(requests, threads, posts.limit(0)).count() == 0
+
+
+def test_texts_stay_behind_while_pair_messages_are_numbered(spark):
+    # The messages are made up for the test.
+    _, threads, _ = _chat(spark)
+    posts = spark.range(1, 9).selectExpr("id AS post_id", "1L AS thread_id", "'p1' AS uid", "timestamp_seconds(id) AS ts",
+                                         "concat('hi ', id) AS text")
+    requests = spark.createDataFrame([("p2", "p1")], "uid string, other_id string")
+    lines = ops.pair_messages(requests, threads, posts)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    windows = [i for i, line in enumerate(lines) if line[depths[i]:].startswith("Window")]
+    for i in windows:
+        below = next((k for k in range(i + 1, len(lines)) if depths[k] <= depths[i]), len(lines))
+        assert "text#" not in "".join(lines[i:below])
+    assert windows
+
+
 def test_user_search_broadcasts_no_user_table(spark):
     users = spark.createDataFrame([("u1", "Ann", None)], "uid string, name string, phone string")
     found = ops.search_users(users, users.selectExpr("name AS term"))
